@@ -286,6 +286,253 @@ SELECT obs_date, incidents, meantemperature AS mean_temperature,
   list_filter([{', '.join(f"CASE WHEN c_{c} THEN '{c}' END" for c in _CONDS)}], lambda x: x IS NOT NULL) AS conditions
 FROM n ORDER BY incidents DESC, obs_date ASC, meantemperature ASC NULLS LAST LIMIT 20"""
 
+
+# ---- serving cells -------------------------------------------------------
+
+_COUNTER_NAMES = [f"{c}_crime" for c in _CONDS] + [f"{c}_count" for c in _CONDS]
+
+_DECODE = """CASE WHEN octet_length(value) IN (1, 2, 4) THEN CAST(CAST('0x' || hex(value) AS UBIGINT) AS BIGINT)
+  WHEN octet_length(value) >= 8 THEN CAST(CAST(CAST('0x' || left(hex(value), 16) AS UBIGINT) AS HUGEINT)
+    - CASE WHEN CAST('0x' || left(hex(value), 16) AS UBIGINT) >= 9223372036854775808 THEN 18446744073709551616
+      ELSE 0 END AS BIGINT)
+  ELSE error('bad counter length') END"""
+
+_KNOWN_CELLS = ", ".join(f"'crime:{n}'" for n in _COUNTER_NAMES)
+
+DECODED_CELLS = f"""decoded AS (SELECT row_key, cell, {_DECODE} AS counter FROM serving_cells
+  WHERE cell IN ({_KNOWN_CELLS}))"""
+
+IMPORT_CELLS_SQL = f"""WITH {DECODED_CELLS}
+SELECT k.row_key, {', '.join(f"max(counter) FILTER (WHERE cell = 'crime:{n}') AS {n}" for n in _COUNTER_NAMES)}
+FROM (SELECT DISTINCT row_key FROM serving_cells) k LEFT JOIN decoded USING (row_key) GROUP BY k.row_key"""
+
+RATES_FROM_CELLS_SQL = f"""SELECT row_key, {', '.join(_rate_text(f'{c}_crime', f'{c}_count') + f' AS {c}' for c in _CONDS)}
+FROM ({IMPORT_CELLS_SQL})"""
+
+_ENCODE = "unhex(lpad(hex(CAST({n} AS BIGINT)), 16, '0'))"
+
+_FRESH_CELLS = " UNION ALL ".join(
+    f"SELECT CAST(year AS VARCHAR) AS row_key, 'crime:{n}' AS cell, {_ENCODE.format(n=n)} AS value FROM wide"
+    for n in _COUNTER_NAMES)
+
+EXPORT_CELLS_SQL = f"""{_YEARLY_CTES}
+{_FRESH_CELLS}"""
+
+PUBLISH_SERVING_CELLS_SQL = f"""{_YEARLY_CTES}, fresh AS ({_FRESH_CELLS})
+SELECT * FROM fresh UNION ALL
+SELECT row_key, cell, value FROM serving_cells s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = s.row_key AND f.cell = s.cell)"""
+
+REPUBLISH_YEAR_SQL = f"""{_YEARLY_CTES}, fresh AS (SELECT * FROM ({_FRESH_CELLS}) WHERE row_key = '2024')
+SELECT * FROM fresh UNION ALL
+SELECT row_key, cell, value FROM serving_cells s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.row_key = s.row_key AND f.cell = s.cell)"""
+
+SERVING_DRIFT_SQL = f"""{_YEARLY_CTES}, {DECODED_CELLS},
+stored AS (SELECT DISTINCT row_key, cell, counter FROM decoded),
+rebuilt AS ({" UNION ALL ".join(f"SELECT CAST(year AS VARCHAR) AS row_key, 'crime:{n}' AS cell, {n} AS counter FROM wide" for n in _COUNTER_NAMES)})
+SELECT coalesce(s.row_key, r.row_key) AS row_key, coalesce(s.cell, r.cell) AS cell, s.counter AS stored,
+  r.counter AS rebuilt
+FROM stored s FULL JOIN rebuilt r ON s.row_key = r.row_key AND s.cell = r.cell
+WHERE s.counter IS DISTINCT FROM r.counter"""
+
+# ---- topics ------------------------------------------------------------------
+
+# The value when it is valid JSON, else an empty array (DuckDB evaluates JSON
+# functions on every row, whatever guards surround them).
+_SAFE = "(CASE WHEN json_valid(value) THEN value ELSE '[]' END)"
+_OBJ = f"(value IS NOT NULL AND json_valid(value) AND json_type({_SAFE}) = 'OBJECT')"
+
+INCIDENT_ACCEPTED = f"""({_OBJ}
+  AND len(list_filter(json_keys(CASE WHEN json_type({_SAFE}) = 'OBJECT' THEN value ELSE '{{}}' END), lambda k: k NOT IN ('id', 'date', 'primaryType', 'locationDescription'))) = 0
+  AND coalesce(json_type({_SAFE}, '$.id'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type({_SAFE}, '$.date'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type({_SAFE}, '$.primaryType'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type({_SAFE}, '$.locationDescription'), 'NULL') IN ('VARCHAR', 'NULL'))"""
+
+REPORT_ACCEPTED = f"""({_OBJ}
+  AND len(list_filter(json_keys(CASE WHEN json_type({_SAFE}) = 'OBJECT' THEN value ELSE '{{}}' END), lambda k: k NOT IN ('temperature', 'visibility', 'clear', 'fog', 'rain',
+    'snow', 'hail', 'thunder', 'tornado'))) = 0)"""
+
+INCIDENT_REASON = f"""CASE WHEN value IS NULL THEN 'null' WHEN NOT {_OBJ} THEN 'not_json'
+  WHEN len(list_filter(json_keys(CASE WHEN json_type({_SAFE}) = 'OBJECT' THEN value ELSE '{{}}' END), lambda k: k NOT IN ('id', 'date', 'primaryType', 'locationDescription'))) > 0
+  THEN 'unknown_field' WHEN NOT {INCIDENT_ACCEPTED} THEN 'bad_type' END"""
+
+REPORT_REASON = f"""CASE WHEN value IS NULL THEN 'null' WHEN NOT {_OBJ} THEN 'not_json'
+  WHEN NOT {REPORT_ACCEPTED} THEN 'unknown_field' END"""
+
+_NUM = "CASE WHEN json_type(value, '$.{m}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(value, '$.{m}') AS DOUBLE) END"
+_FLAG = "coalesce(CASE WHEN json_type(value, '$.{f}') = 'BOOLEAN' THEN CAST(json_extract(value, '$.{f}') AS BOOLEAN) END, false)"
+_FLAGS = ("fog", "rain", "snow", "hail", "thunder", "tornado")
+
+DECODED_INCIDENTS = f"""inc_m AS (SELECT seq, timezone('UTC', arrived_at) AS arrived_at,
+  json_extract_string(value, '$.id') AS id, json_extract_string(value, '$.date') AS crime_date,
+  json_extract_string(value, '$.primaryType') AS primary_type,
+  json_extract_string(value, '$.locationDescription') AS location_description
+  FROM incident_messages WHERE {INCIDENT_ACCEPTED})"""
+
+DECODED_REPORTS = f"""rep_m AS (SELECT station, seq, timezone('UTC', arrived_at) AS arrived_at,
+  {_NUM.format(m='temperature')} AS temperature, {_NUM.format(m='visibility')} AS visibility,
+  NOT ({' OR '.join(_FLAG.format(f=f) for f in _FLAGS)}) AS clear,
+  {', '.join(_FLAG.format(f=f) + f' AS {f}' for f in _FLAGS)}
+  FROM report_messages WHERE {REPORT_ACCEPTED})"""
+
+DECODE_INCIDENT_STREAM_SQL = f"WITH {DECODED_INCIDENTS} SELECT * FROM inc_m"
+DECODE_REPORT_STREAM_SQL = f"WITH {DECODED_REPORTS} SELECT * FROM rep_m"
+
+LATEST_REPORTS_SQL = f"""WITH {DECODED_REPORTS}
+SELECT * FROM rep_m QUALIFY row_number() OVER (PARTITION BY station ORDER BY seq DESC) = 1"""
+
+UPSERT_STREAM_INCIDENTS_SQL = f"""WITH {DECODED_INCIDENTS}
+SELECT id, crime_date, primary_type, location_description, seq FROM inc_m WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1"""
+
+STREAM_REJECTS_SQL = f"""SELECT 'incident' AS stream, seq, timezone('UTC', arrived_at) AS arrived_at, value,
+  {INCIDENT_REASON} AS reason FROM incident_messages WHERE reason IS NOT NULL
+UNION ALL SELECT 'report', seq, timezone('UTC', arrived_at), value, {REPORT_REASON} AS reason
+FROM report_messages WHERE reason IS NOT NULL"""
+
+STREAM_REJECTS_BY_DAY_SQL = f"""SELECT stream, arrival_date, count(*) AS messages, count(reason) AS rejected FROM (
+  SELECT 'incident' AS stream, CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date, {INCIDENT_REASON} AS reason
+  FROM incident_messages UNION ALL
+  SELECT 'report', CAST(timezone('UTC', arrived_at) AS DATE), {REPORT_REASON} FROM report_messages)
+GROUP BY 1, 2"""
+
+_EVENT = f"inc_t AS (SELECT *, {_ts('crime_date')} AS event_time FROM inc_m)"
+
+LATE_INCIDENT_MESSAGES_SQL = f"""WITH {DECODED_INCIDENTS}, {_EVENT},
+d AS (SELECT CAST(arrived_at AS DATE) AS arrival_date, epoch_us(arrived_at) - epoch_us(event_time) AS us
+  FROM inc_t WHERE event_time IS NOT NULL)
+SELECT arrival_date, count(*) AS messages, count(*) FILTER (WHERE us > 3600000000) AS late_hour,
+  count(*) FILTER (WHERE us > 86400000000) AS late_day, CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY 1"""
+
+REPORT_FRESHNESS_SQL = f"""WITH {DECODED_REPORTS},
+g AS (SELECT station, arrived_at, epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (PARTITION BY station ORDER BY seq) AS us FROM rep_m)
+SELECT station, count(*) AS reports, max(arrived_at) AS last_arrived_at,
+  CAST(floor(max(us) / 1000000) AS BIGINT) AS max_gap_seconds FROM g GROUP BY station"""
+
+INCIDENT_STREAM_HOURLY_COUNTS_SQL = f"""WITH {DECODED_INCIDENTS}, {_EVENT},
+f AS (SELECT id, event_time FROM inc_t WHERE event_time IS NOT NULL AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+SELECT date_trunc('hour', event_time) AS event_hour, count(*) AS incidents FROM f GROUP BY 1"""
+
+REPORT_HOURLY_SUMMARY_SQL = f"""WITH {DECODED_REPORTS}
+SELECT station, date_trunc('hour', arrived_at) AS hour, count(*) AS reports, avg(temperature) AS avg_temperature,
+  min(visibility) AS min_visibility, max(visibility) AS max_visibility,
+  count(*) FILTER (WHERE rain OR snow OR hail) AS wet FROM rep_m GROUP BY 1, 2"""
+
+STREAM_INCIDENTS_IN_TRAILING_HOUR_SQL = f"""WITH {DECODED_INCIDENTS}, {_EVENT}
+SELECT seq, id, crime_date, primary_type FROM inc_t
+WHERE event_time BETWEEN TIMESTAMP '2024-09-01 11:00:00' AND TIMESTAMP '2024-09-01 12:00:00'"""
+
+REPORT_MESSAGES_BY_STATION_DAY_SQL = f"""WITH {DECODED_REPORTS}
+SELECT station, CAST(arrived_at AS DATE) AS day, count(*) AS reports,
+  {', '.join(f'count(*) FILTER (WHERE {f}) AS {f}' for f in ('clear',) + _FLAGS)} FROM rep_m GROUP BY 1, 2"""
+
+_REPORT_COLS = "r.seq AS report_seq, r.temperature, r.visibility, r.clear, r.fog, r.rain, r.snow, r.hail, r.thunder, r.tornado"
+
+ENRICH_ASOF_EVENT_TIME_SQL = f"""WITH {DECODED_INCIDENTS}, {DECODED_REPORTS}, {_EVENT}
+SELECT i.seq, i.id, i.event_time, {_REPORT_COLS}
+FROM inc_t i LEFT JOIN rep_m r ON r.station = '990417' AND r.arrived_at <= i.event_time
+WHERE i.event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY i.seq ORDER BY r.arrived_at DESC NULLS LAST, r.seq DESC NULLS LAST) = 1"""
+
+ENRICH_ASOF_ARRIVAL_SQL = f"""WITH {DECODED_INCIDENTS}, {DECODED_REPORTS}
+SELECT i.seq, i.id, {_REPORT_COLS}
+FROM inc_m i LEFT JOIN rep_m r ON r.station = '990417' AND r.seq < i.seq
+QUALIFY row_number() OVER (PARTITION BY i.seq ORDER BY r.seq DESC NULLS LAST) = 1"""
+
+def _report_conditions(rules: str) -> str:
+    text = BATCH_CONDITIONS if rules == "batch" else SPEED_CONDITIONS
+    return text
+
+
+STREAM_COUNTS_COMPAT_SQL = f"""WITH {DECODED_INCIDENTS}, {DECODED_REPORTS},
+e AS (SELECT i.crime_date, r.* EXCLUDE (seq, station, arrived_at) FROM inc_m i JOIN rep_m r ON r.station = '990417'
+  AND r.seq < i.seq QUALIFY row_number() OVER (PARTITION BY i.seq ORDER BY r.seq DESC) = 1),
+c AS (SELECT CASE WHEN regexp_full_match(split_part(crime_date, '-', 1), '[+-]?[0-9]+')
+    THEN try_cast(split_part(crime_date, '-', 1) AS INTEGER) END AS year,
+  {_report_conditions('speed')} FROM (SELECT *, temperature AS t, visibility AS v FROM e)),
+w AS (SELECT year, {_count_filters('', 'count')} FROM c WHERE year IS NOT NULL GROUP BY year)
+SELECT year, condition, days AS incidents, days FROM ({_long('w', 'year', None, 'count')}) WHERE days > 0"""
+
+_CONSISTENT_BODY = """{inc}, {rep}, {event},
+dedup AS (SELECT * FROM inc_t WHERE event_time IS NOT NULL AND (id IS NULL OR seq IN
+  (SELECT seq FROM inc_m WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1))
+  {inc_filter}),
+e AS (SELECT i.event_time, r.* EXCLUDE (seq, station, arrived_at) FROM dedup i JOIN rep_m r ON r.station = '990417'
+  AND r.arrived_at <= i.event_time
+  QUALIFY row_number() OVER (PARTITION BY i.seq ORDER BY r.arrived_at DESC, r.seq DESC) = 1),
+ci AS (SELECT CAST(year(event_time) AS INTEGER) AS year, {conds} FROM (SELECT *, temperature AS t, visibility AS v FROM e)),
+wi AS (SELECT year, {crime} FROM ci GROUP BY year),
+il AS ({il}),
+cr AS (SELECT CAST(arrived_at AS DATE) AS report_date, {conds} FROM
+  (SELECT *, temperature AS t, visibility AS v FROM rep_m WHERE station = '990417' {rep_filter})),
+wd AS (SELECT CAST(year(report_date) AS INTEGER) AS year, {days} FROM cr GROUP BY 1),
+dl AS ({dl}),
+stream AS (SELECT coalesce(il.year, dl.year) AS year, coalesce(il.condition, dl.condition) AS condition,
+  coalesce(il.incidents, 0) AS incidents, coalesce(dl.days, 0) AS days
+  FROM (SELECT * FROM il WHERE incidents > 0) il FULL JOIN (SELECT * FROM dl WHERE days > 0) dl
+  ON il.year = dl.year AND il.condition = dl.condition)"""
+
+
+def _consistent(since: str | None) -> str:
+    return _CONSISTENT_BODY.format(
+        inc=DECODED_INCIDENTS, rep=DECODED_REPORTS, event=_EVENT,
+        conds=_report_conditions("batch"),
+        crime=_count_filters("", "crime"),
+        days=", ".join(f"count(DISTINCT report_date) FILTER (WHERE c_{c}) AS {c}_count" for c in _CONDS),
+        il=_long("wi", "year", "crime", None), dl=_long("wd", "year", None, "count"),
+        inc_filter=f"AND CAST(event_time AS DATE) >= DATE '{since}'" if since else "",
+        rep_filter=f"AND CAST(arrived_at AS DATE) >= DATE '{since}'" if since else "")
+
+
+STREAM_COUNTS_CONSISTENT_SQL = f"WITH {_consistent(None)} SELECT * FROM stream"
+
+SERVING_VIEW_MERGE_SQL = f"""WITH {_consistent('2024-07-01')},
+{S_ROWS}, {INC_DAYS}, pairs AS (SELECT s.* FROM inc i JOIN s_rows s ON i.d = s.obs_date WHERE i.d < DATE '2024-07-01'),
+crime AS (SELECT year, {_count_filters('', 'crime')} FROM pairs GROUP BY year),
+bdays AS (SELECT year, {_count_filters('', 'count')} FROM s_rows WHERE (year, month, day) < (2024, 7, 1) GROUP BY year),
+bw AS (SELECT * FROM crime JOIN bdays USING (year)),
+bl AS ({_long('bw', 'year', 'crime', 'count')})
+SELECT year, condition, CAST(sum(incidents) AS BIGINT) AS incidents, CAST(sum(days) AS BIGINT) AS days
+FROM (SELECT * FROM bl UNION ALL SELECT * FROM stream) GROUP BY 1, 2"""
+
+# ---- poll feed and report form -------------------------------------------------------
+
+_RECORDS = """recs AS (SELECT request_id, window_start, window_end, unnest(from_json(body,
+  '[{"id":"VARCHAR","date":"VARCHAR","primary_type":"VARCHAR","location_description":"VARCHAR"}]'), recursive := true)
+  FROM api_responses WHERE status = 200)"""
+
+POLL_INCIDENT_FEED_SQL = f"""WITH {_RECORDS}
+SELECT request_id, id, date AS crime_date, primary_type, location_description,
+  to_json(struct_pack(id := id, date := date, primaryType := primary_type,
+    locationDescription := location_description))::VARCHAR AS value
+FROM recs WHERE {_ts('date')} BETWEEN try_strptime(window_start, '%Y-%m-%dT%H:%M:%S')
+  AND try_strptime(window_end, '%Y-%m-%dT%H:%M:%S')"""
+
+FEED_OVERLAP_RECORDS_SQL = f"""WITH {_RECORDS}
+SELECT id, count(DISTINCT request_id) AS polls, count(DISTINCT coalesce(date, chr(0))) AS dates
+FROM recs WHERE id IS NOT NULL GROUP BY id HAVING count(DISTINCT request_id) > 1"""
+
+POLL_HEALTH_SQL = """SELECT CAST(left(window_end, 10) AS DATE) AS day, count(*) AS polls,
+  count(*) FILTER (WHERE status <> 200) AS failed,
+  count(*) FILTER (WHERE status = 200 AND json_array_length(body) = 0) AS empty,
+  coalesce(sum(json_array_length(body)) FILTER (WHERE status = 200), 0)::BIGINT AS records
+FROM api_responses GROUP BY 1"""
+
+_PLAIN = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+          "THEN try_cast(trim({c}) AS DOUBLE) END")
+_SUB_FLAG = "coalesce(length({f}) > 0, false)"
+
+NORMALIZE_REPORT_SUBMISSIONS_SQL = f"""SELECT submission_id, timezone('UTC', submitted_at) AS submitted_at,
+  {_PLAIN.format(c='temperature')} AS temperature, {_PLAIN.format(c='visibility')} AS visibility,
+  NOT ({' OR '.join(_SUB_FLAG.format(f=f) for f in _FLAGS)}) AS clear,
+  {', '.join(_SUB_FLAG.format(f=f) + f' AS {f}' for f in _FLAGS)}
+FROM report_submissions"""
+
+
 ALL_NAMES = {
     "yearly_view": "YEARLY_VIEW_SQL",
     "rebuild_batch_view": "YEARLY_LONG_SQL",
@@ -324,6 +571,33 @@ ALL_NAMES = {
     "multi_station_exposure": "MULTI_STATION_EXPOSURE_SQL",
     "exposure_by_year_speed_rules": "EXPOSURE_BY_YEAR_SPEED_RULES_SQL",
     "top_incident_days": "TOP_INCIDENT_DAYS_SQL",
+    "import_cells": "IMPORT_CELLS_SQL",
+    "rates_from_cells": "RATES_FROM_CELLS_SQL",
+    "export_cells": "EXPORT_CELLS_SQL",
+    "publish_serving_cells": "PUBLISH_SERVING_CELLS_SQL",
+    "republish_year": "REPUBLISH_YEAR_SQL",
+    "serving_drift": "SERVING_DRIFT_SQL",
+    "decode_incident_stream": "DECODE_INCIDENT_STREAM_SQL",
+    "decode_report_stream": "DECODE_REPORT_STREAM_SQL",
+    "latest_reports": "LATEST_REPORTS_SQL",
+    "upsert_stream_incidents": "UPSERT_STREAM_INCIDENTS_SQL",
+    "stream_rejects": "STREAM_REJECTS_SQL",
+    "stream_rejects_by_day": "STREAM_REJECTS_BY_DAY_SQL",
+    "late_incident_messages": "LATE_INCIDENT_MESSAGES_SQL",
+    "report_freshness": "REPORT_FRESHNESS_SQL",
+    "incident_stream_hourly_counts": "INCIDENT_STREAM_HOURLY_COUNTS_SQL",
+    "report_hourly_summary": "REPORT_HOURLY_SUMMARY_SQL",
+    "stream_incidents_in_trailing_hour": "STREAM_INCIDENTS_IN_TRAILING_HOUR_SQL",
+    "report_messages_by_station_day": "REPORT_MESSAGES_BY_STATION_DAY_SQL",
+    "enrich_asof_event_time": "ENRICH_ASOF_EVENT_TIME_SQL",
+    "enrich_asof_arrival": "ENRICH_ASOF_ARRIVAL_SQL",
+    "stream_counts_compat": "STREAM_COUNTS_COMPAT_SQL",
+    "stream_counts_consistent": "STREAM_COUNTS_CONSISTENT_SQL",
+    "serving_view_merge": "SERVING_VIEW_MERGE_SQL",
+    "poll_incident_feed": "POLL_INCIDENT_FEED_SQL",
+    "feed_overlap_records": "FEED_OVERLAP_RECORDS_SQL",
+    "poll_health": "POLL_HEALTH_SQL",
+    "normalize_report_submissions": "NORMALIZE_REPORT_SUBMISSIONS_SQL",
 }
 
 ALL = {name: globals()[const] for name, const in ALL_NAMES.items()}
