@@ -24,21 +24,41 @@ def _col(c: Column | str) -> Column:
 
 def strict_timestamp(text: Column | str, fmt: str = INCIDENT_DATE_FORMAT,
                      shape: str = INCIDENT_DATE_SHAPE) -> Column:
-    """Timestamp of text that wholly matches ``fmt``, else NULL (UTC session)."""
+    """Timestamp of text that wholly matches ``fmt``, else NULL (UTC session).
+
+    For the incident layout, a text that passes ``strict_day`` is cast
+    directly (a fast built-in parser) instead of going through a datetime
+    formatter.
+    """
     t = _col(text)
+    if fmt == INCIDENT_DATE_FORMAT and shape == INCIDENT_DATE_SHAPE:
+        return F.when(strict_day(t).isNotNull(),
+                      F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 12)).try_cast("timestamp"))
     return F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(fmt)))
 
 
+def _valid_clock(t: Column) -> Column:
+    # Year 0000 is not a year of the era (the formatter rejects it too).
+    return ((F.substring(t, 1, 4) != F.lit("0000")) & (F.substring(t, 12, 2).cast("int") < 24) & (F.substring(t, 15, 2).cast("int") < 60)
+            & (F.substring(t, 18, 2).cast("int") < 60))
+
+
 def strict_day(text: Column | str) -> Column:
-    """Calendar date of a strictly valid incident date text, else NULL."""
+    """Calendar date of a strictly valid incident date text, else NULL.
+
+    Equivalent to taking the date of ``strict_timestamp`` but cheaper per row
+    on the large incident table: after the shape test, the date part is a
+    plain (calendar-checked) cast and the clock fields are range checks.
+    """
     t = _col(text)
-    return F.when(strict_timestamp(t).isNotNull(), F.to_date(F.substring(t, 1, 10)))
+    return F.when(t.rlike(INCIDENT_DATE_SHAPE) & _valid_clock(t),
+                  F.substring(t, 1, 10).try_cast("date"))
 
 
 def strict_hour(text: Column | str) -> Column:
     """Hour field (0-23) of a strictly valid incident date text, else NULL."""
     t = _col(text)
-    return F.when(strict_timestamp(t).isNotNull(), F.substring(t, 12, 2).cast("int"))
+    return F.when(strict_day(t).isNotNull(), F.substring(t, 12, 2).cast("int"))
 
 
 def observation_date(year: str = "year", month: str = "month", day: str = "day") -> Column:

@@ -21,6 +21,14 @@ REPORT_MEASURES = ("temperature", "visibility")
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
+# Type signature (``schema_of_variant``) of an acceptable incident message:
+# an object whose every field is a known name with a STRING or NULL value.
+# Checking one signature string keeps the common case inside whole-stage
+# codegen; only messages failing it go through the per-field checks.
+_INCIDENT_SIGNATURE = (r"^OBJECT<(?:(?:id|date|primaryType|locationDescription): (?:STRING|VOID)(?:, |>$))*"
+                       r"(?:>$)?$")
+_INCIDENT_STRUCT = "id string, date string, primaryType string, locationDescription string"
+
 
 def _fields(parsed: Column) -> Column:
     """Map of field name to variant value, NULL unless the JSON is an object."""
@@ -36,9 +44,9 @@ def _unknown_field(fields: Column, allowed: tuple[str, ...]) -> Column:
     return F.exists(F.map_keys(fields), lambda k: ~F.array_contains(names, k))
 
 
-def reject_reason(value: Column, kind: str) -> Column:
+def reject_reason(value: Column, kind: str, parsed: Column | None = None) -> Column:
     """First failing check of a message: null, not_json, unknown_field, bad_type."""
-    parsed = F.try_parse_json(value)
+    parsed = F.try_parse_json(value) if parsed is None else parsed
     fields = _fields(parsed)
     allowed = INCIDENT_FIELDS if kind == "incident" else REPORT_FIELDS
     reason = (F.when(value.isNull(), F.lit("null"))
@@ -51,12 +59,13 @@ def reject_reason(value: Column, kind: str) -> Column:
 
 
 def with_reject_reason(messages: DataFrame, kind: str, value: str = "value") -> DataFrame:
-    return messages.withColumn("reason", reject_reason(F.col(value), kind))
+    parsed = messages.withColumn("_v", F.try_parse_json(value))
+    return parsed.withColumn("reason", reject_reason(F.col(value), kind, F.col("_v"))).drop("_v")
 
 
-def incident_fields(value: Column) -> dict[str, Column]:
+def incident_fields(value: Column, parsed: Column | None = None) -> dict[str, Column]:
     """Typed incident columns from an accepted message value."""
-    parsed = F.try_parse_json(value)
+    parsed = F.try_parse_json(value) if parsed is None else parsed
     return {
         "id": F.try_variant_get(parsed, "$.id", "string"),
         "crime_date": F.try_variant_get(parsed, "$.date", "string"),
@@ -65,9 +74,9 @@ def incident_fields(value: Column) -> dict[str, Column]:
     }
 
 
-def report_fields(value: Column) -> dict[str, Column]:
+def report_fields(value: Column, parsed: Column | None = None) -> dict[str, Column]:
     """Typed report columns; ``clear`` is recomputed from the six flags."""
-    parsed = F.try_parse_json(value)
+    parsed = F.try_parse_json(value) if parsed is None else parsed
     out: dict[str, Column] = {}
     for m in REPORT_MEASURES:
         v = F.try_variant_get(parsed, f"$.{m}", "variant")
@@ -85,21 +94,35 @@ def report_fields(value: Column) -> dict[str, Column]:
     return out
 
 
+def incident_accepted(value: Column, parsed: Column) -> Column:
+    """True for an acceptable incident message (fast signature test first)."""
+    fast = F.coalesce(F.schema_of_variant(parsed).rlike(_INCIDENT_SIGNATURE), F.lit(False))
+    return F.when(fast, F.lit(True)).otherwise(reject_reason(value, "incident", parsed).isNull())
+
+
+def _decode(messages: DataFrame, kind: str, keep: tuple[str, ...]) -> DataFrame:
+    # The text is parsed once into a variant column; the checks are read from it.
+    parsed = messages.select(*keep, "value", F.try_parse_json("value").alias("_v"))
+    if kind == "incident":
+        accepted = parsed.where(incident_accepted(F.col("value"), F.col("_v")))
+        rec = F.from_json("value", _INCIDENT_STRUCT)
+        return accepted.select(*keep, rec["id"].alias("id"), rec["date"].alias("crime_date"),
+                               rec["primaryType"].alias("primary_type"),
+                               rec["locationDescription"].alias("location_description"))
+    fields = report_fields(F.col("value"), F.col("_v"))
+    return (parsed.where(reject_reason(F.col("value"), kind, F.col("_v")).isNull())
+            .select(*keep, *[c.alias(n) for n, c in fields.items()]))
+
+
 def decode_incidents(messages: DataFrame, keep: tuple[str, ...] = ("seq", "arrived_at")) -> DataFrame:
     """Accepted incident messages as typed rows (works on batch and streaming frames)."""
-    fields = incident_fields(F.col("value"))
-    return (with_reject_reason(messages, "incident")
-            .where(F.col("reason").isNull())
-            .select(*keep, *[c.alias(n) for n, c in fields.items()]))
+    return _decode(messages, "incident", keep)
 
 
 def decode_reports(messages: DataFrame,
                    keep: tuple[str, ...] = ("station", "seq", "arrived_at")) -> DataFrame:
     """Accepted report messages as typed rows (works on batch and streaming frames)."""
-    fields = report_fields(F.col("value"))
-    return (with_reject_reason(messages, "report")
-            .where(F.col("reason").isNull())
-            .select(*keep, *[c.alias(n) for n, c in fields.items()]))
+    return _decode(messages, "report", keep)
 
 
 def rejected(messages: DataFrame, kind: str) -> DataFrame:

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormtally.operators.joins import broadcast_if_small
+from stormtally.operators.joins import BROADCAST_MAX_ROWS
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
@@ -67,10 +67,20 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
         in_bounded = (F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_end"))
         in_tail = F.col("_tstart") <= F.col("_k")
 
-    joined = lhs.join(broadcast_if_small(bounded),
+    # One small job measures both right-side tables before deciding to broadcast.
+    sizes = intervals.agg(
+        F.count_if(F.col("_end").isNull()).alias("tail"),
+        F.coalesce(F.sum(F.when(F.col("_end").isNotNull(),
+                                F.floor(F.col("_end") / w) - F.floor(F.col("_start") / w) + 1)),
+                   F.lit(0)).alias("bounded")).first()
+    if sizes["bounded"] <= BROADCAST_MAX_ROWS:
+        bounded = F.broadcast(bounded)
+    if sizes["tail"] <= BROADCAST_MAX_ROWS:
+        tail = F.broadcast(tail)
+    joined = lhs.join(bounded,
                       (F.col(key) == F.col("_key")) & (F.col("_lbucket") == F.col("_bucket")) & in_bounded,
                       "left")
-    joined = joined.join(broadcast_if_small(tail), (F.col(key) == F.col("_tkey")) & in_tail, "left")
+    joined = joined.join(tail, (F.col(key) == F.col("_tkey")) & in_tail, "left")
     matched = F.coalesce(F.col("_r"), F.col("_tr"))
     keep = [c for c in left.columns]
     return joined.select(*keep, *[matched[f"{prefix}{c}"].alias(f"{prefix}{c}") for c in payload])

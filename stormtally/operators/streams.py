@@ -93,11 +93,23 @@ def first_per_id(incidents: DataFrame) -> DataFrame:
     return first.unionByName(incidents.where(F.col("id").isNull()))
 
 
+def first_event_time_per_id(incidents: DataFrame) -> DataFrame:
+    """(id, event_time) of the first message by seq of each id; messages without id all kept.
+
+    Only fixed-width values are aggregated (``min_by(event_time, seq)``), so
+    this stays a hash aggregation with map-side combining, even for hot ids.
+    """
+    timed = with_event_time(incidents).select("id", "seq", "event_time")
+    first = (timed.where(F.col("id").isNotNull()).groupBy("id")
+             .agg(F.min_by("event_time", "seq").alias("event_time"), F.min("seq").alias("seq")))
+    return first.unionByName(timed.where(F.col("id").isNull()))
+
+
 def consistent_incident_counts(incidents: DataFrame, reports: DataFrame, station: str,
                                since=None) -> DataFrame:
     """(year, condition, incidents) of de-duplicated incidents matched by event time,
     batch bands; only incidents with event date on or after ``since`` when given."""
-    inc = with_event_time(first_per_id(incidents)).where(F.col("event_time").isNotNull())
+    inc = first_event_time_per_id(incidents).where(F.col("event_time").isNotNull())
     if since is not None:
         inc = inc.where(F.to_date("event_time") >= F.lit(since).cast("date"))
     enriched = enrich_by_event_time(inc, reports, station).where(F.col("r_seq").isNotNull())

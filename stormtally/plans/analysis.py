@@ -261,12 +261,18 @@ def approx_temperature_quantiles_by_station(spark: SparkSession, tables_dir: str
 
 
 def approx_distinct_incidents_by_year(spark: SparkSession, tables_dir: str,
-                                      rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct incident ids per year of an incident day (HyperLogLog++)."""
+                                      lg_k: int = 16) -> DataFrame:
+    """Estimated distinct incident ids per year of an incident day.
+
+    Uses a mergeable HLL sketch (2**lg_k buckets, relative standard error
+    about 1.04 / 2**(lg_k/2), 0.4% at 16) that keeps exact coupon lists while
+    a group is small, so small groups are counted exactly.
+    """
     from stormtally.functions.dates import strict_day
     inc = incidents(spark, tables_dir).select(F.year(strict_day("date")).alias("year"), "id")
     return (inc.where(F.col("year").isNotNull())
-            .groupBy("year").agg(F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids")))
+            .groupBy("year").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double")
+                                 .alias("distinct_ids")))
 
 
 def daily_count_poisson_regression(spark: SparkSession, tables_dir: str,

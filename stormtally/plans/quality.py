@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormtally.functions.dates import observation_date, strict_timestamp
+from stormtally.functions.dates import observation_date, strict_day
 from stormtally.functions.text import clean_label, is_blank, parse_long, text_shape
 from stormtally.plans.batch import incidents, observations
 
@@ -25,7 +25,7 @@ def _checks() -> dict[str, F.Column]:
     return {
         "header": F.coalesce(F.col("id") == F.lit("id"), F.lit(False)),
         "bad_id": parse_long("id").isNull(),
-        "bad_date": strict_timestamp("date").isNull(),
+        "bad_date": strict_day("date").isNull(),
         "missing_type": is_blank("primary_type"),
     }
 
@@ -110,7 +110,7 @@ def type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incidents_without_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose date cannot be read, grouped by the shape of the date text."""
     raw = incidents(spark, tables_dir).select("date")
-    return (raw.where(strict_timestamp("date").isNull())
+    return (raw.where(strict_day("date").isNull())
             .groupBy(text_shape("date").alias("shape")).agg(F.count(F.lit(1)).alias("rows")))
 
 

@@ -189,8 +189,8 @@ def report_messages_by_station_day(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_distinct_stream_incidents_per_day(spark: SparkSession, tables_dir: str,
-                                             rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct incident ids per event day (HyperLogLog++)."""
+                                             lg_k: int = 16) -> DataFrame:
+    """Estimated distinct incident ids per event day (mergeable HLL sketch, exact while small)."""
     inc = ops.with_event_time(_incidents(spark, tables_dir)).where(F.col("event_time").isNotNull())
     return inc.groupBy(F.to_date("event_time").alias("event_day")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("distinct_ids"))

@@ -18,10 +18,30 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry costly per-row parsing (JSON values and bodies).
+PARSED_TABLES = frozenset({"incident_messages", "api_responses", "report_messages"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer splits than cores.
+
+    A Parquet file with a single row group is read by one task, and every
+    narrow step after it (date parsing, JSON decoding) would run there too.
+    When the scan already has at least as many partitions as the session's
+    default parallelism (the normal case for large inputs) it is returned
+    unchanged and no shuffle is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan table ``name`` of the folder ``base``."""
     configure(spark)
-    return spark.read.parquet(table_path(base, name))
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if name in PARSED_TABLES else df
 
 
 def read_incident_pages(spark: SparkSession, path: str) -> DataFrame:
