@@ -94,3 +94,59 @@ STORE_SCHEMA = "cell string, value binary, row_key string"
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The cell store with its declared schema (row keys stay text)."""
     return spark.read.schema(STORE_SCHEMA).parquet(store).select("row_key", "cell", "value")
+
+
+def write_complete_incidents(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Write typed incidents that have both a date and a type."""
+    overwrite_table(batch.load_complete_incidents(spark, tables_dir), f"{out}/incidents")
+    return spark.read.parquet(f"{out}/incidents")
+
+
+def write_deduplicated_incidents(spark: SparkSession, tables_dir: str, out: str,
+                                 buckets: int = 64) -> DataFrame:
+    """Write one current row per incident id, bucketed by id.
+
+    Bucketing by id co-locates every later join or lookup by id and lets a
+    later load replace rows by id one bucket at a time.
+    """
+    from stormtally.plans.quality import dedupe_incidents_by_id
+    rows = dedupe_incidents_by_id(spark, tables_dir).withColumn(
+        "id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+    overwrite_table(rows, f"{out}/incidents_by_id", partition_by=["id_bucket"])
+    return spark.read.parquet(f"{out}/incidents_by_id").drop("id_bucket")
+
+
+def publish_feed_messages(spark: SparkSession, tables_dir: str, topic: str) -> None:
+    """Append one unkeyed JSON incident message per record kept from the stored polls."""
+    from stormtally.plans.feed import poll_incident_feed
+    from stormtally.sources.messages import write_messages
+    write_messages(poll_incident_feed(spark, tables_dir), topic)
+
+
+def publish_report_messages(spark: SparkSession, tables_dir: str, topic: str) -> None:
+    """Append one JSON report message (nulls kept) per cleaned form submission."""
+    from stormtally.plans.feed import normalize_report_submissions, report_message_value
+    from stormtally.sources.messages import write_messages
+    reports = normalize_report_submissions(spark, tables_dir)
+    write_messages(reports.select(report_message_value(reports).alias("value")), topic)
+
+
+def serving_view(spark: SparkSession, batch_out: str, stream_out: str) -> DataFrame:
+    """Batch totals of the stored view plus streamed counts after its recorded cutoff.
+
+    The stored long view carries the cutoff day it covers; streamed
+    incidents are counted only from events on or after that day and days
+    from report dates on or after it, so nothing is counted twice.
+    """
+    from stormtally.operators import streams as ops
+    from stormtally.streaming.jobs import REPORT_SCHEMA, _read_table
+    stored = spark.read.parquet(f"{batch_out}/yearly_long")
+    cutoff = stored.agg(F.max("cutoff")).first()[0]
+    incidents = _read_table(spark, f"{stream_out}/incidents",
+                            "seq bigint, arrived_at timestamp, id string, crime_date string, "
+                            "primary_type string, location_description string")
+    reports = _read_table(spark, f"{stream_out}/reports", REPORT_SCHEMA)
+    stream = ops.consistent_counts(incidents, reports, MAIN_STATION, since=cutoff)
+    both = stored.select("year", "condition", "incidents", "days").unionByName(stream)
+    return both.groupBy("year", "condition").agg(F.sum("incidents").cast("bigint").alias("incidents"),
+                                                 F.sum("days").cast("bigint").alias("days"))
