@@ -8,8 +8,8 @@ whole incident stream in one partition.
 This operator never windows the left (large) side:
 
 1. Right rows become validity intervals: row r holds from its own order key
-   to the key of the next right row of the same key column (a window over the
-   right side only, which is the small stream of reports).
+   to the key of the next right row of the same key column (found per
+   (key, bucket) of the right side only, see ``operators.ordering``).
 2. Bounded intervals are spread over fixed-width buckets of the order key
    (one row per bucket they touch), giving a table bounded by
    right rows + buckets spanned.
@@ -24,10 +24,11 @@ Intervals of one key are disjoint, so each left row matches at most once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormtally.operators.joins import BROADCAST_MAX_ROWS
+from stormtally.operators.ordering import with_next
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
@@ -48,8 +49,10 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
                      *([right_tiebreak.alias("_tie")] if right_tiebreak is not None else []),
                      F.struct(*[F.col(c).alias(f"{prefix}{c}") for c in payload]).alias("_r"))
     r = r.where(F.col("_key").isNotNull() & F.col("_start").isNotNull())
-    nxt = Window.partitionBy("_key").orderBy(*order)
-    intervals = r.withColumn("_end", F.lead("_start").over(nxt))
+    # The next right row's key closes each interval; found per (key, bucket)
+    # so that one busy key is not sorted in a single task.
+    intervals = with_next(r, "_key", order, F.col("_start"), w,
+                          F.floor(F.col("_start") / w).cast("bigint"), "_end")
 
     bounded = (intervals.where(F.col("_end").isNotNull())
                .withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_start") / w).cast("bigint"),

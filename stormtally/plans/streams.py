@@ -141,11 +141,17 @@ def late_incident_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per station: reports, last arrival and the longest silence between consecutive reports."""
-    from pyspark.sql import Window
+    """Per station: reports, last arrival and the longest silence between consecutive reports.
+
+    Consecutive reports (by seq) are paired per (station, seq bucket), so a
+    station sending most reports is not ordered in a single task.
+    """
+    from stormtally.operators.ordering import with_previous
     reps = _reports(spark, tables_dir).select("station", "seq", "arrived_at")
-    w = Window.partitionBy("station").orderBy("seq")
-    gaps = reps.withColumn("gap_us", F.unix_micros("arrived_at") - F.lag(F.unix_micros("arrived_at")).over(w))
+    width = ops.seq_bucket_width(reps, per_bucket=256)
+    paired = with_previous(reps, "station", [F.col("seq")], F.unix_micros("arrived_at"), width,
+                           F.floor(F.col("seq") / width).cast("bigint"), "prev_us")
+    gaps = paired.withColumn("gap_us", F.unix_micros("arrived_at") - F.col("prev_us"))
     return gaps.groupBy("station").agg(
         F.count(F.lit(1)).alias("reports"), F.max("arrived_at").alias("last_arrived_at"),
         F.floor(F.max("gap_us") / 1_000_000).cast("bigint").alias("max_gap_seconds"))
