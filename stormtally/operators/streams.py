@@ -66,6 +66,21 @@ def enrich_by_arrival(incidents: DataFrame, reports: DataFrame, station: str,
     return out.drop("_station")
 
 
+def enrich_latest(incidents: DataFrame, latest: DataFrame, station: str) -> tuple[DataFrame, DataFrame]:
+    """(enriched, skipped): each incident joined to the station's current register row.
+
+    This is the processing-time lookup of the live path: inside a micro-batch
+    the register (one row per station, so a bounded broadcast) is read once
+    and every incident takes it; with no report yet the incident is skipped.
+    """
+    current = F.broadcast(latest.select(F.col("station").alias("_station"),
+                                        *[F.col(c).alias(f"r_{c}") for c in REPORT_PAYLOAD]))
+    keyed = incidents.withColumn("_station", F.lit(station))
+    enriched = keyed.join(current, "_station", "inner").drop("_station")
+    skipped = keyed.join(current, "_station", "left_anti").drop("_station")
+    return enriched, skipped
+
+
 def report_conditions(rules: RuleSet | str, prefix: str = "r_") -> dict[str, F.Column]:
     flags = {f: F.col(f"{prefix}{f}") for f in FLAGS}
     return condition_exprs(rules, F.col(f"{prefix}temperature"), F.col(f"{prefix}visibility"), flags)
