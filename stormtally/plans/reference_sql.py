@@ -533,7 +533,20 @@ NORMALIZE_REPORT_SUBMISSIONS_SQL = f"""SELECT submission_id, timezone('UTC', sub
 FROM report_submissions"""
 
 
+def _met(conditions: str) -> str:
+    names = ", ".join(f"CASE WHEN c_{c} THEN '{c}' END" for c in _CONDS)
+    return f"list_filter([{names}], lambda x: x IS NOT NULL)"
+
+
+PROFILE_DIFFERENCES_SQL = f"""WITH b AS (SELECT year, month, day, {_met('batch')} AS batch_conditions, rid FROM
+  (SELECT *, row_number() OVER () AS rid, {BATCH_CONDITIONS} FROM ({OBS_BASE}) WHERE station = '990417')),
+s AS (SELECT {_met('speed')} AS speed_conditions, rid FROM
+  (SELECT *, row_number() OVER () AS rid, {SPEED_CONDITIONS} FROM ({OBS_BASE}) WHERE station = '990417'))
+SELECT year, month, day, batch_conditions, speed_conditions FROM b JOIN s USING (rid)
+WHERE batch_conditions <> speed_conditions"""
+
 ALL_NAMES = {
+    "profile_differences": "PROFILE_DIFFERENCES_SQL",
     "yearly_view": "YEARLY_VIEW_SQL",
     "rebuild_batch_view": "YEARLY_LONG_SQL",
     "condition_rates_long": "CONDITION_RATES_LONG_SQL",

@@ -104,6 +104,19 @@ def serving_view_merge(spark: SparkSession, tables_dir: str, cutoff: str = "2024
                  F.sum("days").cast("bigint").alias("days")))
 
 
+def serving_rate_report(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01",
+                        station: str = MAIN_STATION) -> DataFrame:
+    """The display report over the served view: batch totals before the cutoff plus
+    streamed counts from it on, one row per year with the 16 rates as text."""
+    from stormtally.functions.conditions import CONDITIONS
+    from stormtally.plans.batch import rate_report_from_wide
+    merged = serving_view_merge(spark, tables_dir, cutoff, station)
+    wide = (merged.groupBy("year")
+            .pivot("condition", list(CONDITIONS))
+            .agg(F.first("incidents").alias("crime"), F.first("days").alias("count")))
+    return rate_report_from_wide(wide)
+
+
 def upsert_stream_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incident table keyed by id, the latest arrival winning."""
     return ops.latest_per_id(_incidents(spark, tables_dir))

@@ -31,10 +31,12 @@ def spread(df: DataFrame) -> DataFrame:
     default parallelism (the normal case for large inputs) it is returned
     unchanged and no shuffle is added.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
