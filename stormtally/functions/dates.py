@@ -39,8 +39,9 @@ def strict_timestamp(text: Column | str, fmt: str = INCIDENT_DATE_FORMAT,
 
 def _valid_clock(t: Column) -> Column:
     # Year 0000 is not a year of the era (the formatter rejects it too).
-    return ((F.substring(t, 1, 4) != F.lit("0000")) & (F.substring(t, 12, 2).cast("int") < 24) & (F.substring(t, 15, 2).cast("int") < 60)
-            & (F.substring(t, 18, 2).cast("int") < 60))
+    return ((F.substring(t, 1, 4) != F.lit("0000")) & (F.substring(t, 12, 2).try_cast("int") < 24)
+            & (F.substring(t, 15, 2).try_cast("int") < 60)
+            & (F.substring(t, 18, 2).try_cast("int") < 60))
 
 
 def strict_day(text: Column | str) -> Column:
