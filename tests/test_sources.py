@@ -42,3 +42,27 @@ def test_enrich_latest_uses_the_current_register(spark):
     assert skipped.count() == 0
     enriched, skipped = enrich_latest(incidents, latest_per_station(reports), "U")
     assert enriched.count() == 0 and skipped.count() == 2
+
+
+def test_poll_source_reads_half_open_windows(spark, scratch_dir):
+    import json
+    from stormtally.sources.poll import poll_stream
+    # Made-up API responses, one file per requested window.
+    windows = {"2024-07-01T00:00:00": [{"id": "1", "date": "2024-07-01T00:00:00.000", "primary_type": "THEFT"},
+                                       {"id": "2", "date": "2024-07-01T00:59:59.999", "primary_type": "THEFT",
+                                        "location_description": "PARK"},
+                                       {"id": "3", "date": "2024-07-01T01:00:00.000", "primary_type": "THEFT"}],
+               "2024-07-01T01:00:00": [{"id": "3", "date": "2024-07-01T01:00:00.000", "primary_type": "THEFT"}],
+               "2024-07-01T02:00:00": []}
+    for start, body in windows.items():
+        with open(os.path.join(scratch_dir, f"poll_{start}.json"), "w") as f:
+            json.dump(body, f)
+    stream = poll_stream(spark, "file://" + scratch_dir + "/poll_{start}.json", "2024-07-01T00:00:00",
+                         stop="2024-07-01T03:00:00")
+    q = (stream.writeStream.format("memory").queryName("polled")
+         .option("checkpointLocation", os.path.join(scratch_dir, "ck")).start())
+    q.processAllAvailable()
+    q.stop()
+    rows = sorted((r.id, r.window_start, r.location_description) for r in spark.table("polled").collect())
+    assert rows == [("1", "2024-07-01T00:00:00", None), ("2", "2024-07-01T00:00:00", "PARK"),
+                    ("3", "2024-07-01T01:00:00", None)]
