@@ -29,6 +29,16 @@ _INCIDENT_SIGNATURE = (r"^OBJECT<(?:(?:id|date|primaryType|locationDescription):
                        r"(?:>$)?$")
 _INCIDENT_STRUCT = "id string, date string, primaryType string, locationDescription string"
 
+# Signature of a report whose fields are all known and of scalar types.
+_SCALAR = r"[A-Z_]+(?:\(\d+,\d+\))?"
+_REPORT_SIGNATURE = (r"^OBJECT<(?:(?:temperature|visibility|clear|fog|rain|snow|hail|thunder|tornado): "
+                     + _SCALAR + r"(?:, |>$))*(?:>$)?$")
+_NUMBER_SIG = r"(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
+
+
+def _field_has_type(signature: Column, field: str, types: str) -> Column:
+    return signature.rlike(r"(?:<|, )" + field + ": " + types + r"(?:, |>)")
+
 
 def _fields(parsed: Column) -> Column:
     """Map of field name to variant value, NULL unless the JSON is an object."""
@@ -109,9 +119,25 @@ def _decode(messages: DataFrame, kind: str, keep: tuple[str, ...]) -> DataFrame:
         return accepted.select(*keep, rec["id"].alias("id"), rec["date"].alias("crime_date"),
                                rec["primaryType"].alias("primary_type"),
                                rec["locationDescription"].alias("location_description"))
-    fields = report_fields(F.col("value"), F.col("_v"))
-    return (parsed.where(reject_reason(F.col("value"), kind, F.col("_v")).isNull())
-            .select(*keep, *[c.alias(n) for n, c in fields.items()]))
+    # Reports: the type signature of a message decides acceptance and field
+    # types in one pass; only signatures with nested values take the
+    # per-field checks.
+    sig = parsed.withColumn("_sig", F.schema_of_variant("_v"))
+    fast = F.coalesce(F.col("_sig").rlike(_REPORT_SIGNATURE), F.lit(False))
+    accepted = F.when(fast, F.lit(True)).otherwise(reject_reason(F.col("value"), "report", F.col("_v")).isNull())
+    out: dict[str, Column] = {}
+    for m in REPORT_MEASURES:
+        out[m] = F.when(_field_has_type(F.col("_sig"), m, _NUMBER_SIG),
+                        F.try_variant_get("_v", f"$.{m}", "double"))
+    flags = {f: F.coalesce(F.when(_field_has_type(F.col("_sig"), f, "BOOLEAN"),
+                                  F.try_variant_get("_v", f"$.{f}", "boolean")), F.lit(False))
+             for f in FLAGS}
+    any_flag = None
+    for c in flags.values():
+        any_flag = c if any_flag is None else (any_flag | c)
+    out["clear"] = ~any_flag
+    out.update(flags)
+    return sig.where(accepted).select(*keep, *[c.alias(n) for n, c in out.items()])
 
 
 def decode_incidents(messages: DataFrame, keep: tuple[str, ...] = ("seq", "arrived_at")) -> DataFrame:

@@ -33,7 +33,8 @@ from stormtally.operators.ordering import with_next
 
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
               right_order: Column, right_tiebreak: Column | None, payload: list[str],
-              bucket_width: int, strict: bool = False, prefix: str = "r_") -> DataFrame:
+              bucket_width: int | None = None, strict: bool = False, prefix: str = "r_",
+              rows_per_bucket: int = 4) -> DataFrame:
     """Left rows with the payload of their as-of right row (NULLs when there is none).
 
     ``left_order`` / ``right_order`` are comparable long keys (e.g. a sequence
@@ -41,14 +42,27 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
     must be strictly before the left row (``right < left``), otherwise at or
     before it (``right <= left``).  Among right rows with the same order key
     the one with the greatest ``right_tiebreak`` wins.  ``bucket_width`` is in
-    order-key units; choose it near the typical spacing of right rows.
+    order-key units; by default it is chosen so that a bucket holds about
+    ``rows_per_bucket`` right rows.
+
+    One small aggregate over the right rows (count, range, keys) bounds the
+    size of both right-side tables; they are broadcast only under the bound.
     """
-    w = int(bucket_width)
     order = [F.col("_start")] + ([F.col("_tie")] if right_tiebreak is not None else [])
     r = right.select(F.col(key).alias("_key"), right_order.alias("_start"),
                      *([right_tiebreak.alias("_tie")] if right_tiebreak is not None else []),
                      F.struct(*[F.col(c).alias(f"{prefix}{c}") for c in payload]).alias("_r"))
     r = r.where(F.col("_key").isNotNull() & F.col("_start").isNotNull())
+    stats = r.agg(F.count(F.lit(1)).alias("n"), F.min("_start").alias("lo"), F.max("_start").alias("hi"),
+                  F.approx_count_distinct("_key").alias("keys")).first()
+    n, keys = stats["n"], stats["keys"]
+    span = (stats["hi"] - stats["lo"]) if n else 0
+    w = int(bucket_width) if bucket_width else max(1, span * rows_per_bucket // max(1, n) + 1)
+    # Bounded intervals: one row per right row plus one per bucket boundary
+    # crossed (at most span / w per key); the tail holds one row per key.
+    key_bound = int(keys * 1.05) + 1
+    bounded_bound = n + (span // w + 2) * key_bound
+    tail_bound = key_bound
     # The next right row's key closes each interval; found per (key, bucket)
     # so that one busy key is not sorted in a single task.
     intervals = with_next(r, "_key", order, F.col("_start"), w,
@@ -70,15 +84,9 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
         in_bounded = (F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_end"))
         in_tail = F.col("_tstart") <= F.col("_k")
 
-    # One small job measures both right-side tables before deciding to broadcast.
-    sizes = intervals.agg(
-        F.count_if(F.col("_end").isNull()).alias("tail"),
-        F.coalesce(F.sum(F.when(F.col("_end").isNotNull(),
-                                F.floor(F.col("_end") / w) - F.floor(F.col("_start") / w) + 1)),
-                   F.lit(0)).alias("bounded")).first()
-    if sizes["bounded"] <= BROADCAST_MAX_ROWS:
+    if bounded_bound <= BROADCAST_MAX_ROWS:
         bounded = F.broadcast(bounded)
-    if sizes["tail"] <= BROADCAST_MAX_ROWS:
+    if tail_bound <= BROADCAST_MAX_ROWS:
         tail = F.broadcast(tail)
     joined = lhs.join(bounded,
                       (F.col(key) == F.col("_key")) & (F.col("_lbucket") == F.col("_bucket")) & in_bounded,

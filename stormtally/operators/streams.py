@@ -59,10 +59,9 @@ def enrich_by_arrival(incidents: DataFrame, reports: DataFrame, station: str,
                       bucket_width: int | None = None) -> DataFrame:
     """Each incident and the station's report with the greatest seq below its own."""
     right = reports.where(F.col("station") == F.lit(station)).withColumnRenamed("station", "_station")
-    width = bucket_width or seq_bucket_width(right)
     left = incidents.withColumn("_station", F.lit(station))
     out = asof_join(left, right, "_station", F.col("seq"), F.col("seq"), None, REPORT_PAYLOAD,
-                    width, strict=True)
+                    bucket_width, strict=True)
     return out.drop("_station")
 
 
