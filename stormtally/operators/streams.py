@@ -99,14 +99,6 @@ def compat_counts(incidents: DataFrame, reports: DataFrame, station: str) -> Dat
             .select("year", "condition", "incidents", F.col("incidents").alias("days")))
 
 
-def first_per_id(incidents: DataFrame) -> DataFrame:
-    """The first message by seq of each id; messages without id are all kept."""
-    cols = [c for c in incidents.columns if c != "id"]
-    first = (incidents.where(F.col("id").isNotNull()).groupBy("id")
-             .agg(F.min_by(F.struct(*cols), F.col("seq")).alias("m")).select("id", "m.*"))
-    return first.unionByName(incidents.where(F.col("id").isNull()))
-
-
 def first_event_time_per_id(incidents: DataFrame) -> DataFrame:
     """(id, event_time) of the first message by seq of each id; messages without id all kept.
 

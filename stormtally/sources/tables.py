@@ -71,10 +71,5 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; others survive."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .format(fmt).partitionBy(*partition_by).save(path))

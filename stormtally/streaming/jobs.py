@@ -37,14 +37,9 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch into its own partition, replacing it on replay."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("batch_id", F.lit(int(batch_id)))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.withColumn("batch_id", F.lit(int(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:

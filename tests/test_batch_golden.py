@@ -17,6 +17,7 @@ OBS_SCHEMA = ("year smallint, month tinyint, day tinyint, station string, meante
 
 
 def _obs(spark):
+    # Made-up observation rows placed on the band edges.
     f = False
     rows = [
         (2022, 6, 1, "725340", 70.0, 12.0, 5.0, f, f, f, f, f, f),
@@ -33,6 +34,7 @@ def _obs(spark):
 
 
 def _incidents(spark):
+    # Made-up incident lines: row 8 has no observed day, 9 a bad date, 10 no type.
     rows = [
         ("1", "2023-12-31T23:59:59.000", "THEFT", "STREET"),
         ("2", "2024-01-01T00:00:00.000", "THEFT", "STREET"),
