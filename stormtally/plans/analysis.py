@@ -15,7 +15,8 @@ from stormtally.functions.cells import safe_rate
 from stormtally.functions.conditions import BATCH, CONDITIONS, SPEED, condition_exprs, conditions_met
 from stormtally.operators import day_join
 from stormtally.operators.observations import MAIN_STATION, for_station
-from stormtally.plans.batch import incidents, observations
+from stormtally.functions.dates import strict_day
+from stormtally.plans.batch import incidents, observations, yearly_long
 
 # Predictors of the Poisson model, baseline bands (visibility_clean,
 # temp_chilly) left out.
@@ -153,7 +154,6 @@ def relative_risk_by_condition(spark: SparkSession, tables_dir: str,
 def year_over_year_rate_change(spark: SparkSession, tables_dir: str,
                                station: str = MAIN_STATION) -> DataFrame:
     """Change of each condition's rate against the previous year (both years with pairs)."""
-    from stormtally.plans.batch import yearly_long
     long = _rated(yearly_long(spark, tables_dir, station))
     prev = long.select((F.col("year") + 1).alias("year"), "condition",
                        F.col("rate").alias("prev_rate"))
@@ -268,7 +268,6 @@ def approx_distinct_incidents_by_year(spark: SparkSession, tables_dir: str,
     about 1.04 / 2**(lg_k/2), 0.4% at 16) that keeps exact coupon lists while
     a group is small, so small groups are counted exactly.
     """
-    from stormtally.functions.dates import strict_day
     inc = incidents(spark, tables_dir).select(F.year(strict_day("date")).alias("year"), "id")
     return (inc.where(F.col("year").isNotNull())
             .groupBy("year").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double")

@@ -128,3 +128,17 @@ def test_csv_pages_load_with_declared_schema(spark, scratch_dir):
     assert len(rows) == 3
     assert [r.id for r in rows] == [1, None, None]
     assert rows[0].location_description == 'SCHOOL, "PUBLIC"'
+
+
+def test_zero_days_means_zero_incidents(spark, sf001):
+    from stormtally.plans import batch
+    rows = batch.rebuild_batch_view(spark, sf001).where("days = 0").collect()
+    assert all(r.incidents == 0 for r in rows)
+
+
+def test_clear_excludes_every_flag(spark, sf001):
+    from stormtally.plans import batch
+    bad = batch.classify_observations(spark, sf001).withColumns(
+        {f"c_{n}": c for n, c in condition_exprs(BATCH).items()}).where(
+        "c_clear AND (fog OR rain OR snow OR hail OR thunder OR tornado)")
+    assert bad.count() == 0
