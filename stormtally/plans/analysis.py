@@ -183,22 +183,20 @@ def rolling_condition_rates_30d(spark: SparkSession, tables_dir: str, station: s
 
 def condition_cooccurrence(spark: SparkSession, tables_dir: str,
                            station: str = MAIN_STATION) -> DataFrame:
-    """Rows meeting both conditions a < b, per year, for pairs of conditions seen that year.
+    """Rows meeting both conditions a < b, per year, for pairs met together at least once.
 
-    One aggregation computes all 16 single counts and 120 pair counts per year;
-    the result is unpivoted afterwards, so observation rows are never exploded.
+    One aggregation computes the 120 pair counts per year; the result is
+    unpivoted afterwards, so observation rows are never exploded into pairs.
     """
     names = sorted(CONDITIONS)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
     rows = _rows(spark, tables_dir, station)
-    aggs = [F.count_if(F.col(f"c_{c}")).alias(f"s_{c}") for c in names]
-    aggs += [F.count_if(F.col(f"c_{a}") & F.col(f"c_{b}")).alias(f"p_{a}__{b}") for a, b in pairs]
+    aggs = [F.count_if(F.col(f"c_{a}") & F.col(f"c_{b}")).alias(f"p_{a}__{b}") for a, b in pairs]
     wide = rows.groupBy("year").agg(*aggs)
-    body = ", ".join(f"'{a}', '{b}', `p_{a}__{b}`, `s_{a}`, `s_{b}`" for a, b in pairs)
-    long = wide.selectExpr("year", f"stack({len(pairs)}, {body}) as "
-                                   "(condition_a, condition_b, days, days_a, days_b)")
-    return (long.where((F.col("days_a") > 0) & (F.col("days_b") > 0))
-            .select("year", "condition_a", "condition_b", F.col("days").cast("bigint")))
+    body = ", ".join(f"'{a}', '{b}', `p_{a}__{b}`" for a, b in pairs)
+    long = wide.selectExpr("year", f"stack({len(pairs)}, {body}) as (condition_a, condition_b, days)")
+    return long.where(F.col("days") > 0).select("year", "condition_a", "condition_b",
+                                                F.col("days").cast("bigint"))
 
 
 def multi_station_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -264,13 +264,9 @@ FROM dates d CROSS JOIN (SELECT unnest({list(_CONDS)}) AS condition) c)"""
 CONDITION_COOCCURRENCE_SQL = f"""WITH {S_ROWS},
 met AS (SELECT year, rid, condition FROM (
   SELECT year, row_number() OVER () AS rid, [{', '.join(f"CASE WHEN c_{c} THEN '{c}' END" for c in _CONDS)}] AS names FROM s_rows),
-  unnest(names) AS u(condition) WHERE condition IS NOT NULL),
-seen AS (SELECT DISTINCT year, condition FROM met),
-both_ AS (SELECT a.year, a.condition AS condition_a, b.condition AS condition_b, count(*) AS days
-  FROM met a JOIN met b ON a.year = b.year AND a.rid = b.rid AND a.condition < b.condition GROUP BY 1, 2, 3)
-SELECT a.year, a.condition AS condition_a, b.condition AS condition_b, coalesce(days, 0) AS days
-FROM seen a JOIN seen b ON a.year = b.year AND a.condition < b.condition
-LEFT JOIN both_ x ON x.year = a.year AND x.condition_a = a.condition AND x.condition_b = b.condition"""
+  unnest(names) AS u(condition) WHERE condition IS NOT NULL)
+SELECT a.year, a.condition AS condition_a, b.condition AS condition_b, count(*) AS days
+FROM met a JOIN met b ON a.year = b.year AND a.rid = b.rid AND a.condition < b.condition GROUP BY 1, 2, 3"""
 
 MULTI_STATION_EXPOSURE_SQL = f"""WITH w AS (SELECT station, CAST(year AS INTEGER) AS year, {_count_filters('', 'count')}
   FROM (SELECT *, {BATCH_CONDITIONS} FROM ({OBS_BASE})) GROUP BY 1, 2)
