@@ -29,10 +29,6 @@ def decode_counter(value: Column) -> Column:
                                               n.cast("string")))).cast("bigint"))
 
 
-def cell_name(counter: str) -> str:
-    return f"{FAMILY}:{counter}"
-
-
 def rate_text(incidents: Column, days: Column) -> Column:
     """incidents / days as two-decimal text, ' - ' when days is 0 or either is missing.
 

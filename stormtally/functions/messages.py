@@ -73,37 +73,6 @@ def with_reject_reason(messages: DataFrame, kind: str, value: str = "value") ->
     return parsed.withColumn("reason", reject_reason(F.col(value), kind, F.col("_v"))).drop("_v")
 
 
-def incident_fields(value: Column, parsed: Column | None = None) -> dict[str, Column]:
-    """Typed incident columns from an accepted message value."""
-    parsed = F.try_parse_json(value) if parsed is None else parsed
-    return {
-        "id": F.try_variant_get(parsed, "$.id", "string"),
-        "crime_date": F.try_variant_get(parsed, "$.date", "string"),
-        "primary_type": F.try_variant_get(parsed, "$.primaryType", "string"),
-        "location_description": F.try_variant_get(parsed, "$.locationDescription", "string"),
-    }
-
-
-def report_fields(value: Column, parsed: Column | None = None) -> dict[str, Column]:
-    """Typed report columns; ``clear`` is recomputed from the six flags."""
-    parsed = F.try_parse_json(value) if parsed is None else parsed
-    out: dict[str, Column] = {}
-    for m in REPORT_MEASURES:
-        v = F.try_variant_get(parsed, f"$.{m}", "variant")
-        out[m] = F.when(_vtype(v).rlike(_NUMBER_TYPES), F.try_variant_get(v, "$", "double"))
-    flags = {}
-    for f in FLAGS:
-        v = F.try_variant_get(parsed, f"$.{f}", "variant")
-        flags[f] = F.coalesce(F.when(_vtype(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean")),
-                              F.lit(False))
-    any_flag = None
-    for c in flags.values():
-        any_flag = c if any_flag is None else (any_flag | c)
-    out["clear"] = ~any_flag
-    out.update(flags)
-    return out
-
-
 def incident_accepted(value: Column, parsed: Column) -> Column:
     """True for an acceptable incident message (fast signature test first)."""
     fast = F.coalesce(F.schema_of_variant(parsed).rlike(_INCIDENT_SIGNATURE), F.lit(False))

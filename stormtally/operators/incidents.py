@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormtally.functions.dates import strict_day, strict_hour, strict_timestamp
+from stormtally.functions.dates import strict_day, strict_hour
 from stormtally.functions.text import clean_label, is_blank, parse_long
 
 TYPED_COLUMNS = ("id", "crime_date", "primary_type", "location_description")
@@ -30,11 +30,6 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.where(~is_blank("date") & ~is_blank("primary_type"))
 
 
-def with_day(raw: DataFrame, date_col: str = "date") -> DataFrame:
-    """Add ``obs_date``: the calendar day of a strictly valid date text."""
-    return raw.withColumn("obs_date", strict_day(date_col))
-
-
 GROUPINGS = {
     "type": lambda: clean_label("primary_type"),
     "place": lambda: clean_label("location_description"),
@@ -57,5 +52,3 @@ def incidents_per_day(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             .where(F.col("obs_date").isNotNull()))
 
 
-def incident_event_time(date_col: str = "date"):
-    return strict_timestamp(date_col)

@@ -74,3 +74,18 @@ def test_serving_view_merges_batch_and_stream(spark, sf0001, scratch_dir):
     assert set(stored) <= set(merged)
     for key, (i, d) in stored.items():
         assert merged[key][0] >= i and merged[key][1] >= d
+
+
+def test_complete_incidents_table(spark, sf0001, scratch_dir):
+    written = jobs.write_complete_incidents(spark, sf0001, scratch_dir)
+    assert normalize_rows(written.collect()) == normalize_rows(batch.load_complete_incidents(spark, sf0001).collect())
+    assert written.where("crime_date IS NULL OR primary_type IS NULL OR trim(primary_type) = ''").count() == 0
+
+
+def test_preview_runs_over_the_topic(spark, sf0001):
+    from stormtally.sources.messages import read_topic_files
+    q = stream_jobs.preview(read_topic_files(spark, f"{sf0001}/report_messages.parquet", schemas.REPORT_MESSAGES),
+                            n=3, trigger={"availableNow": True})
+    q.awaitTermination()
+    total = sum(p["numInputRows"] for p in q.recentProgress)
+    assert total == spark.read.parquet(f"{sf0001}/report_messages.parquet").count()
