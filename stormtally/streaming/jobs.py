@@ -8,7 +8,9 @@ A restart after a failure therefore neither loses nor repeats rows.
 
 Tables written by the jobs (all Parquet, under the ``out`` folder given):
 
-* ``incidents`` / ``reports``: decoded messages;
+* ``incidents`` / ``reports``: decoded messages (reports also by arrival
+  day in ``reports_by_day``, with the last one per station and day in
+  ``report_day_last``);
 * ``rejects``: undecodable messages of both topics with their reason;
 * ``latest_reports``: one row per station, the last report (last write wins);
 * ``report_days``: distinct (report_date, condition) exposure rows;
@@ -35,11 +37,11 @@ from stormtally.session import checkpoint_root, configure
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own partition, replacing it on replay."""
+def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch into its own partition(s), replacing them on replay."""
     (df.withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy(*by, "batch_id").parquet(path))
 
 
 def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -73,6 +75,15 @@ def start_report_job(spark: SparkSession, messages: DataFrame, out: str, station
         df = df.persist()
         reps = decode_reports(df)
         _write_batch(reps, f"{out}/reports", batch_id)
+        # Reports by arrival day, and the last report of each station and day:
+        # a counting batch reads only the days its incidents span plus one
+        # seed row per station from the compact table.
+        dated = reps.withColumn("report_date", F.to_date("arrived_at"))
+        _write_batch(dated, f"{out}/reports_by_day", batch_id, ("report_date",))
+        last = (dated.groupBy("station", "report_date")
+                .agg(F.max_by(F.struct(*[c for c in reps.columns if c != "station"]), F.col("seq")).alias("r"))
+                .select("station", "report_date", "r.*"))
+        _write_batch(last, f"{out}/report_day_last", batch_id)
         _write_batch(rejected(df, "report"), f"{out}/rejects/report", batch_id)
         _write_batch(ops.report_day_conditions(reps, station, BATCH), f"{out}/report_days", batch_id)
         # The register is small (one row per station): fold this batch into the
@@ -150,7 +161,10 @@ def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station
 
     def batch(df: DataFrame, batch_id: int) -> None:
         inc = decode_incidents(df)
-        reports = _read_table(df.sparkSession, f"{out}/reports", REPORT_SCHEMA)
+        if mode == "consistent":
+            reports = _reports_for_event_days(df.sparkSession, out, inc)
+        else:
+            reports = _read_table(df.sparkSession, f"{out}/reports", REPORT_SCHEMA)
         if mode == "consistent":
             counts = ops.consistent_incident_counts(inc, reports, station)
             counts = counts.where(F.col("incidents") > 0).withColumn("days", F.lit(0).cast("bigint"))
@@ -163,6 +177,32 @@ def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station
                   trigger)
 
 
+def _reports_for_event_days(spark: SparkSession, out: str, incidents: DataFrame) -> DataFrame:
+    """Stored reports a batch of incidents can match by event time, exactly.
+
+    Those are the reports of the days from the earliest to the latest event
+    day of the batch, plus, per station, the last report before that range
+    (from the compact last-report-per-day table).
+    """
+    day = F.to_date("event_time")
+    span = ops.with_event_time(incidents).agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    lo, hi = span["lo"], span["hi"]
+    by_day = f"{out}/reports_by_day"
+    last_path = f"{out}/report_day_last"
+    if not os.path.isdir(by_day):
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    cols = [c.split(" ")[0] for c in REPORT_SCHEMA.split(", ")]
+    inside = (spark.read.parquet(by_day)
+              .where((F.col("report_date") >= F.lit(lo)) & (F.col("report_date") <= F.lit(hi)))
+              .select(*cols))
+    before = (spark.read.parquet(last_path).where(F.col("report_date") < F.lit(lo))
+              .groupBy("station").agg(F.max_by(F.struct(*cols[1:]), F.col("seq")).alias("r"))
+              .select("station", "r.*"))
+    return inside.unionByName(before)
+
+
 def current_incidents(spark: SparkSession, out: str) -> DataFrame:
     """The incident table keyed by id, folding every batch's updates (latest seq wins)."""
     updates = _read_table(spark, f"{out}/incident_updates",
