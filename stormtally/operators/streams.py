@@ -17,7 +17,6 @@ from stormtally.operators import day_join
 from stormtally.operators.asof import asof_join, micros
 
 REPORT_PAYLOAD = ["seq", "arrived_at", "temperature", "visibility", *FLAGS]
-HOUR_MICROS = 3_600_000_000
 
 
 def latest_per_station(reports: DataFrame) -> DataFrame:
@@ -45,9 +44,14 @@ def with_event_time(incidents: DataFrame) -> DataFrame:
 
 
 def enrich_by_event_time(incidents: DataFrame, reports: DataFrame, station: str,
-                         bucket_micros: int = HOUR_MICROS) -> DataFrame:
+                         bucket_micros: int | None = None) -> DataFrame:
     """Each incident (with ``event_time``) and the station's report with the greatest
-    (arrived_at, seq) at or before its event time; report columns prefixed ``r_``."""
+    (arrived_at, seq) at or before its event time; report columns prefixed ``r_``.
+
+    By default the time buckets are sized from the reports (about four per
+    bucket), so each incident probes only a few candidate intervals however
+    often the station reports.
+    """
     left = incidents.withColumn("_station", F.lit(station))
     right = reports.where(F.col("station") == F.lit(station)).withColumnRenamed("station", "_station")
     out = asof_join(left, right, "_station", micros(F.col("event_time")), micros(F.col("arrived_at")),
