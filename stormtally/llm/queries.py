@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormtally.llm import byte_bpe, exact_dedup, mixing
+from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, mixing, nearest
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,3 +34,14 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str
         "n_tokens": ("bigint", lambda bpe, ids: len(ids)),
         "ids_sha256": ("string", lambda bpe, ids: hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest()),
         "decoded_sha256": ("string", lambda bpe, ids: hashlib.sha256(bpe.decode(ids.tolist())).hexdigest())})
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the size of its shingle set and the group it is linked to."""
+    return jaccard_join.similar_documents(table(spark, tables_dir, "documents"))
