@@ -285,3 +285,14 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, words: int
     return documents.join(labelled, F.col("node") == F.col("of_node"), "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
+
+
+def drop_similar(docs: DataFrame, similarity: int = SIMILARITY, words: int = WORDS) -> DataFrame:
+    """``docs`` with one row of each group of linked documents, that of the smallest doc_id.
+
+    A doc_id stands for one document: its rows stay or go together.  Documents
+    without words and rows without a doc_id stay.
+    """
+    marked = similar_documents(docs, similarity, words)
+    dropped = marked.where("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
