@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, mixing, nearest
+from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, mixing, nearest, token_files, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -45,3 +46,33 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the size of its shingle set and the group it is linked to."""
     return jaccard_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+#: Scores from which a text counts as toxic.
+TOXIC = 0.7
+
+
+def held_out(doc_id: Column) -> Column:
+    """A third of the documents, whose labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(docs: DataFrame, tables_dir: str) -> toxicity.Classifier:
+    labels = table(docs.sparkSession, tables_dir, "labels")
+    return toxicity.learn(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its toxicity and whether its label was held out."""
+    docs = table(spark, tables_dir, "documents")
+    return toxicity.score(docs, toxicity_model(docs, tables_dir), ["doc_id"], "score").select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every document, what its ids in the written token files are."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_tokens(table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+    return token_files.read_tokens(files, {
+        "n_tokens": ("bigint", len),
+        "ids_crc32": ("bigint", lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))})
