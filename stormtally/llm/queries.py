@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, mixing, nearest, token_files, toxicity
+from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, licenses, mixing, nearest, secrets, token_files, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,31 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     return token_files.read_tokens(files, {
         "n_tokens": ("bigint", len),
         "ids_crc32": ("bigint", lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))})
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, its secrets by kind and where they stand."""
+    found = secrets.find_secrets(table(spark, tables_dir, "documents"), ["doc_id"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != secrets.NOVEL)
+    return found.select("doc_id", *map(count, secrets.KNOWN),
+                        F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the licenses it names or quotes."""
+    found = licenses.find_licenses(table(spark, tables_dir, "documents"), ["doc_id"])
+    shares = F.transform("notices", lambda n: n["share"])
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrases.label", "notices.label")), ",").alias("labels"),
+        F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max(shares), F.lit(0.0))).alias("score"))

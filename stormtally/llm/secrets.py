@@ -1,0 +1,82 @@
+"""Secrets in texts: known forms, and strings that nothing around them explains.
+
+Known forms are assignments to a telling name, access key ids and long hexadecimal
+strings.  Any other long string near a telling word is judged by compression: zstd
+is primed with common identifiers and with the text around the string, and the
+bytes that the string adds are set against its length.  Names, paths and repeated
+text compress; keys don't.
+"""
+
+from __future__ import annotations
+
+import re
+
+import zstandard
+from pyspark.sql import DataFrame
+
+from stormtally.llm.per_text import with_columns
+
+ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
+HEX = re.compile(r"[0-9a-f]{24,}")
+KNOWN = ("assign", "access", "hex")
+NOVEL = "novel"
+TELLING = re.compile(r"key|secret|token|passw|credential|bearer|authori[sz]ation|private|signature", re.I | re.A)
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: How far before a string a telling word may end, and how much text on either side primes the compression.
+NEAR, AROUND = 40, 400
+#: Added bytes per character from which a string counts as incompressible.
+NOVELTY = 0.8
+#: Parts of names that are common in code.
+IDENTIFIERS = """
+abstract access account action address application argument array assert attribute authentication authorization
+background boolean buffer button callback certificate channel character checksum class client collection column command
+component config configuration connection constant constructor container content context controller convert counter
+create credentials current database datetime default delete description destination development dictionary directory
+document element encoding environment exception execute expected expression extension factory false field filename
+filter format function generator handler header height identifier implementation import index information initialize
+input instance integer interface internal iterator javascript language length library listener local location manager
+message metadata method module namespace network notification number object operation option organization output
+package parameter parent password path pattern permission position prefix private process production project property
+protected protocol provider public query reference register repository request resource response result return schema
+secret security selector sequence server service session setting signature source standard static statement status
+storage stream string structure subscription suffix system template temporary timeout timestamp token transaction
+transform type undefined update username utility validate value variable version visible warning width window wrapper
+0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ https://www. .com/ .org/ example localhost
+"""
+
+
+def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) -> float:
+    """Compressed bytes that text[start:end] adds to what surrounds it, per character."""
+    around = f"{identifiers} {text[end:end + AROUND]} {text[max(0, start - AROUND):start]}".encode()
+    primed = zstandard.ZstdCompressor(level=19, write_content_size=False, write_checksum=False, dict_data=(
+        zstandard.ZstdCompressionDict(around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+    return (len(primed.compress(text[start:end].encode())) - len(primed.compress(b""))) / (end - start)
+
+
+def secret_spans(text: str, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int]]:
+    """(kind, start, end) in characters, by start and then kind; novel ones lie outside the others."""
+    spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
+    spans += [("hex", *m.span()) for m in HEX.finditer(text)]
+    known = list(spans)
+    reach = 0
+    for word in TELLING.finditer(text):
+        start = max(word.end(), reach)
+        for found in CANDIDATE.finditer(text, start, min(len(text), word.end() + NEAR + 1)):
+            whole = CANDIDATE.match(text, found.start())  # past the end of the search, too
+            begin, end = whole.span()
+            reach = end
+            if not any(a < end and begin < b for _, a, b in known) and novelty(text, begin, end, identifiers) >= NOVELTY:
+                spans.append((NOVEL, begin, end))
+    order = (*KNOWN, NOVEL)
+    return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
+
+
+def find_secrets(docs: DataFrame, columns: list[str] | None = None, identifiers: str = IDENTIFIERS) -> DataFrame:
+    """``docs`` with ``secrets``: the kind, start and end of every secret in ``text``.
+
+    Positions count characters, the end is exclusive.  Null and empty texts have none.
+    """
+    return with_columns(docs, "secrets array<struct<kind: string, start: bigint, end: bigint>>", lambda text: (
+        [{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(text, identifiers)],), columns)
