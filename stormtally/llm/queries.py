@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, licenses, mixing, nearest, secrets, token_files, toxicity
+from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, licenses, mixing, nearest, passage_dedup, secret_scan, token_files, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,9 +78,9 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
         "ids_crc32": ("bigint", lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))})
 
 
-def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def secrets_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its secrets by kind and where they stand."""
-    found = secrets.find_secrets(table(spark, tables_dir, "documents"), ["doc_id"])
+    found = secret_scan.find_secrets(table(spark, tables_dir, "documents"), ["doc_id"])
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -88,8 +88,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
-    known = F.filter("secrets", lambda s: s["kind"] != secrets.NOVEL)
-    return found.select("doc_id", *map(count, secrets.KNOWN),
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.NOVEL)
+    return found.select("doc_id", *map(count, secret_scan.KNOWN),
                         F.sha2(joined(known).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
 
@@ -104,3 +104,11 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("phrases.label", "notices.label")), ",").alias("labels"),
         F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max(shares), F.lit(0.0))).alias("score"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, what is left without the passages that stand earlier in the corpus."""
+    cut = passage_dedup.remove_repeats(table(spark, tables_dir, "documents"), ["doc_id"])
+    length = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, r: total + r["stop"] - r["start"])
+    return cut.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
