@@ -33,14 +33,17 @@ def rate_text(incidents: Column, days: Column) -> Column:
     """incidents / days as two-decimal text, ' - ' when days is 0 or either is missing.
 
     Hundredths are rounded half up in exact integer arithmetic:
-    h = floor((200 n + d) / (2 d)), shown as h div 100 '.' h mod 100.
+    h = (200 n + d) div (2 d), shown as h div 100 '.' h mod 100.  Whole rates are
+    split off first, so that nothing overflows and no division rounds.
     """
-    n = incidents.cast("decimal(38,0)")
-    d = days.cast("decimal(38,0)")
-    h = F.floor((n * 200 + d) / (d * 2)).cast("decimal(38,0)")
-    whole = F.floor(h / 100).cast("decimal(38,0)")
-    frac = (h - whole * 100).cast("int")
-    text = F.concat(whole.cast("string"), F.lit("."), F.lpad(frac.cast("string"), 2, "0"))
+    def div(a: Column, b: Column) -> Column:
+        return F.call_function("div", a, b)
+
+    n, d = incidents.cast("decimal(19,0)"), F.nullif(days, F.lit(0)).cast("decimal(19,0)")
+    whole = div(n, d)
+    rest = div((n - whole * d) * 200 + d, d * 2)
+    text = F.concat((whole + div(rest, F.lit(100))).cast("string"), F.lit("."),
+                    F.lpad((rest % 100).cast("string"), 2, "0"))
     return F.when(incidents.isNull() | days.isNull() | (days == 0), F.lit(" - ")).otherwise(text)
 
 

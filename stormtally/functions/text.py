@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Leading/trailing whitespace, Unicode-aware (includes no-break and
 # full-width spaces).
 _EDGE_BLANKS = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 # A plain decimal or exponent number such as 12.5, -3, .5 or 1e2.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,3 +52,8 @@ def parse_plain_number(text: Column | str) -> Column:
 def text_shape(text: Column | str) -> Column:
     """The text with every digit replaced by '9' and every letter by 'a'."""
     return F.regexp_replace(F.regexp_replace(_col(text), r"\p{Nd}", "9"), r"\p{L}", "a")
+
+
+def hashed_id(column: str = "id") -> Column:
+    """An id as a number for distinct-count sketches, which pass over empty text; null stays null."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))

@@ -16,6 +16,7 @@ from stormtally.functions.conditions import BATCH, CONDITIONS, SPEED, condition_
 from stormtally.operators import day_join
 from stormtally.operators.observations import MAIN_STATION, for_station
 from stormtally.functions.dates import strict_day
+from stormtally.functions.text import hashed_id
 from stormtally.plans.batch import incidents, observations, yearly_long
 
 # Predictors of the Poisson model, baseline bands (visibility_clean,
@@ -268,7 +269,7 @@ def approx_distinct_incidents_by_year(spark: SparkSession, tables_dir: str,
     """
     inc = incidents(spark, tables_dir).select(F.year(strict_day("date")).alias("year"), "id")
     return (inc.where(F.col("year").isNotNull())
-            .groupBy("year").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double")
+            .groupBy("year").agg(F.hll_sketch_estimate(F.hll_sketch_agg(hashed_id(), lg_k)).cast("double")
                                  .alias("distinct_ids")))
 
 

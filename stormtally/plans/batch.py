@@ -108,7 +108,7 @@ def rate_lookup(spark: SparkSession, tables_dir: str, year: int = 2024,
     Only incident lines whose text starts with the year are scanned for day
     counts; the year filter on observations reaches the Parquet scan.
     """
-    inc = incidents(spark, tables_dir).where(F.substring("date", 1, 4) == F.lit(f"{int(year):04d}"))
+    inc = incidents(spark, tables_dir).where(F.col("date").startswith(f"{int(year):04d}"))
     obs = observations(spark, tables_dir).where(F.col("year") == int(year))
     long = day_join.yearly_long(inc, obs, station)
     return (long.where(F.col("year") == int(year))

@@ -18,7 +18,7 @@ from stormtally.operators.observations import MAIN_STATION
 from stormtally.plans import batch
 from stormtally.plans.quality import split_incidents
 from stormtally.session import ensure_checkpoint_dir
-from stormtally.sources.tables import overwrite_partitions, overwrite_table, read_incident_pages
+from stormtally.sources.tables import overwrite_partitions, overwrite_table, read_if_present, read_incident_pages
 
 
 def load_incident_pages(spark: SparkSession, pages: str, out: str) -> DataFrame:
@@ -71,14 +71,11 @@ def publish_cells(spark: SparkSession, yearly_view: DataFrame, store: str) -> No
     """
     ensure_checkpoint_dir(spark)
     fresh = cell_ops.export_cells(yearly_view)
-    try:
-        current = read_store(spark, store)
-    except Exception:
-        current = None
+    current = read_if_present(spark, store, STORE_SCHEMA)
     if current is None:
         overwrite_table(fresh, store, partition_by=["row_key"])
         return
-    touched = current.join(fresh.select("row_key").distinct(), "row_key", "left_semi")
+    touched = current.select("row_key", "cell", "value").join(fresh.select("row_key").distinct(), "row_key", "left_semi")
     merged = cell_ops.merge_cells(touched, fresh).checkpoint(eager=True)
     overwrite_partitions(merged, store, ["row_key"])
 

@@ -17,6 +17,7 @@ from stormtally.operators import streams as ops
 from stormtally.operators.observations import MAIN_STATION
 from stormtally.plans.batch import incidents as incident_lines, observations
 from stormtally.functions.dates import strict_day
+from stormtally.functions.text import hashed_id
 from stormtally.sources.tables import read_table
 
 
@@ -212,4 +213,4 @@ def approx_distinct_stream_incidents_per_day(spark: SparkSession, tables_dir: st
     """Estimated distinct incident ids per event day (mergeable HLL sketch, exact while small)."""
     inc = ops.with_event_time(_incidents(spark, tables_dir)).where(F.col("event_time").isNotNull())
     return inc.groupBy(F.to_date("event_time").alias("event_day")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("distinct_ids"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed_id(), lg_k)).cast("double").alias("distinct_ids"))

@@ -8,6 +8,7 @@ reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stormtally import schemas
@@ -73,3 +74,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     """Replace only the partitions present in ``df``; others survive."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .format(fmt).partitionBy(*partition_by).save(path))
+
+
+ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path`` on any file system, or None where none has been written.
+
+    Only a missing or empty folder counts as absent; any other error is raised.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ABSENT:
+            return None
+        raise

@@ -23,8 +23,6 @@ Readers merge on read: ``current_incidents`` folds ``incident_updates``,
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +31,7 @@ from stormtally.functions.messages import (decode_incidents, decode_reports, rej
 from stormtally.operators import streams as ops
 from stormtally.operators.observations import MAIN_STATION
 from stormtally.session import checkpoint_root, configure
+from stormtally.sources.tables import read_if_present
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -45,9 +44,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] =
 
 
 def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if os.path.isdir(path) and any(not n.startswith((".", "_")) for n in os.listdir(path)):
-        return spark.read.parquet(path).drop("batch_id")
-    return spark.createDataFrame([], schema)
+    stored = read_if_present(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored.drop("batch_id")
 
 
 def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None) -> str:
@@ -97,9 +95,10 @@ def start_report_job(spark: SparkSession, messages: DataFrame, out: str, station
 
 def _register_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """The latest-report register as stored by the last batch before ``batch_id``."""
-    if not (os.path.isdir(path) and any(n.startswith("batch_id=") for n in os.listdir(path))):
+    stored = read_if_present(spark, path)
+    if stored is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    stored = spark.read.parquet(path).where(F.col("batch_id") < int(batch_id))
+    stored = stored.where(F.col("batch_id") < int(batch_id))
     last = stored.agg(F.max("batch_id")).first()[0]
     if last is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
@@ -189,12 +188,12 @@ def _reports_for_event_days(spark: SparkSession, out: str, incidents: DataFrame)
     if span is None or span["lo"] is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
     lo, hi = span["lo"], span["hi"]
-    by_day = f"{out}/reports_by_day"
+    by_day = read_if_present(spark, f"{out}/reports_by_day")
     last_path = f"{out}/report_day_last"
-    if not os.path.isdir(by_day):
+    if by_day is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
     cols = [c.split(" ")[0] for c in REPORT_SCHEMA.split(", ")]
-    inside = (spark.read.parquet(by_day)
+    inside = (by_day
               .where((F.col("report_date") >= F.lit(lo)) & (F.col("report_date") <= F.lit(hi)))
               .select(*cols))
     before = (spark.read.parquet(last_path).where(F.col("report_date") < F.lit(lo))
