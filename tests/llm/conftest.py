@@ -1,0 +1,7 @@
+"""The Python workers that Spark starts must find the package."""
+
+import os
+from pathlib import Path
+
+ROOT = str(Path(__file__).resolve().parents[2])
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
