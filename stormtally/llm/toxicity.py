@@ -82,23 +82,33 @@ def fit(texts: list[str], labels: list[int], groups: tuple[tuple[str, ...], ...]
     most ``features`` of them.  ``penalty`` weighs the squared score changes under
     swapped identity terms against the log loss, ``shrink`` the squared weights.
     """
-    sets = [beginnings(set(WORD.findall(t.lower()))) for t in texts]
     y = np.array(labels, float)
-    toxic, clean = Counter(), Counter()
-    for own, label in zip(sets, labels):
-        (toxic if label else clean).update(own)
     n_toxic, n_clean = y.sum(), len(y) - y.sum()
     if not n_toxic or not n_clean:
         return Classifier({}, float(np.log((n_toxic + 0.5) / (n_clean + 0.5))))
 
+    def own(text: str) -> set[str]:
+        return beginnings(set(WORD.findall(text.lower())))
+
+    # The beginnings of all texts would not fit into memory, those that several toxic ones share do.
+    counts: Counter[str] = Counter()
+    for text, label in zip(texts, labels):
+        if label:
+            counts.update(own(text))
+    toxic, clean = {b: n for b, n in counts.items() if n >= 3}, Counter()
+    del counts
+    for text, label in zip(texts, labels):
+        if not label:
+            clean.update(own(text) & toxic.keys())
+
     def clear(count: int, other: int) -> float:
         """Log odds ratio over its standard error."""
         ratio = np.log((count + 0.5) / (n_toxic + 1)) - np.log((other + 0.5) / (n_clean + 1))
         return ratio / np.sqrt(1 / (count + 0.5) + 1 / (other + 0.5))
 
-    ranked = sorted(((clear(n, clean[b]), b) for b, n in toxic.items() if n >= 3), reverse=True)
+    ranked = sorted(((clear(n, clean[b]), b) for b, n in toxic.items()), reverse=True)
     index = {b: i for i, (z, b) in enumerate(ranked[:features]) if z > 3}
-    row, column = np.array([(i, index[b]) for i, own in enumerate(sets) for b in own & index.keys()] or np.zeros((0, 2)), int).T
+    row, column = np.array([(i, index[b]) for i, text in enumerate(texts) for b in own(text) & index.keys()] or np.zeros((0, 2)), int).T
     changes = Counter((tuple(sorted(index[b] for b in lost & index.keys())), tuple(sorted(index[b] for b in new & index.keys())))
                       for t in texts for lost, new in swaps(t, groups))
     changes.pop(((), ()), None)
