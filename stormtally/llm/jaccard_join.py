@@ -6,7 +6,7 @@ the first few shingles of either, so only these are indexed.  Equal sets count
 as one from the start.
 
 Sets in one index list are not compared pair by pair.  At first each set is
-compared with a single other one, the smallest that shares a list with it.  From
+compared with a few others, the most central ones of its lists.  From
 these answers follow most others: sets joined through a common neighbour need no
 comparison, and two sets whose similarity to the same neighbour differs by more
 than the threshold allows can't link.  The lists are then walked once more for
@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormtally.llm.components import components
@@ -32,11 +32,15 @@ SIMILARITY = 75
 #: Counters of the shingle frequencies; more only sharpen the order, and with it the speed.
 COUNTERS = 1 << 20
 COUNTER_ROWS = 64
+#: Bits of the filter for sets whose shingles are needed again.
+FILTER_BITS = 1 << 26
 #: Documents per part of the index.
 PART_DOCS = 5_000
 #: Entries of an index list that are tested together.
 BLOCK = 256
 TEXTS_AT_ONCE = 1_000
+#: Central sets of each index list, and how many of them a set is compared with at first.
+CENTRES = 3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,7 +87,7 @@ def _node(shingles: np.ndarray) -> int:
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents hold a shingle, counted by its hash modulo COUNTERS, over all of ``docs``."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             for shingles in shingle_sets(batch.column(0).to_pylist(), words):
                 np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
@@ -95,8 +99,8 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[row] = sums.get(row, 0) + np.frombuffer(counts, np.int64)
-        yield pa.record_batch([pa.array(sums, pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+                sums[row] = sums.get(row, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
                               names=["row", "counts"])
 
     schema = "row bigint, counts binary"
@@ -173,14 +177,53 @@ def _index(docs: DataFrame, similarity: int, words: int) -> DataFrame:
     return stored(packed.repartition(parts, "part").mapInArrow(lists, schema).drop("part", "entries"), "shingle-index")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The distinct ``pairs`` (a, b) with the overlap and the union of their sets."""
+def _compared(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The distinct ``pairs`` (a, b) with the overlap and the union of their sets.
+
+    The sets are made again from their texts, but only those that are needed: a
+    filter of fixed size tells every task which nodes may be among the pairs.
+    """
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    place = F.pmod("node", F.lit(FILTER_BITS))
+    rows = nodes.groupBy((place / 64).cast("int").alias("row")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int))")).alias("bits")).collect()
+    needed = np.zeros(FILTER_BITS // 64, np.int64)
+    for row, bits in rows:
+        needed[row] = bits
+    needed = docs.sparkSession.sparkContext.broadcast(needed)
+
+    def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                found = {}
+                for shingles in shingle_sets(batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist(), words):
+                    node = _node(shingles) if len(shingles) else None
+                    if node is not None and node not in done and needed.value[
+                            node % FILTER_BITS // 64] >> node % FILTER_BITS % 64 & 1:
+                        found[node] = shingles.view(np.int64)
+                done.update(found)
+                yield pa.record_batch([pa.array(list(found), pa.int64()),
+                                       pa.array(list(found.values()), pa.list_(pa.int64()))], names=["node", "shingles"])
+
+    sets = (docs.select("text").mapInArrow(shingled, "node bigint, shingles array<bigint>")
+            .groupBy("node").agg(F.first("shingles").alias("shingles")))
     first, second = (sets.select(F.col("node").alias(n), F.col("shingles").alias(f"in_{n}")) for n in ("a", "b"))
     shared = F.size(F.array_intersect("in_a", "in_b")).cast("bigint")
     return (pairs.select("a", "b").distinct().join(first, "a").join(second, "b").select("a", "b", shared.alias("shared"), (
         F.size("in_a") + F.size("in_b") - shared).alias("together")))
 
 
+def _lists_in_common(size: np.ndarray, other: np.ndarray, similarity: int) -> np.ndarray:
+    """In how many index lists two sets of these sizes stand together at least if they link.
+
+    Of the shingles they share, in order, all but the last few lie within the
+    indexed part of both.
+    """
+    overlap = -(-similarity * (size + other) // (100 + similarity))
+    return overlap + similarity * np.maximum(size, other) // -100 + 1
+
+
 def _open_pairs(run: np.ndarray, similarity: int) -> Iterator[np.ndarray]:
     """The pairs (a, b) of one index list that the answers so far leave open.
 
@@ -203,7 +246,8 @@ def _open_pairs(run: np.ndarray, similarity: int) -> Iterator[np.ndarray]:
             possible &= (x[4] != y[4]) | (np.abs(x[5] - y[5]) <= (100 - similarity) * 10_000 + 1)
             possible &= (x[3] != y[3]) & (x[4] != y[0]) & (y[4] != x[0])
             at_a, at_b = np.nonzero(possible)
-            yield np.sort(np.stack([a[0, at_a], b[0, at_b]]), axis=0)
+            yield np.vstack((np.sort(np.stack([a[0, at_a], b[0, at_b]]), axis=0),
+                             _lists_in_common(a[1, at_a], b[1, at_b], similarity)))
 
 
 def _walk(batches: Iterable[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -213,8 +257,8 @@ def _walk(batches: Iterable[pa.RecordBatch], similarity: int) -> Iterator[pa.Rec
         pairs = [p for run in np.split(table[1:], starts[1:], axis=1) if run[3].min() != run[3].max()
                  for p in _open_pairs(run, similarity)]
         if pairs:
-            a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
-            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+            (a, b, least), lists = np.unique(np.concatenate(pairs, axis=1), axis=1, return_counts=True)
+            yield pa.record_batch([pa.array(c) for c in (a, b, least, lists)], names=["a", "b", "least", "lists"])
 
     kept = np.zeros((7, 0), np.int64)
     for batch in batches:
@@ -239,35 +283,30 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, words: int
     entries = index.where("shingle IS NOT NULL")
     documents = index.where("shingle IS NULL").select("id", "node", "size")
     nodes = documents.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
-
-    smallest = entries.groupBy("shingle").agg(F.min(F.struct("node", "size")).alias("least")).select(
-        "shingle", F.col("least.node").alias("neighbour"), F.col("least.size").alias("its_size"))
-    fitting = F.least("size", "its_size") * 100 >= F.greatest("size", "its_size") * similarity
-    asked = stored(entries.join(smallest, "shingle").where((F.col("node") > F.col("neighbour")) & fitting)
-                   .groupBy("node").agg(F.min("neighbour").alias("neighbour")), "first-pairs")
-
-    # The shingles of the sets that share a list with others, from their smallest document.
-    wanted = (asked.select("node").union(asked.select("neighbour")).distinct().join(nodes, "node")
-              .withColumnsRenamed({"id": "wanted_id", "node": "wanted"}))
-
-    def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                own, texts = (c.to_pylist() for c in batch.slice(start, TEXTS_AT_ONCE).columns)
-                rows = [(n, s.view(np.int64)) for n, s in zip(own, shingle_sets(texts, words)) if len(s) and _node(s) == n]
-                yield pa.record_batch([pa.array([n for n, _ in rows], pa.int64()),
-                                       pa.array([s for _, s in rows], pa.list_(pa.int64()))], names=["node", "shingles"])
-
-    sets = stored(docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-                  .join(wanted, F.col("id").eqNullSafe(F.col("wanted_id"))).select("wanted", "text")
-                  .mapInArrow(shingled, "node bigint, shingles array<bigint>"), "shingle-sets")
+    # Each set is compared with a few central ones: those whose shingles the most sets share.
+    central = entries.join(entries.groupBy("shingle").agg(F.count("*").alias("sets")), "shingle").groupBy("node").agg(
+        F.sum("sets").alias("standing"))
+    ranked = stored(entries.join(central, "node"), "ranked-entries")
+    top = Window.partitionBy("shingle").orderBy(F.desc("standing"), F.desc("node"))
+    centres = ranked.withColumn("rank", F.row_number().over(top)).where(F.col("rank") <= CENTRES).select(
+        "shingle", F.col("node").alias("centre"), F.col("size").alias("its_size"), F.col("standing").alias("its_standing"))
+    least, most = F.least("size", "its_size"), F.greatest("size", "its_size")
+    hoped = ((least + most) * similarity / (100 + similarity) - most * similarity / 100) / 2
+    best = Window.partitionBy("node").orderBy(F.desc("lists"), "centre")
+    asked = stored(
+        ranked.join(centres, "shingle").where(least * 100 >= most * similarity)
+        .where(F.struct("standing", "node") < F.struct("its_standing", "centre"))
+        .groupBy("node", "centre", "size", "its_size").agg(F.count("*").alias("lists")).where(F.col("lists") >= hoped)
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= CENTRES)
+        .select(F.col("node").alias("a"), F.col("centre").alias("b")), "first-pairs")
 
     links = F.col("shared") * 100 >= F.col("together") * similarity
-    answers = stored(_compared(asked.selectExpr("node AS a", "neighbour AS b"), sets), "answers")
+    answers = stored(_compared(asked, docs, words), "answers")
     near = answers.where(links).select("a", "b")
     roots = components(near)
-    known = answers.select(F.col("a").alias("node"), F.col("b").alias("neighbour"),
-                           F.expr("1000000L * shared div together").alias("likeness"))
+    known = answers.groupBy(F.col("a").alias("node")).agg(
+        F.max(F.struct(F.expr("1000000L * shared div together").alias("likeness"), F.col("b").alias("neighbour"))).alias("most")
+    ).select("node", "most.neighbour", "most.likeness")
     open_lists = (entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
                   .join(known, "node", "left"))
     several = open_lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
@@ -276,8 +315,9 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, words: int
             .select("shingle", "node", "size", "position", "root", F.coalesce("neighbour", "node").alias("neighbour"),
                     F.coalesce("likeness", F.lit(1_000_000)).alias("likeness"))
             .repartition("shingle").sortWithinPartitions("shingle", "size", "position")
-            .mapInArrow(lambda batches: _walk(batches, similarity), "a bigint, b bigint"))
-    more = _compared(rest, sets).where(links).select("a", "b")
+            .mapInArrow(lambda batches: _walk(batches, similarity), "a bigint, b bigint, least bigint, lists bigint")
+            .groupBy("a", "b").agg(F.max("least").alias("least"), F.sum("lists").alias("lists")).where("lists >= least"))
+    more = _compared(stored(rest, "open-pairs"), docs, words).where(links).select("a", "b")
     roots = components(near.union(more))
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest_id = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
