@@ -7,7 +7,9 @@ station filter reaches the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormtally.functions.conditions import BATCH, FLAGS, RuleSet, band_exprs, condition_exprs
@@ -27,6 +29,12 @@ def for_station(obs: DataFrame, station: str) -> DataFrame:
     return obs.where(F.col("station") == F.lit(str(station)))
 
 
+def before_day(day: dt.date) -> Column:
+    """True for observation rows whose (year, month, day) sorts before ``day``."""
+    y, m, d = F.col("year"), F.col("month"), F.col("day")
+    return (y < day.year) | ((y == day.year) & ((m < day.month) | ((m == day.month) & (d < day.day))))
+
+
 def conform(obs: DataFrame) -> DataFrame:
     """Rename the raw measure columns to the refined names."""
     return obs.select(*[F.col(c).alias(RENAMED_MEASURES.get(c, c)) for c in obs.columns])

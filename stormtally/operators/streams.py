@@ -119,14 +119,24 @@ def consistent_incident_counts(incidents: DataFrame, reports: DataFrame, station
                                since=None) -> DataFrame:
     """(year, condition, incidents) of de-duplicated incidents matched by event time,
     batch bands; only incidents with event date on or after ``since`` when given."""
-    inc = first_event_time_per_id(incidents).where(F.col("event_time").isNotNull())
+    inc = first_event_time_per_id(incidents)
     if since is not None:
         inc = inc.where(F.to_date("event_time") >= F.lit(since).cast("date"))
-    enriched = enrich_by_event_time(inc, reports, station).where(F.col("r_seq").isNotNull())
+    return incidents_by_condition(inc.withColumn("year", F.year("event_time")), reports, station, "year")
+
+
+def incidents_by_condition(timed: DataFrame, reports: DataFrame, station: str, period: str) -> DataFrame:
+    """(period, condition, incidents) of the incidents ``timed`` (seq, event_time, period),
+    each matched to the station's last report at its event time, batch bands.
+
+    Incidents without an event time, or before the first report, count nowhere.
+    """
+    timed = timed.where(F.col("event_time").isNotNull())
+    enriched = enrich_by_event_time(timed, reports, station).where(F.col("r_seq").isNotNull())
     conds = report_conditions(BATCH)
     wide = (enriched.withColumns({f"c_{n}": c for n, c in conds.items()})
-            .groupBy(F.year("event_time").alias("year")).agg(*day_join.day_counts()))
-    return day_join.to_long(wide, ["year"], {"incidents": "count"})
+            .groupBy(period).agg(*day_join.day_counts()))
+    return day_join.to_long(wide, [period], {"incidents": "count"})
 
 
 def report_day_conditions(reports: DataFrame, station: str, rules: RuleSet | str = BATCH,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stormtally.functions.cells import safe_rate
 from stormtally.functions.conditions import BATCH, CONDITIONS, SPEED, condition_exprs, conditions_met
 from stormtally.operators import day_join
-from stormtally.operators.observations import MAIN_STATION, for_station
+from stormtally.operators.observations import MAIN_STATION, for_station, with_conditions
 from stormtally.functions.dates import strict_day
 from stormtally.functions.text import hashed_id
 from stormtally.plans.batch import incidents, observations, yearly_long
@@ -211,6 +211,63 @@ def multi_station_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.where(F.col("days") > 0)
 
 
+def station_exposure_overlap(spark: SparkSession, tables_dir: str, station: str = MAIN_STATION) -> DataFrame:
+    """Days on which some stations, but not all, report a condition.
+
+    ``chosen_meets`` tells whether ``station`` does; it is NULL without a row of that day.
+    """
+    rows = with_conditions(observations(spark, tables_dir)).where(F.col("obs_date").isNotNull())
+    per_station = rows.groupBy("obs_date", "station").agg(
+        *[F.bool_or(F.coalesce(f"c_{c}", F.lit(False))).alias(f"c_{c}") for c in CONDITIONS])
+    chosen = F.col("station") == F.lit(station)
+    wide = per_station.groupBy("obs_date").agg(
+        F.count(F.lit(1)).alias("stations"), *day_join.day_counts(),
+        *[F.bool_or(F.when(chosen, F.col(f"c_{c}"))).alias(f"{c}_chosen") for c in CONDITIONS])
+    long = day_join.to_long(wide, ["obs_date", "stations"], {"meeting": "count", "chosen_meets": "chosen"})
+    return (long.where((F.col("meeting") > 0) & (F.col("meeting") < F.col("stations")))
+            .select("obs_date", "condition", "stations", "meeting", "chosen_meets"))
+
+
+def hourly_rates_by_condition_and_type(spark: SparkSession, tables_dir: str,
+                                       station: str = MAIN_STATION) -> DataFrame:
+    """Incidents per observed day by offence type, condition and hour, over all years.
+
+    ``relative`` sets the rate against that of the same type and hour on all observed days.
+    """
+    pairs = day_join.grouped_pairs(incidents(spark, tables_dir), _rows(spark, tables_dir, station), ("type", "hour"))
+    wide = pairs.groupBy("type", "hour").agg(F.sum("n").alias("all_incidents"), *day_join.crime_sums())
+    inc = day_join.to_long(wide, ["type", "hour", "all_incidents"], {"incidents": "crime"}).where(F.col("incidents") > 0)
+    days = day_join.to_long(_rows(spark, tables_dir, station).agg(F.count(F.lit(1)).alias("all_days"), *day_join.day_counts()),
+                            ["all_days"], {"days": "count"})
+    rate = safe_rate(F.col("incidents"), F.col("days"))
+    return inc.join(days, "condition").select(
+        F.col("type").alias("primary_type"), "condition", F.col("hour").cast("int").alias("hour"), "incidents", "days",
+        rate.alias("rate"), (rate / safe_rate(F.col("all_incidents"), F.col("all_days"))).alias("relative"))
+
+
+def season_adjusted_condition_effect(spark: SparkSession, tables_dir: str,
+                                     station: str = MAIN_STATION) -> DataFrame:
+    """How many times as many incidents a day has under each condition as without it.
+
+    ``adjusted`` compares days of the same month of the same year only
+    (Mantel-Haenszel rate ratio), so neither season nor trend enters it; ``crude``
+    compares all days.  ``months`` counts the months that have days of both kinds.
+    """
+    rows = _rows_n(spark, tables_dir, station).where(F.col("obs_date").isNotNull())
+    months = rows.groupBy("year", "month").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows"), *day_join.crime_sums(), *day_join.day_counts())
+    sums = []
+    for c in CONDITIONS:
+        a, m = F.col(f"{c}_crime"), F.col(f"{c}_count")
+        b, n = F.col("n") - a, F.col("rows") - m
+        for name, value in (("with", a * n / F.col("rows")), ("without", b * m / F.col("rows")), ("a", a), ("b", b), ("m", m),
+                            ("n", n), ("months", ((m > 0) & (n > 0)).cast("bigint"))):
+            sums.append(F.coalesce(F.sum(value), F.lit(0)).alias(f"{c}_{name}"))
+    long = day_join.to_long(months.agg(*sums), [], {k: k for k in ("with", "without", "a", "b", "m", "n", "months")})
+    crude = safe_rate(safe_rate(F.col("a"), F.col("m")), safe_rate(F.col("b"), F.col("n")))
+    return long.select("condition", safe_rate(F.col("with"), F.col("without")).alias("adjusted"), crude.alias("crude"), "months")
+
+
 def exposure_by_year_speed_rules(spark: SparkSession, tables_dir: str,
                                  station: str = MAIN_STATION) -> DataFrame:
     """Observed rows of the station per year and condition under the streaming band rules."""

@@ -6,6 +6,8 @@ lazy DataFrame; writing is done by the callers in ``stormtally.plans.jobs``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from stormtally.operators import day_join
 from stormtally.operators.incidents import drop_incomplete, incidents_per_day as per_day
 from stormtally.operators.incidents import type_incidents
 from stormtally.operators.joins import broadcast_if_small
-from stormtally.operators.observations import MAIN_STATION, classify, conform, for_station
+from stormtally.operators.observations import MAIN_STATION, before_day, classify, conform, for_station
 from stormtally.sources.tables import read_table
 
 YEARLY_VIEW_COLUMNS = (["year"] + [f"{c}_crime" for c in CONDITIONS]
@@ -89,6 +91,14 @@ def yearly_long(spark: SparkSession, tables_dir: str, station: str = MAIN_STATIO
     return day_join.yearly_long(incidents(spark, tables_dir), observations(spark, tables_dir), station)
 
 
+def yearly_long_before(spark: SparkSession, tables_dir: str, cutoff: dt.date,
+                       station: str = MAIN_STATION) -> DataFrame:
+    """The long yearly view of the days before ``cutoff``."""
+    inc = incidents(spark, tables_dir).where(strict_day("date") < F.lit(cutoff))
+    obs = observations(spark, tables_dir).where(before_day(cutoff))
+    return day_join.yearly_long(inc, obs, station)
+
+
 def rebuild_batch_view(spark: SparkSession, tables_dir: str, station: str = MAIN_STATION) -> DataFrame:
     """The result of the whole batch path, as the long yearly view."""
     return yearly_long(spark, tables_dir, station)

@@ -43,18 +43,19 @@ def rebuild_batch_view(spark: SparkSession, tables_dir: str, out: str, station:
 
     Tables: ``incidents`` (typed), ``weather`` (refined, all stations),
     ``exposure_by_year``, ``incidents_weather`` (the joined rows),
-    ``yearly_view`` (33 columns) and ``yearly_long`` with the ``cutoff`` day
-    the view covers (so streamed increments are only added after it).  With
-    ``serving`` the view is also published to that cell store.
+    ``yearly_view`` (33 columns) and ``yearly_long``, the long view of the days
+    before ``cutoff`` (default: today) with that day and the station, to which
+    streamed increments are added from the cutoff on.  With ``serving`` the
+    yearly view is also published to that cell store.
     """
     overwrite_table(batch.load_typed_incidents(spark, tables_dir), f"{out}/incidents")
     overwrite_table(batch.classify_observations(spark, tables_dir), f"{out}/weather")
     overwrite_table(batch.exposure_by_year(spark, tables_dir, station), f"{out}/exposure_by_year")
     overwrite_table(batch.join_incidents_to_weather(spark, tables_dir, station), f"{out}/incidents_weather")
     overwrite_table(batch.yearly_view(spark, tables_dir, station), f"{out}/yearly_view")
-    cutoff = cutoff or dt.date.today().isoformat()
-    long = batch.yearly_long(spark, tables_dir, station).withColumn("cutoff", F.lit(cutoff).cast("date"))
-    overwrite_table(long, f"{out}/yearly_long")
+    day = dt.date.fromisoformat(cutoff) if cutoff else dt.date.today()
+    long = batch.yearly_long_before(spark, tables_dir, day, station)
+    overwrite_table(long.select("*", F.lit(day).alias("cutoff"), F.lit(station).alias("station")), f"{out}/yearly_long")
     if serving:
         publish_cells(spark, spark.read.parquet(f"{out}/yearly_view"), serving)
     return spark.read.parquet(f"{out}/yearly_long")
@@ -129,21 +130,16 @@ def publish_report_messages(spark: SparkSession, tables_dir: str, topic: str) ->
 
 
 def serving_view(spark: SparkSession, batch_out: str, stream_out: str) -> DataFrame:
-    """Batch totals of the stored view plus streamed counts after its recorded cutoff.
+    """The stored batch view plus the streamed increments of the days from its cutoff on.
 
-    The stored long view carries the cutoff day it covers; streamed
-    incidents are counted only from events on or after that day and days
-    from report dates on or after it, so nothing is counted twice.
+    The view covers the days before the cutoff that is stored with it, so no day
+    counts twice.  Both must be of the same station.  While the view holds no
+    rows, everything streamed counts.
     """
-    from stormtally.operators import streams as ops
-    from stormtally.streaming.jobs import REPORT_SCHEMA, _read_table
+    from stormtally.streaming.jobs import streamed_counts
     stored = spark.read.parquet(f"{batch_out}/yearly_long")
     cutoff = stored.agg(F.max("cutoff")).first()[0]
-    incidents = _read_table(spark, f"{stream_out}/incidents",
-                            "seq bigint, arrived_at timestamp, id string, crime_date string, "
-                            "primary_type string, location_description string")
-    reports = _read_table(spark, f"{stream_out}/reports", REPORT_SCHEMA)
-    stream = ops.consistent_counts(incidents, reports, MAIN_STATION, since=cutoff)
-    both = stored.select("year", "condition", "incidents", "days").unionByName(stream)
+    both = stored.select("year", "condition", "incidents", "days").unionByName(
+        streamed_counts(spark, stream_out, since=cutoff))
     return both.groupBy("year", "condition").agg(F.sum("incidents").cast("bigint").alias("incidents"),
                                                  F.sum("days").cast("bigint").alias("days"))

@@ -541,7 +541,50 @@ s AS (SELECT {_met('speed')} AS speed_conditions, rid FROM
 SELECT year, month, day, batch_conditions, speed_conditions FROM b JOIN s USING (rid)
 WHERE batch_conditions <> speed_conditions"""
 
+PUBLISHED_RATE_LOOKUP_SQL = f"""WITH w AS (SELECT * FROM ({IMPORT_CELLS_SQL}) WHERE row_key = '2024')
+SELECT condition, incidents, days, CASE WHEN days <> 0 THEN incidents / days END AS rate
+FROM ({_long('w', 'row_key', 'crime', 'count')})"""
+
+STATION_EXPOSURE_OVERLAP_SQL = " UNION ALL ".join(f"""SELECT obs_date, '{c}' AS condition, count(DISTINCT station) AS stations,
+  count(DISTINCT station) FILTER (WHERE c_{c}) AS meeting, bool_or(c_{c}) FILTER (WHERE station = '990417') AS chosen_meets
+FROM (SELECT obs_date, station, {BATCH_CONDITIONS} FROM ({OBS_BASE})) WHERE obs_date IS NOT NULL GROUP BY obs_date
+HAVING meeting > 0 AND meeting < stations""" for c in _CONDS)
+
+HOURLY_RATES_BY_CONDITION_AND_TYPE_SQL = f"""WITH {S_ROWS}, {INC_DAYS}, {PAIRS},
+crime AS (SELECT {_CLEAN_TYPE} AS primary_type, CAST(substr(i_date, 12, 2) AS INTEGER) AS hour, count(*) AS pairs_all,
+  {_count_filters('', 'crime')} FROM pairs GROUP BY 1, 2),
+dd AS (SELECT count(*) AS rows_all, {_count_filters('', 'count')} FROM s_rows),
+wide AS (SELECT * FROM crime CROSS JOIN dd)
+SELECT primary_type, condition, hour, incidents, days, incidents / days AS rate,
+  (incidents / days) / (pairs_all / rows_all) AS relative
+FROM ({_long('wide', 'primary_type, hour, pairs_all, rows_all', 'crime', 'count')}) WHERE incidents > 0"""
+
+SEASON_ADJUSTED_CONDITION_EFFECT_SQL = f"""WITH {S_ROWS}, {INC_DAYS}, {PAIRS}
+""" + " UNION ALL ".join(f"""SELECT '{c}' AS condition, sum(a * n / (m + n)) / nullif(sum(b * m / (m + n)), 0) AS adjusted,
+  (sum(a) / nullif(sum(m), 0)) / nullif(sum(b) / nullif(sum(n), 0), 0) AS crude, count(*) FILTER (WHERE m > 0 AND n > 0) AS months
+FROM (SELECT year, month, count(*) FILTER (WHERE c_{c}) AS m, count(*) FILTER (WHERE NOT c_{c}) AS n
+      FROM s_rows WHERE obs_date IS NOT NULL GROUP BY ALL)
+LEFT JOIN (SELECT year, month, count(*) FILTER (WHERE c_{c}) AS a0, count(*) FILTER (WHERE NOT c_{c}) AS b0
+           FROM pairs GROUP BY ALL) USING (year, month), LATERAL (SELECT coalesce(a0, 0) AS a, coalesce(b0, 0) AS b)"""
+    for c in _CONDS)
+
+STREAMED_COUNTS_VS_BATCH_SQL = f"""WITH {_consistent('2024-07-01')},
+{S_ROWS}, {INC_DAYS}, pairs AS (SELECT s.* FROM inc i JOIN s_rows s ON i.d = s.obs_date WHERE i.d >= DATE '2024-07-01'),
+crime AS (SELECT year, {_count_filters('', 'crime')} FROM pairs GROUP BY year),
+bdays AS (SELECT year, {_count_filters('', 'count')} FROM s_rows WHERE (year, month, day) >= (2024, 7, 1) GROUP BY year),
+bw AS (SELECT * FROM bdays LEFT JOIN crime USING (year)),
+bl AS ({_long('bw', 'year', 'crime', 'count')}),
+j AS (SELECT year, condition, coalesce(s.incidents, 0) AS si, coalesce(b.incidents, 0) AS bi,
+  coalesce(s.days, 0) AS sd, coalesce(b.days, 0) AS bd FROM stream s FULL JOIN bl b USING (year, condition))
+SELECT year, condition, si, bi, si - bi, sd, bd, sd - bd, si / nullif(sd, 0) - bi / nullif(bd, 0)
+FROM j WHERE si > 0 OR bi > 0 OR sd > 0 OR bd > 0"""
+
 ALL_NAMES = {
+    "published_rate_lookup": "PUBLISHED_RATE_LOOKUP_SQL",
+    "station_exposure_overlap": "STATION_EXPOSURE_OVERLAP_SQL",
+    "hourly_rates_by_condition_and_type": "HOURLY_RATES_BY_CONDITION_AND_TYPE_SQL",
+    "season_adjusted_condition_effect": "SEASON_ADJUSTED_CONDITION_EFFECT_SQL",
+    "streamed_counts_vs_batch": "STREAMED_COUNTS_VS_BATCH_SQL",
     "profile_differences": "PROFILE_DIFFERENCES_SQL",
     "yearly_view": "YEARLY_VIEW_SQL",
     "rebuild_batch_view": "YEARLY_LONG_SQL",

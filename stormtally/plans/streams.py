@@ -11,11 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormtally.functions.cells import safe_rate
 from stormtally.functions.messages import decode_incidents, decode_reports, rejected, with_reject_reason
 from stormtally.operators import day_join
 from stormtally.operators import streams as ops
-from stormtally.operators.observations import MAIN_STATION
-from stormtally.plans.batch import incidents as incident_lines, observations
+from stormtally.operators.observations import MAIN_STATION, before_day
+from stormtally.plans.batch import incidents as incident_lines, observations, yearly_long_before
 from stormtally.functions.dates import strict_day
 from stormtally.functions.text import hashed_id
 from stormtally.sources.tables import read_table
@@ -92,11 +93,7 @@ def serving_view_merge(spark: SparkSession, tables_dir: str, cutoff: str = "2024
                        station: str = MAIN_STATION) -> DataFrame:
     """Batch totals before the cutoff day plus streamed counts from it on."""
     k = dt.date.fromisoformat(cutoff)
-    inc = incident_lines(spark, tables_dir).where(strict_day("date") < F.lit(k))
-    y, m, d = F.col("year"), F.col("month"), F.col("day")
-    before = (y < k.year) | ((y == k.year) & ((m < k.month) | ((m == k.month) & (d < k.day))))
-    obs = observations(spark, tables_dir).where(before)
-    batch = day_join.yearly_long(inc, obs, station)
+    batch = yearly_long_before(spark, tables_dir, k, station)
     stream = ops.consistent_counts(_incidents(spark, tables_dir), _reports(spark, tables_dir), station,
                                    since=k)
     both = batch.unionByName(stream)
@@ -105,6 +102,30 @@ def serving_view_merge(spark: SparkSession, tables_dir: str, cutoff: str = "2024
                  F.sum("days").cast("bigint").alias("days")))
 
 
+def streamed_counts_vs_batch(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01",
+                             station: str = MAIN_STATION) -> DataFrame:
+    """Streamed counters from the cutoff on against a later batch count of the same days.
+
+    A drift is the streamed number minus that of the batch; a counter that one
+    side lacks is 0 there.
+    """
+    k = dt.date.fromisoformat(cutoff)
+    streamed = ops.consistent_counts(_incidents(spark, tables_dir), _reports(spark, tables_dir), station, since=k)
+    inc = incident_lines(spark, tables_dir).where(strict_day("date") >= F.lit(k))
+    obs = day_join.station_rows(observations(spark, tables_dir).where(~before_day(k)), station)
+    wide = (day_join.rows_with_incidents(inc, obs).groupBy("year")
+            .agg(*day_join.crime_sums(), *day_join.day_counts()))
+    rebuilt = day_join.to_long(wide, ["year"], {"batch_incidents": "crime", "batch_days": "count"})
+    both = (streamed.withColumnsRenamed({"incidents": "streamed_incidents", "days": "streamed_days"})
+            .join(rebuilt, ["year", "condition"], "full")
+            .na.fill(0, ["streamed_incidents", "streamed_days", "batch_incidents", "batch_days"]))
+    s_inc, s_days, b_inc, b_days = (F.col(f"{side}_{n}") for side in ("streamed", "batch") for n in ("incidents", "days"))
+    return both.where((s_inc > 0) | (s_days > 0) | (b_inc > 0) | (b_days > 0)).select(
+        "year", "condition", s_inc, b_inc, (s_inc - b_inc).alias("incident_drift"),
+        s_days, b_days, (s_days - b_days).alias("day_drift"),
+        (safe_rate(s_inc, s_days) - safe_rate(b_inc, b_days)).alias("rate_drift"))
+
+
 def serving_rate_report(spark: SparkSession, tables_dir: str, cutoff: str = "2024-07-01",
                         station: str = MAIN_STATION) -> DataFrame:
     """The display report over the served view: batch totals before the cutoff plus

@@ -15,7 +15,8 @@ Tables written by the jobs (all Parquet, under the ``out`` folder given):
 * ``latest_reports``: one row per station, the last report (last write wins);
 * ``report_days``: distinct (report_date, condition) exposure rows;
 * ``incident_updates``: per batch, the latest message per incident id;
-* ``deltas_<mode>``: per batch, (year, condition, incidents, days) increments.
+* ``deltas_consistent``: per batch, (event_day, condition, incidents) increments;
+* ``deltas_compat``: per batch, (year, condition, incidents, days) increments.
 
 Readers merge on read: ``current_incidents`` folds ``incident_updates``,
 ``streamed_counts`` sums the deltas.
@@ -23,6 +24,8 @@ Readers merge on read: ``current_incidents`` folds ``incident_updates``,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +55,9 @@ def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None) -> str:
     return checkpoint or f"{checkpoint_root(spark)}/stormtally/{name}"
 
 
-def _start(stream: DataFrame, fn, name: str, checkpoint: str, trigger: dict | None):
+def _start(stream: DataFrame, fn, name: str, checkpoint: str, trigger: dict | None, output: str = "append"):
     writer = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
-              .foreachBatch(fn))
+              .outputMode(output).foreachBatch(fn))
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
     return writer.start()
 
@@ -78,36 +81,25 @@ def start_report_job(spark: SparkSession, messages: DataFrame, out: str, station
         # seed row per station from the compact table.
         dated = reps.withColumn("report_date", F.to_date("arrived_at"))
         _write_batch(dated, f"{out}/reports_by_day", batch_id, ("report_date",))
-        last = (dated.groupBy("station", "report_date")
-                .agg(F.max_by(F.struct(*[c for c in reps.columns if c != "station"]), F.col("seq")).alias("r"))
-                .select("station", "report_date", "r.*"))
-        _write_batch(last, f"{out}/report_day_last", batch_id)
+        _write_batch(_last_report(dated, "station", "report_date"), f"{out}/report_day_last", batch_id)
         _write_batch(rejected(df, "report"), f"{out}/rejects/report", batch_id)
         _write_batch(ops.report_day_conditions(reps, station, BATCH), f"{out}/report_days", batch_id)
         # The register is small (one row per station): fold this batch into the
         # register of the previous batch and store it as this batch's version.
-        previous = _register_before(df.sparkSession, f"{out}/latest_reports", batch_id)
+        previous = _read_table(df.sparkSession, f"{out}/latest_reports/batch_id={batch_id - 1}", REPORT_SCHEMA)
         _write_batch(ops.latest_per_station(previous.unionByName(reps)), f"{out}/latest_reports", batch_id)
         df.unpersist()
 
     return _start(messages, batch, "reports", _checkpoint(spark, "reports", checkpoint), trigger)
 
 
-def _register_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The latest-report register as stored by the last batch before ``batch_id``."""
-    stored = read_if_present(spark, path)
+def latest_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The current latest-report register (the version of the newest batch)."""
+    stored = read_if_present(spark, f"{out}/latest_reports")
     if stored is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    stored = stored.where(F.col("batch_id") < int(batch_id))
     last = stored.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return stored.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def latest_reports(spark: SparkSession, out: str) -> DataFrame:
-    """The current latest-report register (the version of the newest batch)."""
-    return _register_before(spark, f"{out}/latest_reports", 2 ** 62)
+    return stored.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 INCIDENT_SCHEMA = ("seq bigint, arrived_at timestamp, id string, crime_date string, primary_type string, "
@@ -131,75 +123,70 @@ def start_incident_job(spark: SparkSession, messages: DataFrame, out: str,
 
 
 def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station: str = MAIN_STATION,
-                     mode: str = "consistent", checkpoint: str | None = None,
-                     trigger: dict | None = None, dedup_watermark: str | None = None):
+                     mode: str = "consistent", checkpoint: str | None = None, trigger: dict | None = None):
     """Write per-batch counter increments from the incident topic.
 
-    ``mode="consistent"`` drops repeated ids across batches (stateful
-    de-duplication in the checkpoint; messages without id are all kept) and
-    matches each incident to the last report at or before its event time.
+    ``mode="consistent"`` counts each accepted id once, in the micro-batch that
+    first holds it and by its message of the smallest seq there (messages without
+    id all count), and matches it to the last report at or before its event time.
     ``mode="compat"`` counts every copy against the report that arrived last
     before it.  Reports come from the report job's table, so reports must be
     processed before the incidents that refer to them.
 
-    De-duplication state holds every id seen.  ``dedup_watermark`` (e.g.
-    ``"2 days"``) bounds that state by arrival time instead, at the price of
-    counting a copy re-sent later than the watermark again.
+    The state of the consistent mode holds every id seen, so that no copy counts
+    again however late it comes; use the RocksDB state store, which keeps it on disk.
     """
     configure(spark)
-    stream = messages
-    if mode == "consistent":
-        key = F.coalesce(F.get_json_object("value", "$.id"),
-                         F.concat(F.lit("\u0000seq:"), F.col("seq").cast("string")))
-        keyed = messages.withColumn("_dedup", key)
-        if dedup_watermark:
-            keyed = keyed.withWatermark("arrived_at", dedup_watermark).dropDuplicatesWithinWatermark(["_dedup"])
-        else:
-            keyed = keyed.dropDuplicates(["_dedup"])
-        stream = keyed.drop("_dedup")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        inc = decode_incidents(df)
-        if mode == "consistent":
-            reports = _reports_for_event_days(df.sparkSession, out, inc)
-        else:
+    place = _checkpoint(spark, f"counts_{mode}", checkpoint)
+    if mode != "consistent":
+        def count_copies(df: DataFrame, batch_id: int) -> None:
             reports = _read_table(df.sparkSession, f"{out}/reports", REPORT_SCHEMA)
-        if mode == "consistent":
-            counts = ops.consistent_incident_counts(inc, reports, station)
-            counts = counts.where(F.col("incidents") > 0).withColumn("days", F.lit(0).cast("bigint"))
-        else:
-            counts = ops.compat_counts(inc, reports, station)
-        _write_batch(counts.select("year", "condition", "incidents", "days"), f"{out}/deltas_{mode}",
-                     batch_id)
+            counts = ops.compat_counts(decode_incidents(df), reports, station)
+            _write_batch(counts.select("year", "condition", "incidents", "days"), f"{out}/deltas_{mode}", batch_id)
+
+        return _start(messages, count_copies, f"counts_{mode}", place, trigger)
+
+    # All messages of a micro-batch have the same batch time, on a replay too: an id
+    # is new when its first and last ones agree.
+    unnamed = F.when(F.col("id").isNull(), F.col("seq"))
+    per_id = (ops.with_event_time(decode_incidents(messages)).withColumn("batch_time", F.current_timestamp())
+              .groupBy("id", unnamed.alias("unnamed"))
+              .agg(F.min_by("event_time", "seq").alias("event_time"), F.min("seq").alias("seq"),
+                   F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")))
+
+    def count_ids(df: DataFrame, batch_id: int) -> None:
+        new = (df.where(F.col("first_batch") == F.col("last_batch"))
+               .select("seq", "event_time", F.to_date("event_time").alias("event_day")).persist())
+        reports = _reports_for_event_days(df.sparkSession, out, new)
+        counts = ops.incidents_by_condition(new, reports, station, "event_day")
+        _write_batch(counts.where(F.col("incidents") > 0), f"{out}/deltas_{mode}", batch_id)
+        new.unpersist()
 
-    return _start(stream, batch, f"counts_{mode}", _checkpoint(spark, f"counts_{mode}", checkpoint),
-                  trigger)
+    return _start(per_id, count_ids, f"counts_{mode}", place, trigger, "update")
 
 
-def _reports_for_event_days(spark: SparkSession, out: str, incidents: DataFrame) -> DataFrame:
-    """Stored reports a batch of incidents can match by event time, exactly.
+def _reports_for_event_days(spark: SparkSession, out: str, timed: DataFrame) -> DataFrame:
+    """Stored reports that incidents with an ``event_day`` can match by event time, exactly.
 
     Those are the reports of the days from the earliest to the latest event
-    day of the batch, plus, per station, the last report before that range
-    (from the compact last-report-per-day table).
+    day, plus, per station, the last report before that range (from the compact
+    last-report-per-day table).
     """
-    day = F.to_date("event_time")
-    span = ops.with_event_time(incidents).agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    lo, hi = span["lo"], span["hi"]
+    lo, hi = timed.agg(F.min("event_day"), F.max("event_day")).first()
     by_day = read_if_present(spark, f"{out}/reports_by_day")
-    last_path = f"{out}/report_day_last"
-    if by_day is None:
+    if lo is None or by_day is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
     cols = [c.split(" ")[0] for c in REPORT_SCHEMA.split(", ")]
-    inside = (by_day
-              .where((F.col("report_date") >= F.lit(lo)) & (F.col("report_date") <= F.lit(hi)))
-              .select(*cols))
-    before = (spark.read.parquet(last_path).where(F.col("report_date") < F.lit(lo))
-              .groupBy("station").agg(F.max_by(F.struct(*cols[1:]), F.col("seq")).alias("r"))
-              .select("station", "r.*"))
-    return inside.unionByName(before)
+    inside = by_day.where(F.col("report_date").between(F.lit(lo), F.lit(hi))).select(*cols)
+    before = spark.read.parquet(f"{out}/report_day_last").where(F.col("report_date") < F.lit(lo))
+    return inside.unionByName(_last_report(before.select(*cols), "station"))
+
+
+def _last_report(reports: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the report with the greatest (arrived_at, seq)."""
+    rest = [c for c in reports.columns if c not in keys]
+    return (reports.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("arrived_at", "seq")).alias("r"))
+            .select(*keys, "r.*"))
 
 
 def current_incidents(spark: SparkSession, out: str) -> DataFrame:
@@ -210,23 +197,27 @@ def current_incidents(spark: SparkSession, out: str) -> DataFrame:
     return ops.latest_per_id(updates)
 
 
-def streamed_counts(spark: SparkSession, out: str, mode: str = "consistent") -> DataFrame:
-    """Counters accumulated by the incident job; in consistent mode the day counters
-    come from the distinct report days."""
-    deltas = _read_table(spark, f"{out}/deltas_{mode}", "year int, condition string, incidents bigint, days bigint")
-    inc = deltas.groupBy("year", "condition").agg(F.sum("incidents").cast("bigint").alias("incidents"),
-                                                  F.sum("days").cast("bigint").alias("days"))
+def streamed_counts(spark: SparkSession, out: str, mode: str = "consistent",
+                    since: dt.date | None = None) -> DataFrame:
+    """Counters accumulated by the counting job, one row per (year, condition) with a count.
+
+    In consistent mode the day counters come from the distinct report days, and
+    ``since`` leaves out incidents and reports of earlier days.
+    """
     if mode != "consistent":
-        return inc
-    days = (_read_table(spark, f"{out}/report_days", "report_date date, condition string")
-            .select("report_date", "condition").distinct()
-            .groupBy(F.year("report_date").alias("year"), "condition")
-            .agg(F.count(F.lit(1)).alias("days")))
-    out_df = inc.select("year", "condition", "incidents").join(days, ["year", "condition"], "full")
-    return (out_df.select("year", "condition",
-                          F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"),
-                          F.coalesce("days", F.lit(0)).cast("bigint").alias("days"))
-            .where((F.col("incidents") > 0) | (F.col("days") > 0)))
+        deltas = _read_table(spark, f"{out}/deltas_{mode}", "year int, condition string, incidents bigint, days bigint")
+        return deltas.groupBy("year", "condition").agg(F.sum("incidents").cast("bigint").alias("incidents"),
+                                                       F.sum("days").cast("bigint").alias("days"))
+    deltas = _read_table(spark, f"{out}/deltas_{mode}", "event_day date, condition string, incidents bigint")
+    days = _read_table(spark, f"{out}/report_days", "report_date date, condition string")
+    if since is not None:
+        deltas = deltas.where(F.col("event_day") >= F.lit(since))
+        days = days.where(F.col("report_date") >= F.lit(since))
+    inc = (deltas.groupBy(F.year("event_day").alias("year"), "condition")
+           .agg(F.sum("incidents").cast("bigint").alias("incidents")))
+    days = (days.select("report_date", "condition").distinct()
+            .groupBy(F.year("report_date").alias("year"), "condition").agg(F.count(F.lit(1)).alias("days")))
+    return inc.join(days, ["year", "condition"], "full").na.fill(0, ["incidents", "days"])
 
 
 def rejects(spark: SparkSession, out: str) -> DataFrame:

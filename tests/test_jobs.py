@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from conftest import normalize_rows
 from stormtally import schemas
 from stormtally.functions.messages import decode_incidents
-from stormtally.plans import batch, feed, jobs, quality
+from stormtally.plans import batch, feed, jobs, quality, serving, streams
 from stormtally.sources.messages import read_topic_files
 from stormtally.streaming import jobs as stream_jobs
 
 
 def test_rebuild_writes_every_stage(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "batch")
-    long = jobs.rebuild_batch_view(spark, sf0001, out, cutoff="2024-07-01")
-    assert normalize_rows(long.drop("cutoff").collect()) == \
+    long = jobs.rebuild_batch_view(spark, sf0001, out, cutoff="9999-01-01", serving=f"{out}/store")
+    assert normalize_rows(jobs.read_store(spark, f"{out}/store").collect()) == \
+        normalize_rows(serving.export_cells(spark, sf0001).collect())
+    assert normalize_rows(long.drop("cutoff", "station").collect()) == \
         normalize_rows(batch.rebuild_batch_view(spark, sf0001).collect())
     for name, query in (("incidents", batch.load_typed_incidents), ("weather", batch.classify_observations),
                         ("exposure_by_year", batch.exposure_by_year), ("yearly_view", batch.yearly_view),
@@ -62,18 +64,13 @@ def test_serving_view_merges_batch_and_stream(spark, sf0001, scratch_dir):
                                                              schemas.REPORT_MESSAGES), stream_out,
                                      checkpoint=f"{ck}/r", trigger={"availableNow": True})
     q.awaitTermination()
-    q = stream_jobs.start_incident_job(spark, read_topic_files(spark, f"{sf0001}/incident_messages.parquet",
-                                                               schemas.INCIDENT_MESSAGES), stream_out,
-                                       checkpoint=f"{ck}/i", trigger={"availableNow": True})
+    q = stream_jobs.start_counts_job(spark, read_topic_files(spark, f"{sf0001}/incident_messages.parquet",
+                                                             schemas.INCIDENT_MESSAGES), stream_out,
+                                     checkpoint=f"{ck}/i", trigger={"availableNow": True})
     q.awaitTermination()
     view = jobs.serving_view(spark, batch_out, stream_out)
-    # The stored batch view covers whole years; the streamed part adds counts from the cutoff on.
-    stored = {(r.year, r.condition): (r.incidents, r.days)
-              for r in spark.read.parquet(f"{batch_out}/yearly_long").collect()}
-    merged = {(r.year, r.condition): (r.incidents, r.days) for r in view.collect()}
-    assert set(stored) <= set(merged)
-    for key, (i, d) in stored.items():
-        assert merged[key][0] >= i and merged[key][1] >= d
+    assert normalize_rows(view.collect()) == \
+        normalize_rows(streams.serving_view_merge(spark, sf0001, cutoff="2024-07-01").collect())
 
 
 def test_complete_incidents_table(spark, sf0001, scratch_dir):

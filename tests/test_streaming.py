@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -54,3 +56,33 @@ def test_jobs_equal_batch_replay_across_batches_and_restart(spark, sf0001, scrat
             normalize_rows(streams.latest_reports(spark, sf0001).collect())
         assert normalize_rows(jobs.rejects(spark, out).collect()) == \
             normalize_rows(streams.stream_rejects(spark, sf0001).collect())
+
+
+def test_counts_take_the_first_accepted_message_and_the_latest_report(spark, scratch_dir):
+    """Made-up messages: a rejected copy first, two copies in one batch, reports out of order."""
+    day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+
+    def report(seq, hour, **flags):
+        return ("990417", seq, day + dt.timedelta(hours=hour), json.dumps({"temperature": 50.0, "visibility": 5.0, **flags}))
+
+    def incident(seq, text):
+        return (seq, day + dt.timedelta(days=1, seconds=seq), text)
+
+    def message(number, date):
+        return json.dumps({"id": number, "date": date, "primaryType": "THEFT", "locationDescription": None})
+
+    first, later = "2024-03-01T12:00:00.000", "2023-03-01T12:00:00.000"
+    batches = [[incident(1, '{"id": "7", "date": 5}'), incident(3, message("8", later)), incident(2, message("8", first))],
+               [incident(4, message("7", first)), incident(5, message("8", first)), incident(6, message(None, first)),
+                incident(7, message(None, first))]]
+    reports = [report(1, 10, rain=True), report(2, 8, fog=True)]
+    for name, schema, parts in (("inc", schemas.INCIDENT_MESSAGES, batches), ("rep", schemas.REPORT_MESSAGES, [reports])):
+        for part in parts:
+            rows = spark.createDataFrame([dict(zip(("seq", "arrived_at", "value"), r[-3:]), station=r[0]) for r in part],
+                                         "station string, seq bigint, arrived_at timestamp, value string")
+            rows.select(*schema.names).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{name}")
+    out = f"file://{scratch_dir}/out"
+    _run(spark, f"{scratch_dir}/inc", f"{scratch_dir}/rep", out, f"{scratch_dir}/ck")
+    counts = {(r.year, r.condition): (r.incidents, r.days) for r in jobs.streamed_counts(spark, out).collect()}
+    assert counts[2024, "rain"] == (4, 1) and counts[2024, "fog"] == (0, 1)
+    assert {year for year, _ in counts} == {2024}
