@@ -1,13 +1,9 @@
-"""Approximate nearest neighbours by cross-polytope hashing.
-
-A vector is rotated by sign flips and fast Hadamard transforms and assigned to
-the nearest signed axis, its bucket.  Each of several tables uses a rotation of
-its own.  A query looks into the buckets of the axes that it is nearest to, in
-every table, and ranks all vectors found there by their exact inner product.
+"""Nearest neighbours by exact inner products.
 
 The vectors are dealt out to shards of bounded size by their id, the queries to
-blocks; every block of queries searches every shard, and the best of each shard
-are ranked once more.  So no bucket, however full, lands in one task.
+blocks; every block of queries is multiplied with every shard, and the best of
+each shard are ranked once more.  So no neighbour is missed, whatever the lengths
+of the vectors, and no common vector lands in one task.
 """
 
 from __future__ import annotations
@@ -30,39 +26,9 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
-    """Pseudo-random rotation: three rounds of random signs and a Hadamard transform.
-
-    The columns are first padded with zeros to a power of two.
-    """
-    size = 1 << max(0, vectors.shape[1] - 1).bit_length()
-    x = np.zeros((len(vectors), size))
-    x[:, :vectors.shape[1]] = vectors
-    signs = np.random.default_rng(seed).choice((-1.0, 1.0), (3, size))
-    for flips in signs:
-        x *= flips
-        half = 1
-        while half < size:
-            pairs = x.reshape(len(x), -1, 2, half)
-            x = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), axis=2).reshape(len(x), size)
-            half *= 2
-        x /= np.sqrt(size)
-    return x
-
-
-def buckets(turned: np.ndarray) -> np.ndarray:
-    """The nearest signed axis: its number, plus the number of axes where the sign is negative."""
-    axis = np.abs(turned).argmax(axis=1)
-    return axis + turned.shape[1] * (turned[np.arange(len(turned)), axis] < 0)
-
-
-def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
-           tables: int, probes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per query the ``k`` best vectors found, by inner product and then id: query ids, ids and scores.
-
-    Vectors of unequal length get one more coordinate that makes them equally
-    long, which leaves their inner products with the queries as they are.
-    """
+def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per query the ``k`` best vectors, by inner product and then id: query ids, ids and scores."""
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order], ids[order]
     # Of identical vectors only the first k and one for the query itself can be among the best.
@@ -72,30 +38,16 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     number = np.arange(len(copies)) - np.searchsorted(copies, copies)
     kept = np.sort(by_copy[number <= k])
     vectors, ids = vectors[kept], ids[kept]
-    squares = (vectors ** 2).sum(axis=1)
-    missing = np.sqrt(np.maximum(squares.max() - squares, 0))
-    level = np.column_stack((vectors, missing)) if missing.max() > 1e-3 * np.sqrt(squares.max()) else vectors
-    members = []
-    for table in range(tables):
-        bucket = buckets(rotated(level, table))
-        members.append([(b, np.flatnonzero(bucket == b)) for b in np.unique(bucket)])
+    longest = np.linalg.norm(vectors, axis=1).max()
     found = []
     for start in range(0, len(queries), SCORED_ROWS):
         own, own_ids = queries[start:start + SCORED_ROWS], query_ids[start:start + SCORED_ROWS]
-        padded = np.column_stack((own, np.zeros(len(own)))) if level is not vectors else own
-        scores = np.full((len(own), len(vectors)), -np.inf)
-        for table in range(tables):
-            turned = rotated(padded, table)
-            nearness = np.column_stack((turned, -turned))
-            least = np.partition(nearness, -min(probes, nearness.shape[1]), axis=1)[:, [-min(probes, nearness.shape[1])]]
-            probed = nearness >= least
-            for bucket, inside in members[table]:
-                asking = np.flatnonzero(probed[:, bucket])
-                scores[np.ix_(asking, inside)] = own[asking] @ vectors[inside].T
+        scores = own @ vectors.T
         scores[own_ids[:, None] == ids] = -np.inf
         least = np.partition(scores, -min(k, len(ids)), axis=1)[:, [-min(k, len(ids))]]
-        row, column = np.nonzero((scores >= least - 1e-9) & (scores > -np.inf))
-        # A matrix product may round equal vectors differently; these sums don't.
+        # A matrix product may round equal vectors differently, by a share of the lengths; the sums below don't.
+        rounding = 1e-12 * longest * np.linalg.norm(own, axis=1)[:, None]
+        row, column = np.nonzero((scores >= least - rounding) & (scores > -np.inf))
         exact = (own[row] * vectors[column]).sum(axis=1)
         order = np.lexsort((ids[column], -exact, row))
         row, column, exact = row[order], column[order], exact[order]
@@ -104,14 +56,14 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 10, probes: int = 20) -> DataFrame:
-    """The ``k`` nearest ``vectors`` found for each query: (query_id, rank, vec_id, score).
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` nearest ``vectors`` of each query: (query_id, rank, vec_id, score).
 
     Both tables have vec_id and embedding.  Nearest means the largest inner
     product, equal ones by the smaller vec_id; a query's own vec_id is left out.
     Vectors that are null, zero or hold a null or non-finite component take no
     part, nor do those of another dimension than the query.  Of rows that share
-    a vec_id the nearest counts.  With fewer candidates all found are returned.
+    a vec_id the nearest counts.  With fewer candidates all are returned.
     """
     vectors, queries = (
         d.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
@@ -132,7 +84,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 1
         if not asked.num_rows or not stored.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
                              "score": pa.array([], pa.float64())})
-        query_id, vec_id, score = search(*sides, k, tables, probes)
+        query_id, vec_id, score = search(*sides, k)
         return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
 
     keys = ("dimension", "block", "shard")

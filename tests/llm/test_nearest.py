@@ -1,8 +1,9 @@
 """Nearest neighbours against brute force."""
 
 import numpy as np
+import pytest
 
-from stormtally.llm.nearest import nearest
+from stormtally.llm.nearest import nearest, search
 
 
 def test_recall_ties_and_odd_vectors(spark):
@@ -25,3 +26,16 @@ def test_recall_ties_and_odd_vectors(spark):
     assert hits >= 0.9 * 300
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 120 and r.vec_id < 200][:2] == [100, 101]
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("count", [20, 3000])
+def test_no_neighbour_is_lost_when_lengths_differ(count):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(count, 64)) * rng.lognormal(0, 0.5, (count, 1))
+    vectors[7] *= 10
+    ids = np.arange(count)
+    query_id, vec_id, _ = search(vectors[:15], ids[:15], vectors, ids, 20)
+    for query in range(15):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert vec_id[query_id == query].tolist() == np.argsort(-scores)[:min(20, count - 1)].tolist()
