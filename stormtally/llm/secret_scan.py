@@ -9,7 +9,10 @@ text compress; keys don't.
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -27,6 +30,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 NEAR, AROUND = 40, 400
 #: Added bytes per character from which a string counts as incompressible.
 NOVELTY = 0.8
+#: What keys are written in.  Long random strings of these compress although nothing repeats in them, so they are
+#: measured against random ones: how much of their added bytes is enough.
+ALPHABETS = (string.digits, string.digits + "ABCDEF", string.digits + string.ascii_uppercase,
+             string.digits + string.ascii_lowercase, string.digits + string.ascii_letters + "+/")
+LIKE_RANDOM = 0.9
 #: Parts of names that are common in code.
 IDENTIFIERS = """
 abstract access account action address application argument array assert attribute authentication authorization
@@ -54,6 +62,20 @@ def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) ->
     return (len(primed.compress(text[start:end].encode())) - len(primed.compress(b""))) / (end - start)
 
 
+@lru_cache(4096)
+def random_novelty(alphabet: str, length: int) -> float:
+    """Compressed bytes per character of a random string."""
+    made = "".join(random.Random(length).choices(alphabet, k=length))
+    return novelty(made, 0, length, "")
+
+
+def incompressible(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) -> bool:
+    """Whether text[start:end] adds about as much to what surrounds it as a random string would."""
+    added, used = novelty(text, start, end, identifiers), set(text[start:end]) - set("-_=")
+    alphabet = next((a for a in ALPHABETS if used.issubset(a)), ALPHABETS[-1])
+    return added >= NOVELTY or added >= LIKE_RANDOM * random_novelty(alphabet, end - start)
+
+
 def secret_spans(text: str, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, by start and then kind; novel ones lie outside the others."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -67,7 +89,7 @@ def secret_spans(text: str, identifiers: str = IDENTIFIERS) -> list[tuple[str, i
             whole = CANDIDATE.match(text, found.start())  # past the end of the search, too
             begin, end = whole.span()
             reach = end
-            if not any(a < end and begin < b for _, a, b in known) and novelty(text, begin, end, identifiers) >= NOVELTY:
+            if not any(a < end and begin < b for _, a, b in known) and incompressible(text, begin, end, identifiers):
                 spans.append((NOVEL, begin, end))
     order = (*KNOWN, NOVEL)
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
