@@ -12,6 +12,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 
 import zstandard
@@ -25,7 +26,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KNOWN = ("assign", "access", "hex")
 NOVEL = "novel"
 TELLING = re.compile(r"key|secret|token|passw|credential|bearer|authori[sz]ation|private|signature", re.I | re.A)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+#: From the end of one candidate to the next, if that begins the next line, be it quoted or marked as a comment.
+#: In strings of code a line may end with a written-out \n.
+LINE_BREAK = re.compile(r"(?:[^\w\n]*\n|\\n)[^\w\n+/=-]*")
 #: How far before a string a telling word may end, and how much text on either side primes the compression.
 NEAR, AROUND = 40, 400
 #: Added bytes per character from which a string counts as incompressible.
@@ -76,21 +81,29 @@ def incompressible(text: str, start: int, end: int, identifiers: str = IDENTIFIE
     return added >= NOVELTY or added >= LIKE_RANDOM * random_novelty(alphabet, end - start)
 
 
+def near_telling_words(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the candidates that begin near a telling word, and of those on the lines right after."""
+    reach = 0
+    for word in TELLING.finditer(text):
+        at = max(word.end(), reach)
+        # The shortest candidate that begins near enough must fit in; the match then runs on to its real end.
+        while found := CANDIDATE.search(text, at, word.end() + NEAR + SHORTEST):
+            line = CANDIDATE.match(text, found.start())
+            while line:
+                yield line.span()
+                at = reach = line.end()
+                line = (gap := LINE_BREAK.match(text, at)) and CANDIDATE.match(text, gap.end())
+
+
 def secret_spans(text: str, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int]]:
     """(kind, start, end) in characters, by start and then kind; novel ones lie outside the others."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(spans)
-    reach = 0
-    for word in TELLING.finditer(text):
-        start = max(word.end(), reach)
-        for found in CANDIDATE.finditer(text, start, min(len(text), word.end() + NEAR + 1)):
-            whole = CANDIDATE.match(text, found.start())  # past the end of the search, too
-            begin, end = whole.span()
-            reach = end
-            if not any(a < end and begin < b for _, a, b in known) and incompressible(text, begin, end, identifiers):
-                spans.append((NOVEL, begin, end))
+    for begin, end in near_telling_words(text):
+        if not any(a < end and begin < b for _, a, b in known) and incompressible(text, begin, end, identifiers):
+            spans.append((NOVEL, begin, end))
     order = (*KNOWN, NOVEL)
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))
 
