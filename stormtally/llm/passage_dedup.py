@@ -8,7 +8,9 @@ smallest hash.  Neighbouring strings mostly share an anchor and form one stretch
 Stretches with equal content are copies of the first.  Stretches that share an
 anchor but differ may still have some strings in common, so their text is fetched,
 filed once more by what stands beside the anchor, and put in order by a suffix
-array, in which equal strings are neighbours.
+array, in which equal strings are neighbours.  A passage that stands in many
+documents gives its anchors more stretches than one task should hold; there, every
+string is hashed, and Spark finds the earliest place of each hash.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ LENGTH, GRAM = 100, 40
 BLOCK = 1 << 21
 #: Documents per part of the index.
 PART_DOCS = 5_000
-#: Stretches beside one anchor that hold more text than this are compared string by string.
-SUFFIX_BYTES = 200_000
+#: Up to so many different stretches that share an anchor are put in order together.
+GROUP = 1_250
+#: In place of the anchor's offset: the stretch is a copy, or one of more than GROUP that share the anchor.
+COPY, CROWDED = -1, -2
 
 _FACTOR = 0x9E3779B97F4A7C15
 _SYMBOLS = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
@@ -140,10 +144,7 @@ def _repeated(stretches: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[in
     def place(i: int) -> tuple[int, int]:
         return owners[i][0], owners[i][2] + offset[i]
 
-    if len(joined) > SUFFIX_BYTES:
-        order = sorted((i for i in range(len(joined)) if valid[i]), key=lambda i: joined[i:i + LENGTH])
-    else:
-        order = [i for i in suffix_array([b + 1 for b in joined] + [0])[1:] if valid[i]]
+    order = [i for i in suffix_array([b + 1 for b in joined] + [0])[1:] if valid[i]]
     at = 0
     while at < len(order):
         string, stop = joined[order[at]:order[at] + LENGTH], at + 1
@@ -214,9 +215,9 @@ def remove_repeats(docs: DataFrame, columns: list[str] | None = None) -> DataFra
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
             later = (own != own[first]) | (start != start[first])
             kinds = np.add.reduceat(new, np.flatnonzero(new_gram)) if len(new) else new
-            open_ = new & (kinds > 1)[np.cumsum(new_gram) - 1]
-            length, anchor = shape & 0xFF, shape >> 8 & 0xFF
-            for chosen, offset in ((later, np.full(len(at), -1)), (open_, anchor)):
+            kinds = kinds[np.cumsum(new_gram) - 1]
+            length, anchor = shape & 0xFF, np.where(kinds > GROUP, CROWDED, shape >> 8 & 0xFF)
+            for chosen, offset in ((later, np.full(len(at), COPY)), (new & (kinds > 1), anchor)):
                 rows = np.flatnonzero(chosen)
                 for some in np.split(rows, range(100_000, len(rows), 100_000)):
                     yield pa.record_batch([pa.array(c[some]) for c in (
@@ -271,6 +272,34 @@ def remove_repeats(docs: DataFrame, columns: list[str] | None = None) -> DataFra
               .mapInArrow(fetch, "side bigint, own bigint, mark bigint, start bigint, content binary")
               .repartition("side").sortWithinPartitions("side").mapInArrow(order, spans))
 
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(c) for c in zip(*rows)], names=["string", "own", "mark", "start"])
+
+        rows = []
+        for batch in batches:
+            for own, mark, _, text, listing in zip(*batch.columns):
+                data, own, mark = text.as_py().encode(), own.as_py(), mark.as_py()
+                for s in listing.as_py():
+                    rows += [(hashlib.blake2b(data[i:i + LENGTH], digest_size=16).digest(), own, mark, i)
+                             for i in range(s["start"], s["stop"] - LENGTH + 1)]
+                    if len(rows) >= 50_000:
+                        yield block(rows)
+                        rows = []
+        if rows:
+            yield block(rows)
+
+    crowded = found.where(F.col("anchor") == CROWDED)
+    if not crowded.isEmpty():
+        strings = (given(listed(crowded, "start", "stop")).where("list is not null")
+                   .mapInArrow(hashed, "string binary, own bigint, mark bigint, start bigint"))
+        place = F.struct("own", "start")
+        # Stored, so that Spark knows its size: a small table is sent to all tasks, a common string in a large one is split.
+        earliest = stored(strings.groupBy("string").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+                          .where("n > 1").select("string", "earliest"), "strings")
+        partly = partly.unionByName(strings.join(earliest, "string").where(place > F.col("earliest")).select(
+            "own", "mark", "start", (F.col("start") + LENGTH).alias("stop")))
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
@@ -284,7 +313,7 @@ def remove_repeats(docs: DataFrame, columns: list[str] | None = None) -> DataFra
             yield pa.record_batch([batch.column(2), pa.array(sizes, pa.int64()), pa.array(removed, kind),
                                    pa.array(kept, pa.binary())], names=["doc", *added])
 
-    covered = found.where("anchor < 0").select("own", "mark", "start", "stop").unionByName(partly)
+    covered = found.where(F.col("anchor") == COPY).select("own", "mark", "start", "stop").unionByName(partly)
     kind = keyed.schema["doc"].dataType.simpleString()
     return given(listed(covered, "start", "stop")).mapInArrow(
         cut, f"doc {kind}, n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary").select(
