@@ -33,8 +33,16 @@ NOTICES = (
     ("gpl", "This work is licensed under the GNU General Public License, version"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    *((label, f"This work is licensed under a Creative Commons Attribution-{terms} 4.0 International License") for label, terms in (
+        ("cc-by-nc", "NonCommercial"), ("cc-by-nc", "Non-Commercial"), ("cc-by-sa", "ShareAlike"), ("cc-by-sa", "Share-Alike"),
+        ("cc-by-nd", "NoDerivatives"), ("cc-by-nc-sa", "NonCommercial-ShareAlike"), ("cc-by-nc-sa", "Non-Commercial-Share-Alike"),
+        ("cc-by-nc-nd", "NonCommercial-NoDerivatives"))),
+    *((label, f"{notice} the GNU {kind} General Public License{more}") for label, kind in (("lgpl", "Lesser"), ("agpl", "Affero"))
+      for notice, more in (("This program is free software: you can redistribute it and/or modify it under the terms of",
+                            " as published by the Free Software Foundation"), ("This work is licensed under", ", version"))),
 )
+#: Words that tell related licenses apart: a passage holds those of its notice and no others.
+APART = frozenset(b"noncommercial commercial sharealike alike noderivatives lesser affero".split())
 CONTAINMENT = 0.85
 #: How many times longer than the notice a passage may be.
 STRETCH = 1.25
@@ -67,10 +75,14 @@ class Notices:
         for at, word in enumerate(words):
             for number, place in self._rare.get(word, ()):
                 _, order, needed, length = self._notices[number]
-                low = max(0, at - length + 1)
+                low, high = max(0, at - length + 1), min(len(words), at + length)
+                other = [i for i in range(low, high) if words[i] in APART and words[i] not in order]
+                low = max([low, *(i + 1 for i in other if i < at)])
+                high = min([high, *(i for i in other if i > at)])
                 # A rarer word of the notice leads to its passages itself, so it does not count here.
-                near = [(i, order[w]) for i, w in enumerate(words[low:at + length], low) if order.get(w, -1) >= place]
-                if len(near) >= needed and (best := _densest(near, length)) and best[0] >= needed:
+                near = [(i, order[w]) for i, w in enumerate(words[low:high], low) if order.get(w, -1) >= place]
+                if len(near) >= needed and (best := _densest(near, length)) and best[0] >= needed and (
+                        APART & order.keys()).issubset(words[best[1]:min(high, best[1] + length)]):
                     found.append((number, best[1], best[0] / len(order)))
         passages: dict[tuple[int, int], tuple[int, int, float]] = {}
         for number, start, share in sorted(found, key=lambda f: (-f[2], f[1])):
