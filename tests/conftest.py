@@ -8,11 +8,16 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from stormtally.session import build_session
 
+# The Python workers that Spark starts must find the package.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH")]))
+
 
 def tables_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -68,7 +73,7 @@ def duck_run(tables_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("incident_csv", "observations", "incident_messages", "report_messages",
-                 "report_submissions", "api_responses", "serving_cells"):
+                 "report_submissions", "api_responses", "serving_cells", "stations", "incident_updates"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
