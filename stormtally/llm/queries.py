@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, licenses, mixing, nearest, passage_dedup, secret_scan, token_files, toxicity
+from stormtally.llm import byte_bpe, exact_dedup, jaccard_join, licenses, mixing, nearest, packing, passage_dedup, secret_scan, token_files, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -112,3 +112,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, r: total + r["stop"] - r["start"])
     return cut.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For every piece of a document, its ids as a digest and its place in a training sequence of 4096 tokens."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer, end_id=1, outputs={
+        "ids_crc32": ("bigint", lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))})

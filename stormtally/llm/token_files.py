@@ -13,7 +13,6 @@ wants one document opens only its block.
 
 from __future__ import annotations
 
-import functools
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -23,16 +22,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stormtally.llm.storage import new_folder, stored
+from stormtally.llm.word_ids import load
 
 MAGIC = b"TOKBITS1"
 #: A block is closed once it holds so many ids.
 BLOCK_IDS = 1_000_000
 TEXTS_AT_ONCE = 500
-#: Encoded words that a Python worker keeps.
-KNOWN_WORDS = 1_000_000
 FILES = "file string, documents bigint, ids bigint, first bigint"
 
 
@@ -53,69 +50,6 @@ def unpack(packed: bytes, bits: int, count: int) -> np.ndarray:
     return np.packbits(whole, axis=1, bitorder="little").view("<u4").ravel()
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space and looks at each word alone.
-
-    Distinct words are normalised, split and looked up once and then kept, which
-    gives the same ids as encoding whole texts.
-    """
-
-    def __init__(self, tokenizer: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self.bits = max(1, (self._tokenizer.get_vocab_size() - 1).bit_length())
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            tokens = self._tokenizer.model.tokenize(piece)
-            ids = self._pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
-        return ids
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self._words) + len(words) > KNOWN_WORDS:
-            self._words, self._pieces = {}, {}
-        line = " ".join(words)
-        if self._tokenizer.normalizer:
-            line = self._tokenizer.normalizer.normalize_str(line)
-        ends = np.cumsum([len(w) + 1 for w in line.split(" ")])
-        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(line)
-        owners = np.searchsorted(ends, [start for _, (start, _) in pieces], side="right").tolist()
-        found: list[list[bytes]] = [[] for _ in words]
-        for owner, (piece, _) in zip(owners, pieces):
-            found[owner].append(self._piece(piece))
-        self._words.update(zip(words, map(b"".join, found)))
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text; null counts as empty."""
-        split = [_words(t) if t else [] for t in texts]
-        distinct = set().union(*split)
-        if new := list(distinct - self._words.keys()):
-            known = len(self._words)
-            self._learn(new)
-            if len(self._words) < known + len(new):  # the kept words were given up
-                self._learn(list(distinct - self._words.keys()))
-        for words in split:
-            yield np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4")
-
-
-def _words(text: str) -> list[str]:
-    """Split at white space; the separators 1C-1F, which Python counts as such, are characters."""
-    if text.isascii() and not any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return text.split()
-    for i, c in enumerate("\x1c\x1d\x1e\x1f"):
-        text = text.replace(c, chr(0xF0000 + i))
-    return [w.translate({0xF0000 + i: 0x1C + i for i in range(4)}) if "\U000f0000" <= max(w) <= "\U000f0003" else w
-            for w in text.split()]
-
-
-@functools.lru_cache(maxsize=1)
-def load(tokenizer: str) -> WordEncoder:
-    """The encoder, kept with its words while the Python worker lives."""
-    return WordEncoder(tokenizer)
-
-
 class _Writer:
     def __init__(self, stream, bits: int):
         self._stream, self._bits, self._table = stream, bits, []
@@ -180,14 +114,16 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
         encoder, writer, end = load(tokenizer.value), None, np.array([end_id], np.uint32)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                doc_ids, texts = (c.to_pylist() for c in batch.slice(start, TEXTS_AT_ONCE).columns)
+                doc_ids, texts = batch.slice(start, TEXTS_AT_ONCE).columns
+                doc_ids = doc_ids.to_pylist()
                 if writer is None:
                     path, first = f"{folder}/{uuid.uuid4().hex}.tokens", doc_ids[0]
                     files, inner = fs.FileSystem.from_uri(path)
                     files.create_dir(inner.rpartition("/")[0])
                     writer = _Writer(files.open_output_stream(inner), encoder.bits)
-                for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
-                    writer.add(doc_id, np.append(ids, end))
+                ids, ends = encoder.encode(texts)
+                for doc_id, first_id, last_id in zip(doc_ids, ends[:-1], ends[1:]):
+                    writer.add(doc_id, np.append(ids[first_id:last_id], end))
         if writer:
             writer.close()
             yield pa.record_batch([pa.array([path]), pa.array([writer.documents]), pa.array([writer.ids]),
