@@ -2,8 +2,7 @@
 
 ``rebuild_batch_view`` runs the whole batch path and writes every stage's
 table under an output folder; ``publish_cells`` merges a yearly view into a
-serving cell store partitioned by row key, replacing only the published
-years' counter cells.
+serving cell store, replacing only the published years' counter cells.
 """
 
 from __future__ import annotations
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stormtally.operators import cells as cell_ops
 from stormtally.operators.observations import MAIN_STATION
-from stormtally.plans import batch
+from stormtally.plans import batch, quality, serving
 from stormtally.plans.quality import split_incidents
-from stormtally.session import ensure_checkpoint_dir
-from stormtally.sources.tables import overwrite_partitions, overwrite_table, read_if_present, read_incident_pages
+from stormtally.sources.keyed_table import KeyedTable, replace_by
+from stormtally.sources.tables import overwrite_table, read_incident_pages
 
 
 def load_incident_pages(spark: SparkSession, pages: str, out: str) -> DataFrame:
@@ -38,15 +37,15 @@ def load_clean_incidents(spark: SparkSession, tables_dir: str, out: str) -> tupl
 
 
 def rebuild_batch_view(spark: SparkSession, tables_dir: str, out: str, station: str = MAIN_STATION,
-                       serving: str | None = None, cutoff: str | None = None) -> DataFrame:
+                       store: str | None = None, cutoff: str | None = None) -> DataFrame:
     """Run the batch path and write its tables; returns the long yearly view as written.
 
     Tables: ``incidents`` (typed), ``weather`` (refined, all stations),
     ``exposure_by_year``, ``incidents_weather`` (the joined rows),
     ``yearly_view`` (33 columns) and ``yearly_long``, the long view of the days
     before ``cutoff`` (default: today) with that day and the station, to which
-    streamed increments are added from the cutoff on.  With ``serving`` the
-    yearly view is also published to that cell store.
+    streamed increments are added from the cutoff on.  With ``store`` the yearly
+    view is also published to that cell store.
     """
     overwrite_table(batch.load_typed_incidents(spark, tables_dir), f"{out}/incidents")
     overwrite_table(batch.classify_observations(spark, tables_dir), f"{out}/weather")
@@ -56,42 +55,37 @@ def rebuild_batch_view(spark: SparkSession, tables_dir: str, out: str, station:
     day = dt.date.fromisoformat(cutoff) if cutoff else dt.date.today()
     long = batch.yearly_long_before(spark, tables_dir, day, station)
     overwrite_table(long.select("*", F.lit(day).alias("cutoff"), F.lit(station).alias("station")), f"{out}/yearly_long")
-    if serving:
-        publish_cells(spark, spark.read.parquet(f"{out}/yearly_view"), serving)
+    if store:
+        publish_cells(spark, spark.read.parquet(f"{out}/yearly_view"), store)
     return spark.read.parquet(f"{out}/yearly_long")
 
 
+def cell_store(spark: SparkSession, store: str) -> KeyedTable:
+    """The serving cell store at ``store``: few rows, merged by year."""
+    return KeyedTable(spark, store, "row_key string, cell string, value binary", "row_key", buckets=8)
+
+
 def publish_cells(spark: SparkSession, yearly_view: DataFrame, store: str) -> None:
     """Merge a 33-column yearly view into the cell store at ``store``.
 
-    The store is partitioned by ``row_key``; only partitions of published
-    years are rewritten, each with its other cells kept, so years outside the
-    load keep every cell.  The merged partitions are checkpointed to the
-    shared checkpoint folder before the write, because they are computed from
-    the partitions being replaced.
+    Its counters replace those stored; years and cells outside the view stay.
     """
-    ensure_checkpoint_dir(spark)
-    fresh = cell_ops.export_cells(yearly_view)
-    current = read_if_present(spark, store, STORE_SCHEMA)
-    if current is None:
-        overwrite_table(fresh, store, partition_by=["row_key"])
-        return
-    touched = current.select("row_key", "cell", "value").join(fresh.select("row_key").distinct(), "row_key", "left_semi")
-    merged = cell_ops.merge_cells(touched, fresh).checkpoint(eager=True)
-    overwrite_partitions(merged, store, ["row_key"])
+    cell_store(spark, store).merge(cell_ops.export_cells(yearly_view), cell_ops.merge_cells)
 
 
 def seed_store(spark: SparkSession, cells: DataFrame, store: str) -> None:
-    """Create a cell store from a cell dump."""
-    overwrite_table(cells.select("row_key", "cell", "value"), store, partition_by=["row_key"])
+    """Put the cells of a dump into a cell store."""
+    cell_store(spark, store).merge(cells, cell_ops.merge_cells)
 
 
-STORE_SCHEMA = "cell string, value binary, row_key string"
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The cells of the store, with everything published and streamed so far."""
+    return cell_store(spark, store).read()
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The cell store with its declared schema (row keys stay text)."""
-    return spark.read.schema(STORE_SCHEMA).parquet(store).select("row_key", "cell", "value")
+def live_rates(spark: SparkSession, store: str, year: str | int) -> DataFrame:
+    """One year's incidents, days and rate per condition from the store, live incidents included."""
+    return serving.rates_of_year(read_store(spark, store), year)
 
 
 def write_complete_incidents(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
@@ -100,18 +94,19 @@ def write_complete_incidents(spark: SparkSession, tables_dir: str, out: str) ->
     return spark.read.parquet(f"{out}/incidents")
 
 
-def write_deduplicated_incidents(spark: SparkSession, tables_dir: str, out: str,
-                                 buckets: int = 64) -> DataFrame:
-    """Write one current row per incident id, bucketed by id.
+def write_deduplicated_incidents(spark: SparkSession, tables_dir: str, out: str, buckets: int = 64) -> DataFrame:
+    """Merge one current row per incident id into the table ``incidents_by_id``.
 
-    Bucketing by id co-locates every later join or lookup by id and lets a
-    later load replace rows by id one bucket at a time.
+    Rows of ids that are stored already are replaced, and all others stay, so a load
+    may hold just the latest pages.  Choose ``buckets`` once, so that each holds about
+    1 GB in the end.
     """
-    from stormtally.plans.quality import dedupe_incidents_by_id
-    rows = dedupe_incidents_by_id(spark, tables_dir).withColumn(
-        "id_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-    overwrite_table(rows, f"{out}/incidents_by_id", partition_by=["id_bucket"])
-    return spark.read.parquet(f"{out}/incidents_by_id").drop("id_bucket")
+    rows = quality.dedupe_incidents_by_id(spark, tables_dir)
+    table = KeyedTable(spark, f"{out}/incidents_by_id",
+                       "id bigint, crime_date string, primary_type string, location_description string, "
+                       "source_file string, copies bigint", "id", buckets)
+    table.merge(rows, replace_by("id"))
+    return table.read()
 
 
 def publish_feed_messages(spark: SparkSession, tables_dir: str, topic: str) -> None:

@@ -579,7 +579,15 @@ j AS (SELECT year, condition, coalesce(s.incidents, 0) AS si, coalesce(b.inciden
 SELECT year, condition, si, bi, si - bi, sd, bd, sd - bd, si / nullif(sd, 0) - bi / nullif(bd, 0)
 FROM j WHERE si > 0 OR bi > 0 OR sd > 0 OR bd > 0"""
 
+INCREMENT_SERVING_CELLS_SQL = f"""WITH counts AS ({STREAM_COUNTS_COMPAT_SQL}),
+more AS (SELECT CAST(year AS VARCHAR) AS row_key, 'crime:' || condition || '_crime' AS cell, incidents AS n FROM counts
+  UNION ALL SELECT CAST(year AS VARCHAR), 'crime:' || condition || '_count', days FROM counts)
+SELECT row_key, cell, CASE WHEN n IS NULL THEN value
+  ELSE {_ENCODE.format(n=f"CASE WHEN value IS NULL THEN 0 ELSE {_DECODE} END + n")} END AS value
+FROM serving_cells FULL JOIN more USING (row_key, cell)"""
+
 ALL_NAMES = {
+    "increment_serving_cells": "INCREMENT_SERVING_CELLS_SQL",
     "published_rate_lookup": "PUBLISHED_RATE_LOOKUP_SQL",
     "station_exposure_overlap": "STATION_EXPOSURE_OVERLAP_SQL",
     "hourly_rates_by_condition_and_type": "HOURLY_RATES_BY_CONDITION_AND_TYPE_SQL",

@@ -12,14 +12,15 @@ Tables written by the jobs (all Parquet, under the ``out`` folder given):
   day in ``reports_by_day``, with the last one per station and day in
   ``report_day_last``);
 * ``rejects``: undecodable messages of both topics with their reason;
+* ``report_spans``: first and last seq of each station's reports in a batch;
 * ``latest_reports``: one row per station, the last report (last write wins);
 * ``report_days``: distinct (report_date, condition) exposure rows;
-* ``incident_updates``: per batch, the latest message per incident id;
+* ``incident_table``: one row per incident id, from its latest message;
 * ``deltas_consistent``: per batch, (event_day, condition, incidents) increments;
 * ``deltas_compat``: per batch, (year, condition, incidents, days) increments.
 
-Readers merge on read: ``current_incidents`` folds ``incident_updates``,
-``streamed_counts`` sums the deltas.
+``latest_reports`` and ``incident_table`` are merged by key (``sources.keyed_table``);
+``streamed_counts`` sums the deltas on reading.
 """
 
 from __future__ import annotations
@@ -31,9 +32,12 @@ from pyspark.sql import functions as F
 
 from stormtally.functions.conditions import BATCH
 from stormtally.functions.messages import (decode_incidents, decode_reports, rejected)
+from stormtally.operators import cells as cell_ops
 from stormtally.operators import streams as ops
 from stormtally.operators.observations import MAIN_STATION
+from stormtally.plans.jobs import cell_store
 from stormtally.session import checkpoint_root, configure
+from stormtally.sources.keyed_table import KeyedTable
 from stormtally.sources.tables import read_if_present
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -84,31 +88,36 @@ def start_report_job(spark: SparkSession, messages: DataFrame, out: str, station
         _write_batch(_last_report(dated, "station", "report_date"), f"{out}/report_day_last", batch_id)
         _write_batch(rejected(df, "report"), f"{out}/rejects/report", batch_id)
         _write_batch(ops.report_day_conditions(reps, station, BATCH), f"{out}/report_days", batch_id)
-        # The register is small (one row per station): fold this batch into the
-        # register of the previous batch and store it as this batch's version.
-        previous = _read_table(df.sparkSession, f"{out}/latest_reports/batch_id={batch_id - 1}", REPORT_SCHEMA)
-        _write_batch(ops.latest_per_station(previous.unionByName(reps)), f"{out}/latest_reports", batch_id)
+        _write_batch(reps.groupBy("station").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")),
+                     f"{out}/report_spans", batch_id)
+        _register(df.sparkSession, out).merge(
+            reps, lambda stored, new: ops.latest_per_station(stored.unionByName(new)), batch_id)
         df.unpersist()
 
     return _start(messages, batch, "reports", _checkpoint(spark, "reports", checkpoint), trigger)
 
 
+def _register(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/latest_reports", REPORT_SCHEMA, "station", buckets=1)
+
+
 def latest_reports(spark: SparkSession, out: str) -> DataFrame:
-    """The current latest-report register (the version of the newest batch)."""
-    stored = read_if_present(spark, f"{out}/latest_reports")
-    if stored is None:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    last = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    """The current latest-report register."""
+    return _register(spark, out).read()
 
 
 INCIDENT_SCHEMA = ("seq bigint, arrived_at timestamp, id string, crime_date string, primary_type string, "
                    "location_description string")
 
 
+def _incident_table(spark: SparkSession, out: str, buckets: int = 64) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/incident_table", "id string, crime_date string, primary_type string, "
+                      "location_description string, seq bigint", "id", buckets)
+
+
 def start_incident_job(spark: SparkSession, messages: DataFrame, out: str,
                        checkpoint: str | None = None, trigger: dict | None = None):
-    """Decode incident messages; keep rejects and each batch's latest message per id."""
+    """Decode incident messages; keep rejects, and merge the latest message per id into the incident table."""
     configure(spark)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -116,22 +125,29 @@ def start_incident_job(spark: SparkSession, messages: DataFrame, out: str,
         inc = decode_incidents(df)
         _write_batch(inc, f"{out}/incidents", batch_id)
         _write_batch(rejected(df, "incident"), f"{out}/rejects/incident", batch_id)
-        _write_batch(ops.latest_per_id(inc), f"{out}/incident_updates", batch_id)
+        _incident_table(df.sparkSession, out).merge(
+            ops.latest_per_id(inc), lambda stored, new: ops.latest_per_id(stored.unionByName(new)), batch_id)
         df.unpersist()
 
     return _start(messages, batch, "incidents", _checkpoint(spark, "incidents", checkpoint), trigger)
 
 
 def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station: str = MAIN_STATION,
-                     mode: str = "consistent", checkpoint: str | None = None, trigger: dict | None = None):
+                     mode: str = "consistent", checkpoint: str | None = None, trigger: dict | None = None,
+                     store: str | None = None):
     """Write per-batch counter increments from the incident topic.
 
     ``mode="consistent"`` counts each accepted id once, in the micro-batch that
     first holds it and by its message of the smallest seq there (messages without
     id all count), and matches it to the last report at or before its event time.
     ``mode="compat"`` counts every copy against the report that arrived last
-    before it.  Reports come from the report job's table, so reports must be
-    processed before the incidents that refer to them.
+    before it; with ``store`` it also adds the increments to the counters of that
+    cell store (see ``plans.jobs``), so that lookups show live incidents between batch
+    rebuilds.  Keep the checkpoint as long as the store: a stream that starts anew
+    numbers its batches from 0, and the store takes those for repeated ones.
+
+    Reports come from the report job's table, so reports must be processed before the
+    incidents that refer to them.
 
     The state of the consistent mode holds every id seen, so that no copy counts
     again however late it comes; use the RocksDB state store, which keeps it on disk.
@@ -140,9 +156,13 @@ def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station
     place = _checkpoint(spark, f"counts_{mode}", checkpoint)
     if mode != "consistent":
         def count_copies(df: DataFrame, batch_id: int) -> None:
-            reports = _read_table(df.sparkSession, f"{out}/reports", REPORT_SCHEMA)
-            counts = ops.compat_counts(decode_incidents(df), reports, station)
-            _write_batch(counts.select("year", "condition", "incidents", "days"), f"{out}/deltas_{mode}", batch_id)
+            df = df.persist()
+            reports = _reports_for_seqs(df.sparkSession, out, df, station)
+            counts = ops.compat_counts(decode_incidents(df), reports, station).select("year", "condition", "incidents", "days")
+            _write_batch(counts, f"{out}/deltas_{mode}", batch_id)
+            if store:
+                cell_store(df.sparkSession, store).merge(cell_ops.counter_increments(counts), cell_ops.add_to_cells, batch_id)
+            df.unpersist()
 
         return _start(messages, count_copies, f"counts_{mode}", place, trigger)
 
@@ -165,6 +185,23 @@ def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station
     return _start(per_id, count_ids, f"counts_{mode}", place, trigger, "update")
 
 
+def _reports_for_seqs(spark: SparkSession, out: str, messages: DataFrame, station: str) -> DataFrame:
+    """Stored reports of the station that can be the last one before any of ``messages`` by seq.
+
+    Only the batches of reports that overlap the range of the messages are read, and
+    the last batch that ends before it.
+    """
+    spans = read_if_present(spark, f"{out}/report_spans")
+    lo, hi = messages.agg(F.min("seq"), F.max("seq")).first()
+    if lo is None or spans is None:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    spans = spans.where(F.col("station") == F.lit(station))
+    within = spans.where((F.col("last_seq") >= F.lit(lo)) & (F.col("first_seq") <= F.lit(hi))).select("batch_id")
+    before = spans.where(F.col("last_seq") < F.lit(lo)).agg(F.max_by("batch_id", "last_seq").alias("batch_id"))
+    batches = [r.batch_id for r in within.unionByName(before).collect() if r.batch_id is not None]
+    return spark.read.parquet(f"{out}/reports").where(F.col("batch_id").isin(batches)).drop("batch_id")
+
+
 def _reports_for_event_days(spark: SparkSession, out: str, timed: DataFrame) -> DataFrame:
     """Stored reports that incidents with an ``event_day`` can match by event time, exactly.
 
@@ -190,11 +227,8 @@ def _last_report(reports: DataFrame, *keys: str) -> DataFrame:
 
 
 def current_incidents(spark: SparkSession, out: str) -> DataFrame:
-    """The incident table keyed by id, folding every batch's updates (latest seq wins)."""
-    updates = _read_table(spark, f"{out}/incident_updates",
-                          "id string, crime_date string, primary_type string, "
-                          "location_description string, seq bigint")
-    return ops.latest_per_id(updates)
+    """The incident table: one row per id, from its message with the greatest seq."""
+    return _incident_table(spark, out).read()
 
 
 def streamed_counts(spark: SparkSession, out: str, mode: str = "consistent",

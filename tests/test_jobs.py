@@ -16,7 +16,7 @@ from stormtally.streaming import jobs as stream_jobs
 
 def test_rebuild_writes_every_stage(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "batch")
-    long = jobs.rebuild_batch_view(spark, sf0001, out, cutoff="9999-01-01", serving=f"{out}/store")
+    long = jobs.rebuild_batch_view(spark, sf0001, out, cutoff="9999-01-01", store=f"{out}/store")
     assert normalize_rows(jobs.read_store(spark, f"{out}/store").collect()) == \
         normalize_rows(serving.export_cells(spark, sf0001).collect())
     assert normalize_rows(long.drop("cutoff", "station").collect()) == \

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 
 from conftest import normalize_rows
 from stormtally import schemas
-from stormtally.plans import streams
+from stormtally.plans import jobs as batch_jobs
+from stormtally.plans import serving, streams
 from stormtally.sources.messages import read_topic_files
 from stormtally.streaming import jobs
 
@@ -58,6 +59,27 @@ def test_jobs_equal_batch_replay_across_batches_and_restart(spark, sf0001, scrat
             normalize_rows(streams.stream_rejects(spark, sf0001).collect())
 
 
+def test_streamed_incidents_are_added_to_the_served_counters_once(spark, sf0001, scratch_dir):
+    inc_dir, rep_dir = os.path.join(scratch_dir, "inc"), os.path.join(scratch_dir, "rep")
+    _split(os.path.join(sf0001, "incident_messages.parquet"), inc_dir, 3)
+    _split(os.path.join(sf0001, "report_messages.parquet"), rep_dir, 3)
+    out, ck, store = (os.path.join(scratch_dir, n) for n in ("out", "ck", "store"))
+    batch_jobs.seed_store(spark, serving.serving_cells(spark, sf0001), store)
+    jobs.start_report_job(spark, read_topic_files(spark, rep_dir, schemas.REPORT_MESSAGES, 1), out,
+                          checkpoint=f"{ck}/reports", trigger=ONCE).awaitTermination()
+    want = normalize_rows(serving.increment_serving_cells(spark, sf0001).collect())
+    for _ in range(3):
+        jobs.start_counts_job(spark, read_topic_files(spark, inc_dir, schemas.INCIDENT_MESSAGES, 1), out, mode="compat",
+                              checkpoint=f"{ck}/counts", trigger=ONCE, store=store).awaitTermination()
+        assert normalize_rows(batch_jobs.read_store(spark, store).collect()) == want
+        # As if the job had been stopped after writing its last batch, but before noting that.
+        for name in ("2", ".2.crc"):
+            os.remove(f"{ck}/counts/commits/{name}")
+    rates = {r.condition: r.incidents for r in batch_jobs.live_rates(spark, store, 2024).collect()}
+    before = {r.condition: r.incidents for r in serving.published_rate_lookup(spark, sf0001).collect()}
+    assert sum(rates.values()) > sum(filter(None, before.values()))
+
+
 def test_counts_take_the_first_accepted_message_and_the_latest_report(spark, scratch_dir):
     """Made-up messages: a rejected copy first, two copies in one batch, reports out of order."""
     day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
