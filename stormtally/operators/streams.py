@@ -125,8 +125,8 @@ def consistent_incident_counts(incidents: DataFrame, reports: DataFrame, station
     return incidents_by_condition(inc.withColumn("year", F.year("event_time")), reports, station, "year")
 
 
-def incidents_by_condition(timed: DataFrame, reports: DataFrame, station: str, period: str) -> DataFrame:
-    """(period, condition, incidents) of the incidents ``timed`` (seq, event_time, period),
+def incidents_by_condition(timed: DataFrame, reports: DataFrame, station: str, *period: str) -> DataFrame:
+    """(period, condition, incidents) of the incidents ``timed`` (event_time and the columns ``period``),
     each matched to the station's last report at its event time, batch bands.
 
     Incidents without an event time, or before the first report, count nowhere.
@@ -135,8 +135,8 @@ def incidents_by_condition(timed: DataFrame, reports: DataFrame, station: str, p
     enriched = enrich_by_event_time(timed, reports, station).where(F.col("r_seq").isNotNull())
     conds = report_conditions(BATCH)
     wide = (enriched.withColumns({f"c_{n}": c for n, c in conds.items()})
-            .groupBy(period).agg(*day_join.day_counts()))
-    return day_join.to_long(wide, [period], {"incidents": "count"})
+            .groupBy(*period).agg(*day_join.day_counts()))
+    return day_join.to_long(wide, list(period), {"incidents": "count"})
 
 
 def report_day_conditions(reports: DataFrame, station: str, rules: RuleSet | str = BATCH,
@@ -158,11 +158,22 @@ def report_day_conditions(reports: DataFrame, station: str, rules: RuleSet | str
 def consistent_counts(incidents: DataFrame, reports: DataFrame, station: str, since=None) -> DataFrame:
     """Consistent counters: batch bands, event-time matching, de-duplicated incidents
     and per-day exposure; one row per (year, condition) with either count > 0."""
-    inc = consistent_incident_counts(incidents, reports, station, since).where(F.col("incidents") > 0)
-    days = (report_day_conditions(reports, station, BATCH, since)
-            .groupBy(F.year("report_date").alias("year"), "condition")
-            .agg(F.count(F.lit(1)).alias("days")))
-    out = inc.join(days, ["year", "condition"], "full")
+    return with_report_days(consistent_incident_counts(incidents, reports, station, since), reports, station, since)
+
+
+def with_report_days(counts: DataFrame, reports: DataFrame, station: str, since=None) -> DataFrame:
+    """The incident counts beside the days on which the station's reports met each condition."""
+    return with_stored_days(counts.where(F.col("incidents") > 0), report_day_conditions(reports, station, BATCH, since))
+
+
+def with_stored_days(counts: DataFrame, report_days: DataFrame) -> DataFrame:
+    """(year, condition, incidents, days) from ``counts`` without days and (report_date, condition) rows.
+
+    A year and condition has a row if either side has one; a day counts once.
+    """
+    days = (report_days.select("report_date", "condition").distinct()
+            .groupBy(F.year("report_date").alias("year"), "condition").agg(F.count(F.lit(1)).alias("days")))
+    out = counts.join(days, ["year", "condition"], "full")
     return out.select(F.col("year").cast("int"), "condition",
                       F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"),
                       F.coalesce("days", F.lit(0)).cast("bigint").alias("days"))

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormtally.functions.cells import safe_rate
-from stormtally.functions.conditions import BATCH, CONDITIONS, SPEED, condition_exprs, conditions_met
+from stormtally.functions.conditions import BATCH, CONDITIONS, SPEED, condition_exprs, conditions_met, measure
 from stormtally.operators import day_join
+from stormtally.operators.nearest_station import nearest_station
 from stormtally.operators.observations import MAIN_STATION, for_station, with_conditions
 from stormtally.functions.dates import strict_day
 from stormtally.functions.text import hashed_id
 from stormtally.plans.batch import incidents, observations, yearly_long
+from stormtally.plans.feed import incident_updates
+from stormtally.sources.tables import read_table
 
 # Predictors of the Poisson model, baseline bands (visibility_clean,
 # temp_chilly) left out.
@@ -359,3 +362,55 @@ def daily_count_poisson_regression(spark: SparkSession, tables_dir: str,
     coef = dict(zip(used, [float(x) for x in model.coefficients]))
     out = [("intercept", float(model.intercept))] + [(p, coef.get(p)) for p in predictors]
     return spark.createDataFrame(out, "term string, coefficient double")
+
+
+def forecast_daily_incidents(spark: SparkSession, tables_dir: str, year: int = 2024,
+                             station: str = MAIN_STATION) -> DataFrame:
+    """Expected and actual incidents of each observed day of a year, by calendar and weather.
+
+    A Poisson regression with a log link is fitted on the days of all earlier years, so
+    incidents of the year itself or later never change what is expected.  Days without
+    rain, snow or temperature are left out.  Without earlier days nothing is expected.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    bands = ("temp_very_cold", "temp_cold", "temp_warm", "temp_hot")
+    known = F.col("rain").isNotNull() & F.col("snow").isNotNull() & measure("meantemperature").isNotNull() & F.col("obs_date").isNotNull()
+    # Years are counted from the forecast one, which keeps the fit well conditioned.
+    terms = {"years": F.col("year") - year, "rain": F.col("rain"), "snow": F.col("snow"), **{b: F.col(f"c_{b}") for b in bands},
+             **{f"month_{m}": F.month("obs_date") == m for m in range(2, 13)},
+             **{f"weekday_{d}": F.weekday("obs_date") == d for d in range(1, 7)}}
+    days = _rows_n(spark, tables_dir, station).where(known & (F.col("year") <= year)).select(
+        "year", "obs_date", F.col("n").alias("actual"), *[c.cast("double").alias(n) for n, c in terms.items()])
+    earlier = days.where(F.col("year") < year)
+    spread = earlier.agg(*[(F.max(t) > F.min(t)).alias(t) for t in terms]).first()
+    used = [t for t in terms if spread[t]]
+    wanted = days.where(F.col("year") == year)
+    if not used:
+        return wanted.select("obs_date", "actual", F.lit(None).cast("double").alias("expected"))
+    features = VectorAssembler(inputCols=used, outputCol="features")
+    model = GeneralizedLinearRegression(family="poisson", link="log", labelCol="actual", featuresCol="features",
+                                        predictionCol="expected", maxIter=100, tol=1e-10).fit(features.transform(earlier))
+    return model.transform(features.transform(wanted)).select("obs_date", "actual", "expected")
+
+
+def rates_by_nearest_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per observed day by condition, each incident under the weather of the station nearest to it.
+
+    An incident counts once, as published last.  Days are those of the station on which
+    the condition held.
+    """
+    obs = observations(spark, tables_dir)
+    days = with_conditions(obs, BATCH).withColumn("year", F.col("year").cast("int"))
+    version = F.struct("updated_at", "version_id")
+    last = (incident_updates(spark, tables_dir).where(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.max_by(F.struct("date", "latitude", "longitude"), version).alias("r")).select("r.*"))
+    placed = (last.select(strict_day("date").alias("obs_date"), "latitude", "longitude").where(F.col("obs_date").isNotNull())
+              .groupBy("obs_date", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n")))
+    used = read_table(spark, tables_dir, "stations").join(obs.select("station").distinct(), "station", "left_semi")
+    per_day = nearest_station(placed, used).groupBy("station", "obs_date").agg(F.sum("n").alias("n"))
+    counted = days.join(per_day, ["station", "obs_date"], "left").na.fill(0, ["n"])
+    wide = counted.groupBy("station", "year").agg(*day_join.crime_sums(), *day_join.day_counts())
+    long = day_join.to_long(wide, ["station", "year"], {"incidents": "crime", "days": "count"})
+    return long.where(F.col("incidents") > 0).withColumn("rate", safe_rate(F.col("incidents"), F.col("days")))

@@ -91,6 +91,12 @@ def normalize_reports(raw: DataFrame) -> DataFrame:
                       (~any_flag).alias("clear"), *[c.alias(f) for f, c in flags.items()])
 
 
+def station_reports(submissions: DataFrame, station: str) -> DataFrame:
+    """Cleaned form submissions as reports of one station, in the order of their number and time."""
+    reports = normalize_reports(submissions)
+    return reports.withColumnsRenamed({"submission_id": "seq", "submitted_at": "arrived_at"}).withColumn("station", F.lit(station))
+
+
 def report_message_value(df: DataFrame) -> F.Column:
     """JSON report message text with nulls kept."""
     cols = ["temperature", "visibility", "clear", *FLAGS]
@@ -100,3 +106,25 @@ def report_message_value(df: DataFrame) -> F.Column:
 def normalize_report_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean weather form submissions into typed reports with a derived clear flag."""
     return normalize_reports(report_submissions(spark, tables_dir))
+
+
+def incident_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "incident_updates")
+
+
+def publication_messages(updates: DataFrame) -> DataFrame:
+    """One message per published version of a record, with the hourly poll that it falls into.
+
+    Polls follow the time of publication, so each version is in exactly one, however
+    old its incident.  ``missed_by_date`` marks those that a poll for incidents of that
+    hour would not have returned.
+    """
+    hour, date = F.date_trunc("hour", "updated_at"), strict_timestamp("date")
+    found = (date >= hour) & (date <= hour + F.expr("INTERVAL 1 HOUR"))
+    return updates.select("version_id", hour.alias("poll_start"), incident_message_value().alias("value"),
+                          (~F.coalesce(found, F.lit(False))).alias("missed_by_date"))
+
+
+def poll_incidents_by_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published version of an incident record as a message of the poll that returns it."""
+    return publication_messages(incident_updates(spark, tables_dir))

@@ -586,7 +586,61 @@ SELECT row_key, cell, CASE WHEN n IS NULL THEN value
   ELSE {_ENCODE.format(n=f"CASE WHEN value IS NULL THEN 0 ELSE {_DECODE} END + n")} END AS value
 FROM serving_cells FULL JOIN more USING (row_key, cell)"""
 
+_SUBMITTED_REPORTS = f"""rep_m AS (SELECT '990417' AS station, submission_id AS seq, submitted_at AS arrived_at,
+  temperature, visibility, {', '.join(_FLAGS)} FROM ({NORMALIZE_REPORT_SUBMISSIONS_SQL}))"""
+
+REBUILD_SPEED_VIEW_SQL = f"""WITH kept AS ({POLL_INCIDENT_FEED_SQL}), {_SUBMITTED_REPORTS},
+timed AS (SELECT id, min({_ts('crime_date')}) AS event_time FROM kept WHERE id IS NOT NULL GROUP BY id
+  UNION ALL SELECT NULL, {_ts('crime_date')} FROM kept WHERE id IS NULL),
+numbered AS (SELECT *, row_number() OVER () AS n FROM timed),
+e AS (SELECT i.event_time, r.* EXCLUDE (seq, station, arrived_at) FROM numbered i JOIN rep_m r ON r.arrived_at <= i.event_time
+  QUALIFY row_number() OVER (PARTITION BY i.n ORDER BY r.arrived_at DESC, r.seq DESC) = 1),
+ci AS (SELECT CAST(year(event_time) AS INTEGER) AS year, {BATCH_CONDITIONS} FROM (SELECT *, temperature AS t, visibility AS v FROM e)),
+cr AS (SELECT CAST(arrived_at AS DATE) AS day, {BATCH_CONDITIONS} FROM (SELECT *, temperature AS t, visibility AS v FROM rep_m)),
+wi AS (SELECT year, {_count_filters('', 'crime')} FROM ci GROUP BY year),
+wd AS (SELECT CAST(year(day) AS INTEGER) AS year, {', '.join(f'count(DISTINCT day) FILTER (WHERE c_{c}) AS {c}_count' for c in _CONDS)}
+  FROM cr GROUP BY 1)
+SELECT year, condition, coalesce(i.incidents, 0) AS incidents, coalesce(d.days, 0) AS days
+FROM ({_long('wi', 'year', 'crime', None)}) i FULL JOIN ({_long('wd', 'year', None, 'count')}) d USING (year, condition)
+WHERE coalesce(i.incidents, 0) > 0 OR coalesce(d.days, 0) > 0"""
+
+POLL_INCIDENTS_BY_PUBLICATION_SQL = f"""SELECT version_id, date_trunc('hour', moment) AS poll_start,
+  CAST(to_json({{'id': id, 'date': date, 'primaryType': primary_type, 'locationDescription': location_description}}) AS VARCHAR) AS value,
+  NOT coalesce({_ts('date')} BETWEEN date_trunc('hour', moment) AND date_trunc('hour', moment) + INTERVAL 1 HOUR, false) AS missed_by_date
+FROM (SELECT *, timezone('UTC', updated_at) AS moment FROM incident_updates)"""
+
+_VALID_PLACE = "abs({t}.latitude) <= 90 AND abs({t}.longitude) <= 180 AND NOT isnan({t}.latitude) AND NOT isnan({t}.longitude)"
+
+# Great-circle distance in radians, rounded to about six micrometres.
+_DISTANCE = """round(2 * asin(sqrt(least(1, pow(sin(radians(i.latitude - s.latitude) / 2), 2)
+  + cos(radians(i.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(i.longitude - s.longitude) / 2), 2)))), 12)"""
+
+RATES_BY_NEAREST_STATION_SQL = f"""WITH last AS (SELECT * FROM incident_updates WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, version_id DESC) = 1),
+placed AS (SELECT i.version_id, CAST({_ts('date')} AS DATE) AS d, s.station FROM last i
+  JOIN (SELECT * FROM stations WHERE station IN (SELECT station FROM observations)) s ON {_VALID_PLACE.format(t='s')}
+  WHERE {_VALID_PLACE.format(t='i')}
+  QUALIFY row_number() OVER (PARTITION BY i.version_id ORDER BY {_DISTANCE}, s.station) = 1),
+o AS (SELECT station, CAST(year AS INTEGER) AS year, obs_date, {BATCH_CONDITIONS} FROM ({OBS_BASE})),
+crime AS (SELECT o.station, year, {_count_filters('', 'crime')} FROM placed p JOIN o ON o.station = p.station AND o.obs_date = p.d GROUP BY ALL),
+days AS (SELECT station, year, {_count_filters('', 'count')} FROM o GROUP BY ALL),
+wide AS (SELECT * FROM crime JOIN days USING (station, year))
+SELECT *, incidents / days AS rate FROM ({_long('wide', 'station, year', 'crime', 'count')}) WHERE incidents > 0"""
+
+AUDIT_BATCH_STAGES_SQL = f"""WITH {S_ROWS}, {INC_DAYS},
+i AS (SELECT CAST(year(d) AS INTEGER) AS year, count(*) AS incidents,
+  count(*) FILTER (WHERE d IS NULL OR d NOT IN (SELECT obs_date FROM s_rows WHERE obs_date IS NOT NULL)) AS unmatched FROM inc GROUP BY 1),
+o AS (SELECT year, count(*) AS observed FROM s_rows GROUP BY 1),
+p AS (SELECT s.year, count(*) AS joined FROM inc JOIN s_rows s ON inc.d = s.obs_date GROUP BY 1)
+SELECT coalesce(i.year, o.year) AS year, coalesce(incidents, 0) AS incidents, coalesce(observed, 0) AS observed,
+  coalesce(joined, 0) AS joined, coalesce(unmatched, 0) AS unmatched, coalesce(joined, 0) > 0 AS in_view
+FROM i FULL JOIN o ON i.year = o.year LEFT JOIN p ON p.year = coalesce(i.year, o.year)"""
+
 ALL_NAMES = {
+    "rebuild_speed_view": "REBUILD_SPEED_VIEW_SQL",
+    "poll_incidents_by_publication": "POLL_INCIDENTS_BY_PUBLICATION_SQL",
+    "rates_by_nearest_station": "RATES_BY_NEAREST_STATION_SQL",
+    "audit_batch_stages": "AUDIT_BATCH_STAGES_SQL",
     "increment_serving_cells": "INCREMENT_SERVING_CELLS_SQL",
     "published_rate_lookup": "PUBLISHED_RATE_LOOKUP_SQL",
     "station_exposure_overlap": "STATION_EXPOSURE_OVERLAP_SQL",

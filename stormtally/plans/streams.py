@@ -16,8 +16,9 @@ from stormtally.functions.messages import decode_incidents, decode_reports, reje
 from stormtally.operators import day_join
 from stormtally.operators import streams as ops
 from stormtally.operators.observations import MAIN_STATION, before_day
+from stormtally.plans import feed
 from stormtally.plans.batch import incidents as incident_lines, observations, yearly_long_before
-from stormtally.functions.dates import strict_day
+from stormtally.functions.dates import strict_day, strict_timestamp
 from stormtally.functions.text import hashed_id
 from stormtally.sources.tables import read_table
 
@@ -235,3 +236,32 @@ def approx_distinct_stream_incidents_per_day(spark: SparkSession, tables_dir: st
     inc = ops.with_event_time(_incidents(spark, tables_dir)).where(F.col("event_time").isNotNull())
     return inc.groupBy(F.to_date("event_time").alias("event_day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(hashed_id(), lg_k)).cast("double").alias("distinct_ids"))
+
+
+def rebuild_speed_view(spark: SparkSession, tables_dir: str, station: str = MAIN_STATION) -> DataFrame:
+    """Yearly counters from the stored polls and weather forms, as the live path has them in the end.
+
+    An incident returned by several polls counts once, at its earliest date, and takes
+    the last form submitted by then.  ``streaming.live_path`` does the same as a chain of
+    streams.
+    """
+    polled = feed.feed_messages(feed.api_responses(spark, tables_dir)).select("id", strict_timestamp("crime_date").alias("event_time"))
+    first = polled.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("event_time").alias("event_time"))
+    timed = first.unionByName(polled.where(F.col("id").isNull())).withColumn("year", F.year("event_time"))
+    reports = feed.station_reports(feed.report_submissions(spark, tables_dir), station)
+    return ops.with_report_days(ops.incidents_by_condition(timed, reports, station, "year"), reports, station)
+
+
+def enrich_latest(spark: SparkSession, tables_dir: str, station: str = MAIN_STATION,
+                  batch_size: int = 1_000) -> DataFrame:
+    """Every accepted incident with the report that the station's register held when its batch was processed.
+
+    The topics are replayed in micro-batches of ``batch_size`` messages.  Each reads the
+    register once, when all reports that arrived before the batch are in it.
+    ``streaming.jobs.start_lookup_job`` does this on live topics.
+    """
+    number = F.floor(F.col("seq") / batch_size).cast("bigint")
+    inc = _incidents(spark, tables_dir).select("seq", "id", "crime_date", number.alias("batch"))
+    batches = inc.groupBy("batch").agg((F.col("batch") * batch_size).alias("seq"))
+    held = _report_columns(ops.enrich_by_arrival(batches, _reports(spark, tables_dir), station), ["batch"])
+    return inc.join(held, "batch").select("seq", "id", "crime_date", "batch", *held.columns[1:])

@@ -52,7 +52,11 @@ class IncidentPollSource(DataSource):
         return _PollReader(self.options)
 
 
-class _PollReader(DataSourceStreamReader):
+class WindowReader(DataSourceStreamReader):
+    """Offsets and partitions of a stream that is read window by window, ``settle`` after each has ended."""
+
+    settle = dt.timedelta(0)
+
     def __init__(self, options):
         self.url = options["url"]
         self.start = dt.datetime.strptime(options["start"], _FMT)
@@ -64,7 +68,7 @@ class _PollReader(DataSourceStreamReader):
         return {"end": self.start.strftime(_FMT)}
 
     def latestOffset(self):
-        now = dt.datetime.now(self.zone).replace(tzinfo=None)
+        now = dt.datetime.now(self.zone).replace(tzinfo=None) - self.settle
         limit = min(now, self.stop) if self.stop else now
         whole = (limit - self.start) // self.step
         return {"end": (self.start + whole * self.step).strftime(_FMT)}
@@ -78,6 +82,11 @@ class _PollReader(DataSourceStreamReader):
             lo += self.step
         return out
 
+    def commit(self, end):
+        pass
+
+
+class _PollReader(WindowReader):
     def read(self, partition: _Window):
         url = self.url.format(start=partition.start, end=partition.end)
         with urllib.request.urlopen(url) as response:
@@ -89,9 +98,6 @@ class _PollReader(DataSourceStreamReader):
                 continue
             yield (partition.start, partition.end, *[rec.get(f) for f in FIELDS])
 
-    def commit(self, end):
-        pass
-
 
 def poll_stream(spark: SparkSession, url: str, start: str, window_minutes: int = 60,
                 stop: str | None = None, zone: str = "UTC") -> DataFrame:

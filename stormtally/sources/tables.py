@@ -69,6 +69,11 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def overwrite_catalog_table(df: DataFrame, name: str, fmt: str = "orc") -> None:
+    """Replace the contents of a table in Spark's catalog, or create it."""
+    df.write.mode("overwrite").format(fmt).saveAsTable(name)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; others survive."""

@@ -43,23 +43,23 @@ from stormtally.sources.tables import read_if_present
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch into its own partition(s), replacing them on replay."""
     (df.withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by, "batch_id").parquet(path))
 
 
-def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     stored = read_if_present(spark, path)
     return spark.createDataFrame([], schema) if stored is None else stored.drop("batch_id")
 
 
-def _checkpoint(spark: SparkSession, name: str, checkpoint: str | None) -> str:
+def checkpoint_place(spark: SparkSession, name: str, checkpoint: str | None) -> str:
     return checkpoint or f"{checkpoint_root(spark)}/stormtally/{name}"
 
 
-def _start(stream: DataFrame, fn, name: str, checkpoint: str, trigger: dict | None, output: str = "append"):
+def start(stream: DataFrame, fn, name: str, checkpoint: str, trigger: dict | None, output: str = "append"):
     writer = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
               .outputMode(output).foreachBatch(fn))
     writer = writer.trigger(**(trigger or DEFAULT_TRIGGER))
@@ -79,22 +79,22 @@ def start_report_job(spark: SparkSession, messages: DataFrame, out: str, station
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         reps = decode_reports(df)
-        _write_batch(reps, f"{out}/reports", batch_id)
+        write_batch(reps, f"{out}/reports", batch_id)
         # Reports by arrival day, and the last report of each station and day:
         # a counting batch reads only the days its incidents span plus one
         # seed row per station from the compact table.
         dated = reps.withColumn("report_date", F.to_date("arrived_at"))
-        _write_batch(dated, f"{out}/reports_by_day", batch_id, ("report_date",))
-        _write_batch(_last_report(dated, "station", "report_date"), f"{out}/report_day_last", batch_id)
-        _write_batch(rejected(df, "report"), f"{out}/rejects/report", batch_id)
-        _write_batch(ops.report_day_conditions(reps, station, BATCH), f"{out}/report_days", batch_id)
-        _write_batch(reps.groupBy("station").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")),
+        write_batch(dated, f"{out}/reports_by_day", batch_id, ("report_date",))
+        write_batch(_last_report(dated, "station", "report_date"), f"{out}/report_day_last", batch_id)
+        write_batch(rejected(df, "report"), f"{out}/rejects/report", batch_id)
+        write_batch(ops.report_day_conditions(reps, station, BATCH), f"{out}/report_days", batch_id)
+        write_batch(reps.groupBy("station").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")),
                      f"{out}/report_spans", batch_id)
         _register(df.sparkSession, out).merge(
             reps, lambda stored, new: ops.latest_per_station(stored.unionByName(new)), batch_id)
         df.unpersist()
 
-    return _start(messages, batch, "reports", _checkpoint(spark, "reports", checkpoint), trigger)
+    return start(messages, batch, "reports", checkpoint_place(spark, "reports", checkpoint), trigger)
 
 
 def _register(spark: SparkSession, out: str) -> KeyedTable:
@@ -123,13 +123,34 @@ def start_incident_job(spark: SparkSession, messages: DataFrame, out: str,
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         inc = decode_incidents(df)
-        _write_batch(inc, f"{out}/incidents", batch_id)
-        _write_batch(rejected(df, "incident"), f"{out}/rejects/incident", batch_id)
+        write_batch(inc, f"{out}/incidents", batch_id)
+        write_batch(rejected(df, "incident"), f"{out}/rejects/incident", batch_id)
         _incident_table(df.sparkSession, out).merge(
             ops.latest_per_id(inc), lambda stored, new: ops.latest_per_id(stored.unionByName(new)), batch_id)
         df.unpersist()
 
-    return _start(messages, batch, "incidents", _checkpoint(spark, "incidents", checkpoint), trigger)
+    return start(messages, batch, "incidents", checkpoint_place(spark, "incidents", checkpoint), trigger)
+
+
+def start_lookup_job(spark: SparkSession, messages: DataFrame, out: str, station: str = MAIN_STATION,
+                     checkpoint: str | None = None, trigger: dict | None = None):
+    """Give each incident the weather that the station's register holds when it is processed.
+
+    The register is read anew in every micro-batch, while the report job keeps it
+    current; an incident that comes before the first report has none.
+    """
+    configure(spark)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        enriched, skipped = ops.enrich_latest(decode_incidents(df), latest_reports(df.sparkSession, out), station)
+        write_batch(enriched.unionByName(skipped, allowMissingColumns=True), f"{out}/incidents_with_latest", batch_id)
+
+    return start(messages, batch, "lookup", checkpoint_place(spark, "lookup", checkpoint), trigger)
+
+
+def incidents_with_latest(spark: SparkSession, out: str) -> DataFrame:
+    """Every incident processed by the lookup job, its report (``r_`` columns) and the micro-batch."""
+    return spark.read.parquet(f"{out}/incidents_with_latest")
 
 
 def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station: str = MAIN_STATION,
@@ -153,18 +174,18 @@ def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station
     again however late it comes; use the RocksDB state store, which keeps it on disk.
     """
     configure(spark)
-    place = _checkpoint(spark, f"counts_{mode}", checkpoint)
+    place = checkpoint_place(spark, f"counts_{mode}", checkpoint)
     if mode != "consistent":
         def count_copies(df: DataFrame, batch_id: int) -> None:
             df = df.persist()
             reports = _reports_for_seqs(df.sparkSession, out, df, station)
             counts = ops.compat_counts(decode_incidents(df), reports, station).select("year", "condition", "incidents", "days")
-            _write_batch(counts, f"{out}/deltas_{mode}", batch_id)
+            write_batch(counts, f"{out}/deltas_{mode}", batch_id)
             if store:
                 cell_store(df.sparkSession, store).merge(cell_ops.counter_increments(counts), cell_ops.add_to_cells, batch_id)
             df.unpersist()
 
-        return _start(messages, count_copies, f"counts_{mode}", place, trigger)
+        return start(messages, count_copies, f"counts_{mode}", place, trigger)
 
     # All messages of a micro-batch have the same batch time, on a replay too: an id
     # is new when its first and last ones agree.
@@ -177,12 +198,12 @@ def start_counts_job(spark: SparkSession, messages: DataFrame, out: str, station
     def count_ids(df: DataFrame, batch_id: int) -> None:
         new = (df.where(F.col("first_batch") == F.col("last_batch"))
                .select("seq", "event_time", F.to_date("event_time").alias("event_day")).persist())
-        reports = _reports_for_event_days(df.sparkSession, out, new)
+        reports = reports_for_event_days(df.sparkSession, out, new)
         counts = ops.incidents_by_condition(new, reports, station, "event_day")
-        _write_batch(counts.where(F.col("incidents") > 0), f"{out}/deltas_{mode}", batch_id)
+        write_batch(counts.where(F.col("incidents") > 0), f"{out}/deltas_{mode}", batch_id)
         new.unpersist()
 
-    return _start(per_id, count_ids, f"counts_{mode}", place, trigger, "update")
+    return start(per_id, count_ids, f"counts_{mode}", place, trigger, "update")
 
 
 def _reports_for_seqs(spark: SparkSession, out: str, messages: DataFrame, station: str) -> DataFrame:
@@ -202,7 +223,7 @@ def _reports_for_seqs(spark: SparkSession, out: str, messages: DataFrame, statio
     return spark.read.parquet(f"{out}/reports").where(F.col("batch_id").isin(batches)).drop("batch_id")
 
 
-def _reports_for_event_days(spark: SparkSession, out: str, timed: DataFrame) -> DataFrame:
+def reports_for_event_days(spark: SparkSession, out: str, timed: DataFrame) -> DataFrame:
     """Stored reports that incidents with an ``event_day`` can match by event time, exactly.
 
     Those are the reports of the days from the earliest to the latest event
@@ -239,11 +260,11 @@ def streamed_counts(spark: SparkSession, out: str, mode: str = "consistent",
     ``since`` leaves out incidents and reports of earlier days.
     """
     if mode != "consistent":
-        deltas = _read_table(spark, f"{out}/deltas_{mode}", "year int, condition string, incidents bigint, days bigint")
+        deltas = read_table(spark, f"{out}/deltas_{mode}", "year int, condition string, incidents bigint, days bigint")
         return deltas.groupBy("year", "condition").agg(F.sum("incidents").cast("bigint").alias("incidents"),
                                                        F.sum("days").cast("bigint").alias("days"))
-    deltas = _read_table(spark, f"{out}/deltas_{mode}", "event_day date, condition string, incidents bigint")
-    days = _read_table(spark, f"{out}/report_days", "report_date date, condition string")
+    deltas = read_table(spark, f"{out}/deltas_{mode}", "event_day date, condition string, incidents bigint")
+    days = read_table(spark, f"{out}/report_days", "report_date date, condition string")
     if since is not None:
         deltas = deltas.where(F.col("event_day") >= F.lit(since))
         days = days.where(F.col("report_date") >= F.lit(since))
@@ -257,7 +278,7 @@ def streamed_counts(spark: SparkSession, out: str, mode: str = "consistent",
 def rejects(spark: SparkSession, out: str) -> DataFrame:
     """All rejected messages written by both decode jobs."""
     schema = "stream string, seq bigint, arrived_at timestamp, value string, reason string"
-    parts = [_read_table(spark, f"{out}/rejects/{kind}", schema) for kind in ("incident", "report")]
+    parts = [read_table(spark, f"{out}/rejects/{kind}", schema) for kind in ("incident", "report")]
     return parts[0].unionByName(parts[1])
 
 
