@@ -57,6 +57,19 @@ def test_temperature_quartiles_within_rank_error(spark, sf001):
             assert _rank_ok(sample, v, q)
 
 
+def _irls(x, y):
+    """Maximum-likelihood coefficients of a Poisson model with log link; the first column of x is 1."""
+    beta = np.zeros(x.shape[1])
+    beta[0] = np.log(y.mean())
+    for _ in range(100):
+        mu = np.exp(x @ beta)
+        step = np.linalg.solve(x.T @ (x * mu[:, None]), x.T @ (y - mu))
+        beta += step
+        if np.abs(step).max() < 1e-12:
+            break
+    return beta
+
+
 def test_poisson_coefficients_match_numpy_irls(spark, sf001):
     got = {r.term: r.coefficient for r in analysis.daily_count_poisson_regression(spark, sf001).collect()}
     rows = day_join.rows_with_incidents(batch.incidents(spark, sf001),
@@ -68,14 +81,28 @@ def test_poisson_coefficients_match_numpy_irls(spark, sf001):
     local = rows.where(complete).select("n", *[f"c_{t}" for t in terms]).toPandas()
     x = np.column_stack([np.ones(len(local))] + [local[f"c_{t}"].astype(float) for t in terms])
     y = local["n"].astype(float).to_numpy()
-    beta = np.zeros(x.shape[1])
-    beta[0] = np.log(y.mean())
-    for _ in range(100):
-        mu = np.exp(x @ beta)
-        step = np.linalg.solve(x.T @ (x * mu[:, None]), x.T @ (y - mu))
-        beta += step
-        if np.abs(step).max() < 1e-12:
-            break
+    beta = _irls(x, y)
     want = dict(zip(["intercept"] + terms, beta))
     for t, v in want.items():
         assert abs(got[t] - v) < 1e-6 * max(1.0, abs(v)), t
+
+
+def test_forecast_matches_numpy_irls_on_earlier_years(spark, sf001):
+    rows = day_join.rows_with_incidents(batch.incidents(spark, sf001),
+                                        day_join.station_rows(batch.observations(spark, sf001), "990417"))
+    days = rows.where("obs_date IS NOT NULL AND rain IS NOT NULL AND snow IS NOT NULL AND meantemperature IS NOT NULL "
+                      "AND NOT isnan(meantemperature) AND year <= 2023").select("obs_date", "year", "n", "rain", "snow", "meantemperature").toPandas()
+    dates, t = [d.timetuple() for d in days.obs_date], days.meantemperature.to_numpy()
+    x = np.column_stack([np.ones(len(days)), days.year - 2010, days.rain.astype(float), days.snow.astype(float),
+                         *[[d.tm_mon == m for d in dates] for m in range(2, 13)], *[[d.tm_wday == w for d in dates] for w in range(1, 7)],
+                         *[(t >= lo) & (t < hi) for lo, hi in ((32, 50), (50, 65), (65, 80), (80, np.inf))]]).astype(float)
+    early = (days.year < 2023).to_numpy()
+    beta = _irls(x[early], days.n.to_numpy(float)[early])
+    want = sorted(zip(days.obs_date[~early], days.n[~early], np.exp(x[~early] @ beta)))
+    got = sorted((r.obs_date, r.actual, r.expected) for r in analysis.forecast_daily_incidents(spark, sf001, year=2023).collect())
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    np.testing.assert_allclose([g[2] for g in got], [w[2] for w in want], rtol=1e-6)
+
+
+def test_forecast_without_earlier_days(spark, sf001):
+    assert {r.expected for r in analysis.forecast_daily_incidents(spark, sf001, year=2001).collect()} == {None}
