@@ -7,15 +7,16 @@ whole incident stream in one partition.
 
 This operator never windows the left (large) side:
 
-1. Right rows become validity intervals: row r holds from its own order key
-   to the key of the next right row of the same key column (found per
-   (key, bucket) of the right side only, see ``operators.ordering``).
-2. Bounded intervals are spread over fixed-width buckets of the order key
-   (one row per bucket they touch), giving a table bounded by
-   right rows + buckets spanned.
-3. Left rows equi-join that table on (key, bucket) plus the range test.  The
-   table's size is measured before it is broadcast; beyond the bound, the join
-   shuffles and adaptive skew handling splits hot buckets.
+1. Of right rows with the same key and order key only the last one is kept, and
+   they become validity intervals: row r holds from its own order key to that of
+   the next right row of the same key column (found block by block, see
+   ``operators.ordering``).
+2. Bounded intervals are spread over buckets of the order key (one row per bucket
+   they touch).  Buckets are cut by count, so that a burst of right rows has as
+   many buckets as it needs.
+3. Left rows equi-join that table on (key, bucket) plus the range test.  It is
+   broadcast if its counted rows are few; otherwise adaptive execution decides, and
+   splits hot buckets.
 4. The last, open-ended interval of each key is matched by a second join
    against one row per key.
 
@@ -27,56 +28,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormtally.operators.joins import BROADCAST_MAX_ROWS
-from stormtally.operators.ordering import with_next
+from stormtally.operators.joins import broadcast_if_bounded
+from stormtally.operators.ordering import scale_of, with_next
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
               right_order: Column, right_tiebreak: Column | None, payload: list[str],
-              bucket_width: int | None = None, strict: bool = False, prefix: str = "r_",
-              rows_per_bucket: int = 4) -> DataFrame:
+              strict: bool = False, prefix: str = "r_", rows_per_bucket: int = 4) -> DataFrame:
     """Left rows with the payload of their as-of right row (NULLs when there is none).
 
     ``left_order`` / ``right_order`` are comparable long keys (e.g. a sequence
     number, or a timestamp in microseconds).  With ``strict`` the right row
     must be strictly before the left row (``right < left``), otherwise at or
     before it (``right <= left``).  Among right rows with the same order key
-    the one with the greatest ``right_tiebreak`` wins.  ``bucket_width`` is in
-    order-key units; by default it is chosen so that a bucket holds about
-    ``rows_per_bucket`` right rows.
-
-    One small aggregate over the right rows (count, range, keys) bounds the
-    size of both right-side tables; they are broadcast only under the bound.
+    the one with the greatest ``right_tiebreak`` wins; without one, order keys must
+    differ.  A bucket holds about ``rows_per_bucket`` right rows, which each left row
+    is compared with.
     """
-    order = [F.col("_start")] + ([F.col("_tie")] if right_tiebreak is not None else [])
     r = right.select(F.col(key).alias("_key"), right_order.alias("_start"),
                      *([right_tiebreak.alias("_tie")] if right_tiebreak is not None else []),
                      F.struct(*[F.col(c).alias(f"{prefix}{c}") for c in payload]).alias("_r"))
     r = r.where(F.col("_key").isNotNull() & F.col("_start").isNotNull())
-    stats = r.agg(F.count(F.lit(1)).alias("n"), F.min("_start").alias("lo"), F.max("_start").alias("hi"),
-                  F.approx_count_distinct("_key").alias("keys")).first()
-    n, keys = stats["n"], stats["keys"]
-    span = (stats["hi"] - stats["lo"]) if n else 0
-    w = int(bucket_width) if bucket_width else max(1, span * rows_per_bucket // max(1, n) + 1)
-    # Bounded intervals: one row per right row plus one per bucket boundary
-    # crossed (at most span / w per key); the tail holds one row per key.
-    key_bound = int(keys * 1.05) + 1
-    bounded_bound = n + (span // w + 2) * key_bound
-    tail_bound = key_bound
-    # The next right row's key closes each interval; found per (key, bucket)
-    # so that one busy key is not sorted in a single task.
-    intervals = with_next(r, "_key", order, F.col("_start"), w,
-                          F.floor(F.col("_start") / w).cast("bigint"), "_end")
+    scale = scale_of(r, "_key", F.col("_start"), rows_per_bucket)
+    if right_tiebreak is not None:
+        r = r.groupBy("_key", "_start").agg(F.max_by("_r", "_tie").alias("_r"))
+    intervals = with_next(r, "_key", [F.col("_start")], F.col("_start"), scale.block(F.col("_start")), "_end")
 
     bounded = (intervals.where(F.col("_end").isNotNull())
-               .withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_start") / w).cast("bigint"),
-                                                           F.floor(F.col("_end") / w).cast("bigint"))))
+               .withColumn("_bucket", F.explode(F.sequence(scale.bucket(F.col("_start")), scale.bucket(F.col("_end")))))
                .select("_key", "_bucket", "_start", "_end", "_r"))
     tail = intervals.where(F.col("_end").isNull()).select(
         F.col("_key").alias("_tkey"), F.col("_start").alias("_tstart"), F.col("_r").alias("_tr"))
 
-    lhs = left.withColumn("_k", left_order).withColumn(
-        "_lbucket", F.floor(F.col("_k") / w).cast("bigint"))
+    lhs = left.withColumn("_k", left_order).withColumn("_lbucket", scale.bucket(F.col("_k")))
     if strict:
         in_bounded = (F.col("_start") < F.col("_k")) & (F.col("_k") <= F.col("_end"))
         in_tail = F.col("_tstart") < F.col("_k")
@@ -84,14 +68,11 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_order: Column,
         in_bounded = (F.col("_start") <= F.col("_k")) & (F.col("_k") < F.col("_end"))
         in_tail = F.col("_tstart") <= F.col("_k")
 
-    if bounded_bound <= BROADCAST_MAX_ROWS:
-        bounded = F.broadcast(bounded)
-    if tail_bound <= BROADCAST_MAX_ROWS:
-        tail = F.broadcast(tail)
+    bounded = broadcast_if_bounded(bounded, scale.spread_rows)
     joined = lhs.join(bounded,
                       (F.col(key) == F.col("_key")) & (F.col("_lbucket") == F.col("_bucket")) & in_bounded,
                       "left")
-    joined = joined.join(tail, (F.col(key) == F.col("_tkey")) & in_tail, "left")
+    joined = joined.join(broadcast_if_bounded(tail, scale.keys), (F.col(key) == F.col("_tkey")) & in_tail, "left")
     matched = F.coalesce(F.col("_r"), F.col("_tr"))
     keep = [c for c in left.columns]
     return joined.select(*keep, *[matched[f"{prefix}{c}"].alias(f"{prefix}{c}") for c in payload])

@@ -19,3 +19,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A side whose size follows from a bound of its rows is broadcast up to so many bytes.
+BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_bounded(df: DataFrame, rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast if ``rows`` of its rows, which it can't exceed, stay below BROADCAST_BYTES.
+
+    Texts are taken to be short codes.  Otherwise adaptive execution decides from the
+    size that it measures.
+    """
+    width = df._jdf.schema().defaultSize() + 16
+    return F.broadcast(df) if rows * width <= BROADCAST_BYTES else df

@@ -26,46 +26,26 @@ def latest_per_station(reports: DataFrame) -> DataFrame:
     return reports.groupBy("station").agg(latest.alias("r")).select("station", "r.*")
 
 
-def seq_bucket_width(reports: DataFrame, per_bucket: int = 4) -> int:
-    """Bucket width in sequence units holding about ``per_bucket`` reports.
-
-    Computed from three scalars of the report stream (min, max, count).
-    """
-    row = reports.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
-                      F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
-        return 1
-    return max(1, int((row["hi"] - row["lo"]) * per_bucket // max(1, row["n"])) + 1)
-
-
 def with_event_time(incidents: DataFrame) -> DataFrame:
     """Add ``event_time``: the strictly valid incident date read as UTC, else NULL."""
     return incidents.withColumn("event_time", strict_timestamp("crime_date"))
 
 
-def enrich_by_event_time(incidents: DataFrame, reports: DataFrame, station: str,
-                         bucket_micros: int | None = None) -> DataFrame:
+def enrich_by_event_time(incidents: DataFrame, reports: DataFrame, station: str) -> DataFrame:
     """Each incident (with ``event_time``) and the station's report with the greatest
-    (arrived_at, seq) at or before its event time; report columns prefixed ``r_``.
-
-    By default the time buckets are sized from the reports (about four per
-    bucket), so each incident probes only a few candidate intervals however
-    often the station reports.
-    """
+    (arrived_at, seq) at or before its event time; report columns prefixed ``r_``."""
     left = incidents.withColumn("_station", F.lit(station))
     right = reports.where(F.col("station") == F.lit(station)).withColumnRenamed("station", "_station")
     out = asof_join(left, right, "_station", micros(F.col("event_time")), micros(F.col("arrived_at")),
-                    F.col("seq"), REPORT_PAYLOAD, bucket_micros, strict=False)
+                    F.col("seq"), REPORT_PAYLOAD)
     return out.drop("_station")
 
 
-def enrich_by_arrival(incidents: DataFrame, reports: DataFrame, station: str,
-                      bucket_width: int | None = None) -> DataFrame:
+def enrich_by_arrival(incidents: DataFrame, reports: DataFrame, station: str) -> DataFrame:
     """Each incident and the station's report with the greatest seq below its own."""
     right = reports.where(F.col("station") == F.lit(station)).withColumnRenamed("station", "_station")
     left = incidents.withColumn("_station", F.lit(station))
-    out = asof_join(left, right, "_station", F.col("seq"), F.col("seq"), None, REPORT_PAYLOAD,
-                    bucket_width, strict=True)
+    out = asof_join(left, right, "_station", F.col("seq"), F.col("seq"), None, REPORT_PAYLOAD, strict=True)
     return out.drop("_station")
 
 

@@ -16,6 +16,7 @@ from stormtally.functions.messages import decode_incidents, decode_reports, reje
 from stormtally.operators import day_join
 from stormtally.operators import streams as ops
 from stormtally.operators.observations import MAIN_STATION, before_day
+from stormtally.operators.ordering import scale_of, with_previous
 from stormtally.plans import feed
 from stormtally.plans.batch import incidents as incident_lines, observations, yearly_long_before
 from stormtally.functions.dates import strict_day, strict_timestamp
@@ -179,14 +180,12 @@ def late_incident_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: reports, last arrival and the longest silence between consecutive reports.
 
-    Consecutive reports (by seq) are paired per (station, seq bucket), so a
-    station sending most reports is not ordered in a single task.
+    Consecutive reports (by seq) are paired block by block, so a station sending
+    most reports is not ordered in a single task.
     """
-    from stormtally.operators.ordering import with_previous
     reps = _reports(spark, tables_dir).select("station", "seq", "arrived_at")
-    width = ops.seq_bucket_width(reps, per_bucket=256)
-    paired = with_previous(reps, "station", [F.col("seq")], F.unix_micros("arrived_at"), width,
-                           F.floor(F.col("seq") / width).cast("bigint"), "prev_us")
+    seq = F.col("seq")
+    paired = with_previous(reps, "station", [seq], F.unix_micros("arrived_at"), scale_of(reps, "station", seq).block(seq), "prev_us")
     gaps = paired.withColumn("gap_us", F.unix_micros("arrived_at") - F.col("prev_us"))
     return gaps.groupBy("station").agg(
         F.count(F.lit(1)).alias("reports"), F.max("arrived_at").alias("last_arrived_at"),

@@ -11,20 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormtally.functions.messages import decode_incidents, decode_reports
+from stormtally.operators import ordering
 from stormtally.operators import streams as ops
 from stormtally.operators.asof import asof_join
 
 
-@pytest.mark.parametrize("strict, width", [(False, 7), (True, 7), (False, 1000), (True, 3)])
-def test_asof_join_matches_brute_force(spark, strict, width):
-    rnd = random.Random(7 + width + strict)
+@pytest.mark.parametrize("strict, per_bucket", [(False, 4), (True, 4), (False, 1000), (True, 1)])
+def test_asof_join_matches_brute_force(spark, strict, per_bucket, monkeypatch):
+    monkeypatch.setattr(ordering, "PIECES", 8)
+    monkeypatch.setattr(ordering, "BLOCK", 3)
+    rnd = random.Random(7 + per_bucket + strict)
     seqs = rnd.sample(range(10_000), 260)
     right = [(rnd.choice("AB"), rnd.randrange(0, 200), seqs[i], i) for i in range(60)]
     left = [(rnd.choice("ABC"), rnd.randrange(-20, 230), seqs[60 + i]) for i in range(200)]
     left.append(("A", None, 10_001))
     rdf = spark.createDataFrame(right, "k string, t bigint, seq bigint, payload int")
     ldf = spark.createDataFrame(left, "k string, t bigint, lseq bigint")
-    got = asof_join(ldf, rdf, "k", F.col("t"), F.col("t"), F.col("seq"), ["payload"], width, strict)
+    got = asof_join(ldf, rdf, "k", F.col("t"), F.col("t"), F.col("seq"), ["payload"], strict, rows_per_bucket=per_bucket)
     got = {r.lseq: r.r_payload for r in got.collect()}
 
     def brute(k, t):
