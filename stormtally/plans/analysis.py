@@ -20,6 +20,7 @@ from stormtally.functions.dates import strict_day
 from stormtally.functions.text import hashed_id
 from stormtally.plans.batch import incidents, observations, yearly_long
 from stormtally.plans.feed import incident_updates
+from stormtally.plans.published import counted_versions
 from stormtally.sources.tables import read_table
 
 # Predictors of the Poisson model, baseline bands (visibility_clean,
@@ -403,10 +404,9 @@ def rates_by_nearest_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     obs = observations(spark, tables_dir)
     days = with_conditions(obs, BATCH).withColumn("year", F.col("year").cast("int"))
-    version = F.struct("updated_at", "version_id")
-    last = (incident_updates(spark, tables_dir).where(F.col("id").isNotNull()).groupBy("id")
-            .agg(F.max_by(F.struct("date", "latitude", "longitude"), version).alias("r")).select("r.*"))
-    placed = (last.select(strict_day("date").alias("obs_date"), "latitude", "longitude").where(F.col("obs_date").isNotNull())
+    last = counted_versions(incident_updates(spark, tables_dir).where(F.col("id").isNotNull()),
+                            {"obs_date": strict_day("date"), "latitude": F.col("latitude"), "longitude": F.col("longitude")})
+    placed = (last.where(F.col("obs_date").isNotNull())
               .groupBy("obs_date", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n")))
     used = read_table(spark, tables_dir, "stations").join(obs.select("station").distinct(), "station", "left_semi")
     per_day = nearest_station(placed, used).groupBy("station", "obs_date").agg(F.sum("n").alias("n"))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stormtally.operators import cells as cell_ops
 from stormtally.operators.observations import MAIN_STATION
-from stormtally.plans import batch, quality, serving
+from stormtally.plans import batch, influence, quality, serving
 from stormtally.plans.quality import split_incidents
 from stormtally.sources.keyed_table import KeyedTable, replace_by
-from stormtally.sources.tables import overwrite_table, read_incident_pages
+from stormtally.sources.tables import overwrite_table, read_incident_pages, table_path
 
 
 def load_incident_pages(spark: SparkSession, pages: str, out: str) -> DataFrame:
@@ -88,6 +88,13 @@ def live_rates(spark: SparkSession, store: str, year: str | int) -> DataFrame:
     return serving.rates_of_year(read_store(spark, store), year)
 
 
+def store_filled_weather(spark: SparkSession, tables_dir: str, out: str, station: str = MAIN_STATION) -> DataFrame:
+    """Write the station's completed weather as the ``observations`` table of the folder ``out``."""
+    rows = influence.as_observations(influence.fill_missing_weather(spark, tables_dir, station), station)
+    overwrite_table(rows, table_path(out, "observations"))
+    return batch.observations(spark, out)
+
+
 def write_complete_incidents(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Write typed incidents that have both a date and a type."""
     overwrite_table(batch.load_complete_incidents(spark, tables_dir), f"{out}/incidents")

@@ -636,7 +636,81 @@ SELECT coalesce(i.year, o.year) AS year, coalesce(incidents, 0) AS incidents, co
   coalesce(joined, 0) AS joined, coalesce(unmatched, 0) AS unmatched, coalesce(joined, 0) > 0 AS in_view
 FROM i FULL JOIN o ON i.year = o.year LEFT JOIN p ON p.year = coalesce(i.year, o.year)"""
 
+_LABEL = r"nullif(upper(regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')), '')"
+
+CORRECT_LIVE_COUNTS_SQL = f"""WITH {S_ROWS},
+last AS (SELECT * FROM incident_updates WHERE id IS NULL UNION ALL SELECT * FROM incident_updates WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, version_id DESC) = 1),
+v AS (SELECT {_LABEL.format(c='primary_type')} AS primary_type, CAST({_ts('date')} AS DATE) AS d FROM last),
+crime AS (SELECT year, v.primary_type, {_count_filters('', 'crime')} FROM v JOIN s_rows ON v.d = obs_date GROUP BY ALL),
+days AS (SELECT year, {_count_filters('', 'count')} FROM s_rows GROUP BY ALL),
+wide AS (SELECT * FROM crime JOIN days USING (year))
+SELECT *, incidents / days AS rate FROM ({_long('wide', 'year, primary_type', 'crime', 'count')}) WHERE incidents > 0"""
+
+NOWCAST_RECENT_INCIDENTS_SQL = f"""WITH u AS (SELECT *, CAST(timezone('UTC', updated_at) AS DATE) AS seen FROM incident_updates),
+first AS (SELECT * FROM u WHERE id IS NULL UNION ALL SELECT * FROM u WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at, version_id) = 1),
+r AS (SELECT CAST({_ts('date')} AS DATE) AS d, seen - CAST({_ts('date')} AS DATE) AS delay FROM first),
+k AS (SELECT unnest(range(30)) AS k),
+f AS (SELECT k, count(*) FILTER (WHERE delay <= k + 1) / nullif(count(*) FILTER (WHERE delay <= k), 0) AS f FROM k JOIN r
+  ON d >= (SELECT min(seen) FROM u) AND d <= DATE '2024-12-01' - CAST(k AS INTEGER) - 1 AND delay BETWEEN 0 AND 30 GROUP BY k),
+days AS (SELECT DATE '2024-12-01' - CAST(k AS INTEGER) AS d, k AS age FROM k),
+c AS (SELECT days.d, age, count(delay) FILTER (WHERE delay <= age) AS published, count(delay) AS eventual
+  FROM days LEFT JOIN r ON r.d = days.d AND delay BETWEEN 0 AND 30 GROUP BY ALL)
+SELECT d AS incident_date, published, published * (SELECT CASE WHEN count(f) = 30 - age THEN product(f) END FROM f WHERE k >= age) AS expected,
+  eventual FROM c"""
+
+RATE_INFLUENCE_BY_DAY_SQL = f"""WITH {S_ROWS}, {INC_DAYS}, {PAIRS},
+o AS ({' UNION ALL '.join(f"SELECT year, obs_date, '{c}' AS condition FROM s_rows WHERE c_{c}" for c in _CONDS)}),
+p AS ({' UNION ALL '.join(f"SELECT year, obs_date, '{c}' AS condition FROM pairs WHERE c_{c}" for c in _CONDS)}),
+od AS (SELECT year, condition, obs_date, count(*) AS d FROM o GROUP BY ALL),
+pd AS (SELECT year, condition, obs_date, count(*) AS i FROM p GROUP BY ALL),
+t AS (SELECT year, condition, sum(d) AS days, coalesce(sum(i), 0) AS incidents FROM od LEFT JOIN pd USING (year, condition, obs_date) GROUP BY ALL),
+x AS (SELECT year, condition, obs_date, (incidents - coalesce(i, 0)) / (days - d) AS rate_without,
+    abs(days * coalesce(i, 0) - incidents * d) / (days - d) AS change
+  FROM od LEFT JOIN pd USING (year, condition, obs_date) JOIN t USING (year, condition) WHERE days > d AND obs_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY year, condition ORDER BY round(change, 9) DESC, obs_date) = 1)
+SELECT year, condition, CAST(incidents AS BIGINT) AS incidents, CAST(days AS BIGINT) AS days, incidents / days AS rate, obs_date AS top_date, rate_without
+FROM t LEFT JOIN x USING (year, condition) WHERE year IN (SELECT year FROM pairs)"""
+
+RATES_BY_SPELL_DAY_SQL = f"""WITH RECURSIVE {S_ROWS}, {INC_DAYS},
+n AS (SELECT d, count(*) AS n FROM inc WHERE d IS NOT NULL GROUP BY d),
+o AS (SELECT DISTINCT obs_date AS d FROM s_rows WHERE obs_date IS NOT NULL),
+u AS (SELECT date_trunc('month', o.d) AS month, avg(coalesce(n, 0)) AS usual FROM o LEFT JOIN n USING (d) GROUP BY 1),
+met AS ({' UNION '.join(f"SELECT obs_date AS d, '{c}' AS condition FROM s_rows WHERE c_{c} AND obs_date IS NOT NULL" for c in _CONDS)}),
+spell AS (SELECT condition, d, 1 AS spell_day FROM met m
+    WHERE NOT EXISTS (SELECT 1 FROM met b WHERE b.condition = m.condition AND b.d = m.d - 1)
+  UNION ALL SELECT m.condition, m.d, spell_day + 1 FROM spell s JOIN met m ON m.condition = s.condition AND m.d = s.d + 1)
+SELECT condition, spell_day, count(*) AS days, CAST(sum(coalesce(n, 0)) AS BIGINT) AS incidents, sum(coalesce(n, 0)) / count(*) AS rate,
+  sum(coalesce(n, 0)) / nullif(sum(usual), 0) AS relative
+FROM spell LEFT JOIN n USING (d) JOIN u ON u.month = date_trunc('month', spell.d) GROUP BY 1, 2"""
+
+_VALID_MEASURES = {"temperature": 9999, "visibility": 999, "windspeed": 999}
+
+
+def _filled(name: str, source: str, value: str) -> str:
+    return (f"{name} AS (SELECT obs_date, station AS {name}_station, {value} FROM {source} JOIN near USING (station) "
+            f"QUALIFY row_number() OVER (PARTITION BY obs_date ORDER BY km, station) = 1)")
+
+
+FILL_MISSING_WEATHER_SQL = f"""WITH o AS (SELECT *, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS obs_date FROM observations),
+near AS (SELECT '990417' AS station, -1.0 AS km UNION ALL
+  SELECT s.station, round(6371 * {_DISTANCE}, 6) AS km FROM stations i JOIN stations s ON i.station = '990417' AND s.station <> '990417'
+  WHERE {_VALID_PLACE.format(t='i')} AND {_VALID_PLACE.format(t='s')} AND km <= 100),
+{', '.join(f"""{m}_by AS (SELECT station, obs_date, avg(v) AS mean_{m} FROM (SELECT DISTINCT station, obs_date, mean{m} AS v FROM o
+  WHERE isfinite(mean{m}) AND mean{m} < {top}) GROUP BY ALL), {_filled(m, f'{m}_by', f'mean_{m}')}""" for m, top in _VALID_MEASURES.items())},
+flags_by AS (SELECT station, obs_date, {', '.join(f'bool_or({f}) AS {f}' for f in _FLAGS)} FROM o
+  WHERE {' AND '.join(f'{f} IS NOT NULL' for f in _FLAGS)} GROUP BY ALL), {_filled('flags', 'flags_by', ', '.join(_FLAGS))},
+dates AS (SELECT CAST(unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY)) AS DATE) AS obs_date FROM o WHERE station = '990417')
+SELECT obs_date, {', '.join(f'mean_{m}, {m}_station' for m in _VALID_MEASURES)}, {', '.join(_FLAGS)}, flags_station FROM dates
+{' '.join(f'LEFT JOIN {m} USING (obs_date)' for m in (*_VALID_MEASURES, 'flags'))}"""
+
 ALL_NAMES = {
+    "correct_live_counts": "CORRECT_LIVE_COUNTS_SQL",
+    "nowcast_recent_incidents": "NOWCAST_RECENT_INCIDENTS_SQL",
+    "rate_influence_by_day": "RATE_INFLUENCE_BY_DAY_SQL",
+    "rates_by_spell_day": "RATES_BY_SPELL_DAY_SQL",
+    "fill_missing_weather": "FILL_MISSING_WEATHER_SQL",
     "rebuild_speed_view": "REBUILD_SPEED_VIEW_SQL",
     "poll_incidents_by_publication": "POLL_INCIDENTS_BY_PUBLICATION_SQL",
     "rates_by_nearest_station": "RATES_BY_NEAREST_STATION_SQL",

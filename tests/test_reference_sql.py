@@ -7,10 +7,10 @@ import os
 import pytest
 
 from conftest import duck_run, normalize_rows, tables_root
-from stormtally.plans import analysis, batch, feed, quality, reference_sql, serving, stages, streams
+from stormtally.plans import analysis, batch, feed, influence, published, quality, reference_sql, serving, stages, streams
 
 QUERIES = {}
-for module in (batch, analysis, quality, serving, stages, streams, feed):
+for module in (batch, analysis, influence, published, quality, serving, stages, streams, feed):
     for name in reference_sql.ALL:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
