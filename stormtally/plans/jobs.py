@@ -138,9 +138,13 @@ def serving_view(spark: SparkSession, batch_out: str, stream_out: str) -> DataFr
     counts twice.  Both must be of the same station.  While the view holds no
     rows, everything streamed counts.
     """
-    from stormtally.streaming.jobs import streamed_counts
+    from stormtally.streaming.jobs import REPORT_DAYS, read_table, streamed_counts
     stored = spark.read.parquet(f"{batch_out}/yearly_long")
     cutoff = stored.agg(F.max("cutoff")).first()[0]
+    streamed = read_table(spark, f"{stream_out}/report_days", REPORT_DAYS)
+    stations = [r.station for r in stored.select("station").union(streamed.select("station")).distinct().limit(3).collect()]
+    if len(stations) > 1:
+        raise ValueError(f"the batch view and the stream are of different stations: {sorted(stations)}")
     both = stored.select("year", "condition", "incidents", "days").unionByName(
         streamed_counts(spark, stream_out, since=cutoff))
     return both.groupBy("year", "condition").agg(F.sum("incidents").cast("bigint").alias("incidents"),

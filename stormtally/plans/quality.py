@@ -68,10 +68,13 @@ def quarantine_bad_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_incident_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids on two or more lines: copies, distinct versions and distinct files.
 
-    Lines are first reduced to distinct (id, version, file) with counts, then
-    grouped by id; both steps combine map-side, so a hot id is never gathered.
+    Ids alone are counted first, so only lines of repeated ids are looked at in full.
+    Those are reduced to distinct (id, version, file) with counts, then grouped by id;
+    all steps combine map-side, so a hot id is never gathered.
     """
     raw = incidents(spark, tables_dir).withColumn("id", parse_long("id")).where(F.col("id").isNotNull())
+    repeated = raw.groupBy("id").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 1).select("id")
+    raw = raw.join(repeated, "id", "left_semi")
     per_version_file = (raw.groupBy("id", "date", "primary_type", "location_description", "source_file")
                         .agg(F.count(F.lit(1)).alias("copies")))
     per_version = (per_version_file.groupBy("id", "date", "primary_type", "location_description")
@@ -80,7 +83,7 @@ def duplicate_incident_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = per_version.groupBy("id").agg(F.sum("copies").cast("bigint").alias("copies"),
                                              F.count(F.lit(1)).alias("versions"))
     files = per_file.groupBy("id").agg(F.count(F.lit(1)).alias("files"))
-    return versions.where(F.col("copies") > 1).join(files, "id").select("id", "copies", "versions", "files")
+    return versions.join(files, "id").select("id", "copies", "versions", "files")
 
 
 def dedupe_incidents(raw: DataFrame) -> DataFrame:

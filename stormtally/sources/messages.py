@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,12 +35,24 @@ def read_topic_files(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+def arrival_number() -> Column:
+    """A number for each Kafka message that rises with its broker timestamp, across topics and partitions.
+
+    Below the milliseconds come the end of the offset and of the partition number, which
+    tell apart messages of the same millisecond.
+    """
+    millis = F.unix_millis("timestamp")
+    return (F.shiftleft(millis, 22) + F.shiftleft(F.pmod(F.col("offset"), F.lit(1 << 14)), 8)
+            + F.pmod(F.col("partition"), F.lit(1 << 8)))
+
+
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, keyed_station: bool = False,
                      options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to a Kafka topic from its earliest offset (needs the Kafka connector).
 
-    ``seq`` is the message offset and ``arrived_at`` the broker timestamp; a
-    report's station is its message key.
+    ``arrived_at`` is the broker timestamp, and ``seq`` numbers messages in its order
+    (see ``arrival_number``), so that messages of several topics can be compared; let the
+    topics stamp messages on arrival.  A report's station is its message key.
     """
     configure(spark)
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -48,7 +60,7 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, keyed_statio
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     raw = reader.load()
-    cols = [F.col("offset").alias("seq"), F.col("timestamp").alias("arrived_at"),
+    cols = [arrival_number().alias("seq"), F.col("timestamp").alias("arrived_at"),
             F.col("value").cast("string").alias("value")]
     if keyed_station:
         cols.insert(2, F.col("key").cast("string").alias("station"))
@@ -58,3 +70,10 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, keyed_statio
 def write_messages(df: DataFrame, path: str, value: str = "value") -> None:
     """Publish one unkeyed message per row as lines of a text topic replay."""
     df.select(F.col(value).alias("value")).write.mode("append").text(path)
+
+
+def write_kafka_messages(df: DataFrame, servers: str, topic: str, value: str = "value",
+                         options: dict[str, str] | None = None) -> None:
+    """Publish one unkeyed Kafka message per row (needs the Kafka connector)."""
+    (df.select(F.col(value).alias("value")).write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).options(**(options or {})).save())

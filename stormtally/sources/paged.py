@@ -11,9 +11,11 @@ Options:
   put the column list and an ``$order`` on the id in it, so pages do not
   overlap (``file://`` URLs work for local page files);
 * ``page_size``: rows per page (default 50000);
-* ``total``: number of rows to extract.
+* ``total``: number of rows, as far as known.  The task of the last page goes on until a
+  page is not full, so rows added since are read too.
 
-Each page's header line is skipped; values stay text.
+Any other page that holds fewer rows than asked for fails the job, since rows would be
+missing.  Each page's header line is skipped; values stay text.
 """
 
 from __future__ import annotations
@@ -29,9 +31,9 @@ SCHEMA = "id string, date string, primary_type string, location_description stri
 
 
 class _Page(InputPartition):
-    def __init__(self, offset: int, limit: int):
+    def __init__(self, offset: int, last: bool):
         self.offset = offset
-        self.limit = limit
+        self.last = last
 
 
 class PagedCsvSource(DataSource):
@@ -53,20 +55,29 @@ class _PagedCsvReader(DataSourceReader):
         self.total = int(options["total"])
 
     def partitions(self):
-        return [_Page(o, min(self.page_size, self.total - o)) for o in range(0, self.total, self.page_size)]
+        offsets = range(0, max(self.total, 1), self.page_size)
+        return [_Page(offset, offset == offsets[-1]) for offset in offsets]
 
-    def read(self, partition: _Page):
-        url = self.url.format(offset=partition.offset, limit=partition.limit)
-        with urllib.request.urlopen(url) as response:
+    def _rows(self, offset: int) -> list[list[str]]:
+        with urllib.request.urlopen(self.url.format(offset=offset, limit=self.page_size)) as response:
             text = response.read().decode("utf-8")
         rows = csv.reader(io.StringIO(text), delimiter=",", quotechar='"', doublequote=True)
         next(rows, None)
-        for row in rows:
-            if not row:
-                continue
-            values = [(v if v != "" else None) for v in row[:4]]
-            values += [None] * (4 - len(values))
-            yield tuple(values)
+        return [row for row in rows if row]
+
+    def read(self, partition: _Page):
+        offset, full = partition.offset, True
+        while full:
+            rows = self._rows(offset)
+            full = len(rows) >= self.page_size
+            if not full and not partition.last:
+                raise ValueError(f"the page at offset {offset} holds {len(rows)} rows instead of {self.page_size}")
+            for row in rows:
+                values = [(v if v != "" else None) for v in row[:4]]
+                yield tuple(values + [None] * (4 - len(values)))
+            if not partition.last:
+                return
+            offset += self.page_size
 
 
 def read_paged(spark: SparkSession, url: str, total: int, page_size: int = 50000):

@@ -14,7 +14,7 @@ Tables written by the jobs (all Parquet, under the ``out`` folder given):
 * ``rejects``: undecodable messages of both topics with their reason;
 * ``report_spans``: first and last seq of each station's reports in a batch;
 * ``latest_reports``: one row per station, the last report (last write wins);
-* ``report_days``: distinct (report_date, condition) exposure rows;
+* ``report_days``: distinct (report_date, condition) exposure rows of the counted station;
 * ``incident_table``: one row per incident id, from its latest message;
 * ``deltas_consistent``: per batch, (event_day, condition, incidents) increments;
 * ``deltas_compat``: per batch, (year, condition, incidents, days) increments.
@@ -87,7 +87,8 @@ def start_report_job(spark: SparkSession, messages: DataFrame, out: str, station
         write_batch(dated, f"{out}/reports_by_day", batch_id, ("report_date",))
         write_batch(_last_report(dated, "station", "report_date"), f"{out}/report_day_last", batch_id)
         write_batch(rejected(df, "report"), f"{out}/rejects/report", batch_id)
-        write_batch(ops.report_day_conditions(reps, station, BATCH), f"{out}/report_days", batch_id)
+        write_batch(ops.report_day_conditions(reps, station, BATCH).withColumn("station", F.lit(station)),
+                    f"{out}/report_days", batch_id)
         write_batch(reps.groupBy("station").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")),
                      f"{out}/report_spans", batch_id)
         _register(df.sparkSession, out).merge(
@@ -252,6 +253,9 @@ def current_incidents(spark: SparkSession, out: str) -> DataFrame:
     return _incident_table(spark, out).read()
 
 
+REPORT_DAYS = "report_date date, condition string, station string"
+
+
 def streamed_counts(spark: SparkSession, out: str, mode: str = "consistent",
                     since: dt.date | None = None) -> DataFrame:
     """Counters accumulated by the counting job, one row per (year, condition) with a count.
@@ -264,7 +268,7 @@ def streamed_counts(spark: SparkSession, out: str, mode: str = "consistent",
         return deltas.groupBy("year", "condition").agg(F.sum("incidents").cast("bigint").alias("incidents"),
                                                        F.sum("days").cast("bigint").alias("days"))
     deltas = read_table(spark, f"{out}/deltas_{mode}", "event_day date, condition string, incidents bigint")
-    days = read_table(spark, f"{out}/report_days", "report_date date, condition string")
+    days = read_table(spark, f"{out}/report_days", REPORT_DAYS)
     if since is not None:
         deltas = deltas.where(F.col("event_day") >= F.lit(since))
         days = days.where(F.col("report_date") >= F.lit(since))

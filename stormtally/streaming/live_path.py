@@ -142,7 +142,7 @@ def _totals(spark: SparkSession, out: str, station: str) -> DataFrame:
     waiting = changes if since is None else changes.where(F.col("event_time") >= F.lit(since))
     both = jobs.read_table(spark, f"{out}/live_deltas", DELTAS).unionByName(_counted(spark, out, waiting, station))
     counts = both.groupBy(F.year("event_day").alias("year"), "condition").agg(F.sum("incidents").alias("incidents"))
-    return ops.with_stored_days(counts, jobs.read_table(spark, f"{out}/report_days", "report_date date, condition string"))
+    return ops.with_stored_days(counts, jobs.read_table(spark, f"{out}/report_days", jobs.REPORT_DAYS))
 
 
 def live_counts(spark: SparkSession, out: str, station: str = MAIN_STATION) -> DataFrame:

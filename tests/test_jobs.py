@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalize_rows
 from stormtally import schemas
 from stormtally.functions.messages import decode_incidents
-from stormtally.plans import batch, feed, jobs, quality, serving, streams
+from stormtally.plans import batch, feed, influence, jobs, quality, serving, streams
 from stormtally.sources.messages import read_topic_files
 from stormtally.streaming import jobs as stream_jobs
 
@@ -71,6 +72,10 @@ def test_serving_view_merges_batch_and_stream(spark, sf0001, scratch_dir):
     view = jobs.serving_view(spark, batch_out, stream_out)
     assert normalize_rows(view.collect()) == \
         normalize_rows(streams.serving_view_merge(spark, sf0001, cutoff="2024-07-01").collect())
+    jobs.rebuild_batch_view(spark, sf0001, f"{batch_out}-other", station="990418", cutoff="9999-01-01")
+    if spark.read.parquet(f"{batch_out}-other/yearly_long").count():
+        with pytest.raises(ValueError, match="different stations"):
+            jobs.serving_view(spark, f"{batch_out}-other", stream_out)
 
 
 def test_complete_incidents_table(spark, sf0001, scratch_dir):
@@ -86,3 +91,11 @@ def test_preview_runs_over_the_topic(spark, sf0001):
     q.awaitTermination()
     total = sum(p["numInputRows"] for p in q.recentProgress)
     assert total == spark.read.parquet(f"{sf0001}/report_messages.parquet").count()
+
+
+def test_filled_weather_is_read_by_the_batch_path(spark, sf0001, scratch_dir):
+    filled = jobs.store_filled_weather(spark, sf0001, scratch_dir)
+    assert set(filled.columns) == set(batch.observations(spark, sf0001).columns)
+    days = influence.fill_missing_weather(spark, sf0001).count()
+    assert filled.count() == days > 0
+    assert batch.exposure_by_year(spark, scratch_dir).selectExpr("sum(clear_count + fog_count)").first()[0] > 0

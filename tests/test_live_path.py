@@ -13,9 +13,9 @@ from conftest import normalize_rows
 from stormtally import schemas
 from stormtally.operators.cells import counter_cells
 from stormtally.plans import jobs as batch_jobs
-from stormtally.plans import streams
+from stormtally.plans import batch, published, streams
 from stormtally.sources.messages import read_topic_files
-from stormtally.streaming import jobs, live_path
+from stormtally.streaming import corrections, jobs, live_path
 
 ONCE = {"availableNow": True}
 
@@ -130,3 +130,15 @@ def test_replayed_batches_keep_the_laws_of_a_register(spark, sf0001):
     reports = streams.decode_report_stream(spark, sf0001).where("station = '990417'").withColumnRenamed("seq", "report_seq")
     columns = ["report_seq", "temperature", "visibility", "clear", "fog", "rain", "snow", "hail", "thunder", "tornado"]
     assert rows.select(*columns).where("report_seq IS NOT NULL").distinct().exceptAll(reports.select(*columns)).count() == 0
+
+
+def test_corrections_take_back_what_older_versions_added(spark, sf0001, scratch_dir):
+    updates = pq.read_table(f"{sf0001}/incident_updates.parquet")
+    schema = spark.read.parquet(f"{sf0001}/incident_updates.parquet").schema
+    os.makedirs(f"{scratch_dir}/updates")
+    for part in range(3):  # versions arrive out of order
+        pq.write_table(updates.take([i for i in range(updates.num_rows) if i % 3 == part]), f"{scratch_dir}/updates/{part}.parquet")
+        corrections.start_correction_job(spark, spark.readStream.schema(schema).parquet(f"{scratch_dir}/updates"), f"{scratch_dir}/out",
+                                         f"{scratch_dir}/ck", ONCE).awaitTermination()
+    assert normalize_rows(corrections.corrected_rates(spark, f"{scratch_dir}/out", batch.observations(spark, sf0001)).collect()) == \
+        normalize_rows(published.correct_live_counts(spark, sf0001).collect())

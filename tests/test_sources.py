@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stormtally.operators.streams import enrich_latest, latest_per_station
+from stormtally.sources.messages import arrival_number
 from stormtally.sources.paged import read_paged
 
 
@@ -27,6 +29,19 @@ def test_paged_extract_reads_every_page(spark, scratch_dir):
     got = sorted(tuple(r) for r in df.collect())
     want = sorted(tuple(v if v != "" else None for v in r) for r in rows)
     assert got == want
+    # Rows beyond the known total are read too; a short page in between is an error.
+    assert read_paged(spark, url, total=11, page_size=10).count() == 23
+    os.truncate(os.path.join(scratch_dir, "page_0.csv"), 300)
+    with pytest.raises(Exception, match="the page at offset 0 holds"):
+        read_paged(spark, url, total=23, page_size=10).collect()
+
+
+def test_arrival_numbers_follow_the_broker_time(spark):
+    """Made-up Kafka messages of two topics."""
+    rows = spark.createDataFrame([(5, 0, 1_000, "a"), (900_000, 3, 999, "b"), (6, 0, 1_000, "c"), (0, 1, 1_001, "d")],
+                                 "offset bigint, partition int, at bigint, name string")
+    numbered = rows.withColumn("timestamp", F.timestamp_millis("at")).withColumn("seq", arrival_number())
+    assert [r.name for r in numbered.orderBy("seq").collect()] == ["b", "a", "c", "d"]
 
 
 def test_enrich_latest_uses_the_current_register(spark):
