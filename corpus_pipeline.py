@@ -18,8 +18,9 @@ from stormtally.llm.storage import new_folder
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below the threshold by a classifier learned from the labelled ones."""
     labelled = queries.table(spark, sf_dir, "documents")
-    scored = toxicity.score(docs, queries.toxicity_model(labelled, sf_dir), name="toxicity")
-    return scored.where(F.col("toxicity") < queries.TOXIC).drop("toxicity")
+    name = "_".join(["toxicity", *docs.columns])  # unlike any column that the documents have
+    scored = toxicity.score(docs, queries.toxicity_model(labelled, sf_dir), name=name)
+    return scored.where(F.col(f"`{name}`") < queries.TOXIC).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -334,5 +334,5 @@ def drop_similar(docs: DataFrame, similarity: int = SIMILARITY, words: int = WOR
     without words and rows without a doc_id stay.
     """
     marked = similar_documents(docs, similarity, words)
-    dropped = marked.where("doc_id != component_id").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    dropped = marked.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -100,9 +100,11 @@ def secret_spans(text: str, identifiers: str = IDENTIFIERS) -> list[tuple[str, i
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
-    for begin, end in near_telling_words(text):
-        if not any(a < end and begin < b for _, a, b in known) and incompressible(text, begin, end, identifiers):
+    known, at, reach = sorted((a, b) for _, a, b in spans), 0, 0
+    for begin, end in near_telling_words(text):  # in order, like the known spans
+        while at < len(known) and known[at][0] < end:
+            at, reach = at + 1, max(reach, known[at][1])
+        if reach <= begin and incompressible(text, begin, end, identifiers):
             spans.append((NOVEL, begin, end))
     order = (*KNOWN, NOVEL)
     return sorted(spans, key=lambda s: (s[1], order.index(s[0])))

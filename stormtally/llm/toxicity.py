@@ -1,6 +1,7 @@
 """Toxicity scores from a classifier that doesn't mind which group a text mentions.
 
-The classifier is a logistic regression on the beginnings of words.  Texts that
+The classifier is a logistic regression on the beginnings of words, and on all parts
+of long ones, since some scripts and compounds have no gaps between words.  Texts that
 abuse people name them, so labelled data ties group names to toxicity.  To undo
 this, every labelled sentence that holds an identity term is paired with copies
 in which another term stands in its place, and a change of the score between the
@@ -38,7 +39,7 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 
 @dataclass(frozen=True)
 class Classifier:
-    """Weights by beginning of a word, and what a text without any of them has."""
+    """Weights by part of a word, and what a text without any of them has."""
 
     weights: dict[str, float]
     base: float
@@ -47,39 +48,48 @@ class Classifier:
         object.__setattr__(self, "_heads", {w[:SHORTEST] for w in self.weights})
 
     def score(self, text: str | None) -> float:
-        """0 to 1, higher for toxic texts; each beginning counts once, so length does not matter."""
-        words = {w for w in WORD.findall((text or "").lower()) if w[:SHORTEST] in self._heads}
-        total = self.base + sum(self.weights[b] for b in beginnings(words) & self.weights.keys())
+        """0 to 1, higher for toxic texts; each part counts once, so length does not matter."""
+        found = parts(set(WORD.findall((text or "").lower())), self._heads)
+        total = self.base + sum(self.weights[b] for b in found & self.weights.keys())
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def beginnings(words: Iterable[str]) -> set[str]:
-    """The first SHORTEST to LONGEST letters of each word."""
-    return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+def parts(words: Iterable[str], heads: set[str] | None = None, shortest: int = SHORTEST, longest: int = LONGEST) -> set[str]:
+    """The first ``shortest`` to ``longest`` letters of each word, and in words longer than LONGEST of each place.
+
+    With ``heads``, only those that begin with one of them.
+    """
+    found = set()
+    size = len(next(iter(heads))) if heads else 0
+    for word in words:
+        for at in range(len(word) - shortest + 1) if len(word) > LONGEST else (0,):
+            if heads is None or word[at:at + size] in heads:
+                found.update([word[at:at + n] for n in range(shortest, min(len(word) - at, longest) + 1)])
+    return found
 
 
 def swaps(text: str, groups: tuple[tuple[str, ...], ...]) -> Iterator[tuple[set[str], set[str]]]:
-    """Beginnings lost and gained when an identity term of a sentence gives way to another."""
+    """Parts lost and gained when an identity term of a sentence gives way to another."""
     line = {term: group for group in groups for term in group}
     if line.keys().isdisjoint(WORD.findall(text.lower())):
         return
     for sentence in SENTENCE.findall(text.lower()):
         words = set(WORD.findall(sentence))
         for term in words & line.keys():
-            others = beginnings(words - {term})
-            own = beginnings([term]) - others
+            others = parts(words - {term})
+            own = parts([term]) - others
             for other in line[term]:
                 if other != term:
-                    new = beginnings([other]) - others
+                    new = parts([other]) - others
                     yield own - new, new - own
 
 
 def fit(texts: list[str], labels: list[int], groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
-        penalty: float = 1.0, shrink: float = 1e-4, features: int = 20_000, rounds: int = 400) -> Classifier:
+        penalty: float = 1.0, shrink: float = 1e-5, rounds: int = 400) -> Classifier:
     """Fit to labelled texts (1: toxic).
 
-    Beginnings that stand in clearly more of the toxic texts become features, at
-    most ``features`` of them.  ``penalty`` weighs the squared score changes under
+    Parts of words that stand in clearly more of the toxic texts become features.
+    ``penalty`` weighs the squared score changes under
     swapped identity terms against the log loss, ``shrink`` the squared weights.
     """
     y = np.array(labels, float)
@@ -87,28 +97,33 @@ def fit(texts: list[str], labels: list[int], groups: tuple[tuple[str, ...], ...]
     if not n_toxic or not n_clean:
         return Classifier({}, float(np.log((n_toxic + 0.5) / (n_clean + 0.5))))
 
-    def own(text: str) -> set[str]:
-        return beginnings(set(WORD.findall(text.lower())))
-
-    # The beginnings of all texts would not fit into memory, those that several toxic ones share do.
-    counts: Counter[str] = Counter()
-    for text, label in zip(texts, labels):
-        if label:
-            counts.update(own(text))
-    toxic, clean = {b: n for b, n in counts.items() if n >= 3}, Counter()
-    del counts
+    def own(text: str, heads: set[str] | None, *lengths: int) -> set[str]:
+        return parts(set(WORD.findall(text.lower())), heads, *lengths)
+
+    def several(heads: set[str] | None, *lengths: int) -> dict[str, int]:
+        """Parts of these lengths that at least three toxic texts share, and how many do."""
+        counts: Counter[str] = Counter()
+        for text, label in zip(texts, labels):
+            if label:
+                counts.update(own(text, heads, *lengths))
+        return {part: n for part, n in counts.items() if n >= 3}
+
+    # The parts of all texts would not fit into memory.  A long one is shared only if its first letters are.
+    middle = (SHORTEST + LONGEST) // 2
+    toxic, clean = several(None, SHORTEST, middle), Counter()
+    if heads := {part for part in toxic if len(part) == middle}:
+        toxic |= several(heads, middle + 1, LONGEST)
     for text, label in zip(texts, labels):
         if not label:
-            clean.update(own(text) & toxic.keys())
+            clean.update(own(text, None) & toxic.keys())
 
     def clear(count: int, other: int) -> float:
         """Log odds ratio over its standard error."""
         ratio = np.log((count + 0.5) / (n_toxic + 1)) - np.log((other + 0.5) / (n_clean + 1))
         return ratio / np.sqrt(1 / (count + 0.5) + 1 / (other + 0.5))
 
-    ranked = sorted(((clear(n, clean[b]), b) for b, n in toxic.items()), reverse=True)
-    index = {b: i for i, (z, b) in enumerate(ranked[:features]) if z > 3}
-    row, column = np.array([(i, index[b]) for i, text in enumerate(texts) for b in own(text) & index.keys()] or np.zeros((0, 2)), int).T
+    index = {b: i for i, b in enumerate(sorted(b for b, n in toxic.items() if clear(n, clean[b]) > 3))}
+    row, column = np.array([(i, index[b]) for i, text in enumerate(texts) for b in own(text, None) & index.keys()] or np.zeros((0, 2)), int).T
     changes = Counter((tuple(sorted(index[b] for b in lost & index.keys())), tuple(sorted(index[b] for b in new & index.keys())))
                       for t in texts for lost, new in swaps(t, groups))
     changes.pop(((), ()), None)
