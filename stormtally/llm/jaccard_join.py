@@ -12,10 +12,15 @@ comparison, and two sets whose similarity to the same neighbour differs by more
 than the threshold allows can't link.  The lists are then walked once more for
 what remains, with blocks of entries skipped whose position in their sets rules
 out a large enough overlap.
+
+Every set also has a sketch: a row of bits of which each shingle flips one.  Two sets
+differ in at least as many shingles as their sketches do in bits, so most pairs of a
+crowded list are ruled out without their sets, and no link is.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,7 +35,7 @@ from stormtally.llm.storage import stored
 WORDS = 5
 SIMILARITY = 75
 #: Counters of the shingle frequencies; more only sharpen the order, and with it the speed.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 24
 COUNTER_ROWS = 64
 #: Bits of the filter for sets whose shingles are needed again.
 FILTER_BITS = 1 << 26
@@ -41,6 +46,8 @@ BLOCK = 256
 TEXTS_AT_ONCE = 1_000
 #: Central sets of each index list, and how many of them a set is compared with at first.
 CENTRES = 3
+#: Numbers of 64 bits that make up a set's sketch.
+SKETCH = [f"bits_{i}" for i in range(4)]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,29 +91,40 @@ def _node(shingles: np.ndarray) -> int:
     return hash(shingles.tobytes())
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the shingles that fall on each bit, as 64-bit numbers."""
+    bits = 64 * len(SKETCH)
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """How many documents hold a shingle, counted by its hash modulo COUNTERS, over all of ``docs``."""
+    """How common a shingle is, from 0 to 255, by its hash modulo COUNTERS.
+
+    A counter holds in how many of all ``docs`` its shingles stand; the result grows with its logarithm.
+    """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int32)
+        counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for shingles in shingle_sets(batch.column(0).to_pylist(), words):
                 np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
         rows = counts.reshape(COUNTER_ROWS, -1)
-        yield pa.record_batch([pa.array(range(COUNTER_ROWS)), pa.array([r.tobytes() for r in rows])],
+        yield pa.record_batch([pa.array(range(COUNTER_ROWS)), pa.array([zlib.compress(r.tobytes(), 1) for r in rows])],
                               names=["row", "counts"])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[row] = sums.get(row, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
-        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+                sums[row] = sums.get(row, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
+        levels = [np.minimum(16 * np.log2(1 + s), 255).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array(levels, pa.binary())],
                               names=["row", "counts"])
 
     schema = "row bigint, counts binary"
-    total = np.zeros((COUNTER_ROWS, COUNTERS // COUNTER_ROWS), np.int64)
+    total = np.zeros((COUNTER_ROWS, COUNTERS // COUNTER_ROWS), np.uint8)
     for row, counts in docs.select("text").mapInArrow(count, schema).repartition("row").mapInArrow(add, schema).collect():
-        total[row] = np.frombuffer(counts, np.int64)
+        total[row] = np.frombuffer(counts, np.uint8)
     return total.ravel()
 
 
@@ -114,15 +132,12 @@ def _index(docs: DataFrame, similarity: int, words: int) -> DataFrame:
     """The sets of all documents, and the index lists that hold more than one set.
 
     Rows with a ``shingle`` are entries of its list: the set's node, its size and
-    the shingle's position in it.  The others are documents: id, node and size.
+    the shingle's position in it.  The others are documents: id, node, size and sketch.
     """
-    counts = _frequencies(docs, words)
-    # Shingles of up to the average count are rare; from there each doubling is one level later.
-    levels = np.log2(np.maximum(1, counts / max(1.0, counts.mean()))).astype(np.uint8)
-    order = docs.sparkSession.sparkContext.broadcast(levels)
+    order = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
     parts = max(1, docs.count() // PART_DOCS)
-    names = ["part", "id", "node", "size", "shingle", "position", "entries"]
-    types = [pa.int64()] * 6 + [pa.binary()]
+    names = ["part", "id", "node", "size", "shingle", "position", "entries", *SKETCH]
+    types = [pa.int64()] * 6 + [pa.binary()] + [pa.int64()] * len(SKETCH)
 
     def rows(**columns) -> pa.RecordBatch:
         n = len(next(iter(columns.values())))
@@ -145,7 +160,8 @@ def _index(docs: DataFrame, similarity: int, words: int) -> DataFrame:
                 found.append(np.stack([first.view(np.int64), np.full(len(first), node), np.full(len(first), n),
                                        np.arange(len(first))]))
             own = np.arange(batch.num_rows) % parts  # spreads the documents' own rows
-            yield rows(part=own, id=batch.column(0), node=nodes, size=[len(s) for s in sets])
+            sketches = np.array([_sketch(s) for s in sets], np.int64).reshape(len(sets), len(SKETCH))
+            yield rows(part=own, id=batch.column(0), node=nodes, size=[len(s) for s in sets], **dict(zip(SKETCH, sketches.T)))
             if found:
                 all_found = np.concatenate(found, axis=1)
                 part = (all_found[0].view(np.uint64) >> np.uint64(20)) % np.uint64(parts)
@@ -172,7 +188,8 @@ def _index(docs: DataFrame, similarity: int, words: int) -> DataFrame:
                 some = at[start:start + 100_000]
                 yield rows(shingle=shingle[some], node=node[some], size=size[some], position=position[some])
 
-    schema = "part bigint, id bigint, node bigint, size bigint, shingle bigint, position bigint, entries binary"
+    schema = "part bigint, id bigint, node bigint, size bigint, shingle bigint, position bigint, entries binary, " + ", ".join(
+        f"{bits} bigint" for bits in SKETCH)
     packed = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(entries, schema)
     return stored(packed.repartition(parts, "part").mapInArrow(lists, schema).drop("part", "entries"), "shingle-index")
 
@@ -214,21 +231,25 @@ def _compared(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
         F.size("in_a") + F.size("in_b") - shared).alias("together")))
 
 
-def _lists_in_common(size: np.ndarray, other: np.ndarray, similarity: int) -> np.ndarray:
-    """In how many index lists two sets of these sizes stand together at least if they link.
+def _early_lists(size: np.ndarray, other: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """In how many index lists two sets of these sizes stand together early if they link, and what early means.
 
-    Of the shingles they share, in order, all but the last few lie within the
-    indexed part of both.
+    Of the shingles they share, in order, all but the last few lie within the indexed
+    part of both.  A quarter of these is asked for: each of them has so many shared ones
+    after it that it stands at least the second result before the end of either set.
+    Common shingles come late, so lists of common ones leave few pairs.
     """
     overlap = -(-similarity * (size + other) // (100 + similarity))
-    return overlap + similarity * np.maximum(size, other) // -100 + 1
+    indexed = overlap + similarity * np.maximum(size, other) // -100 + 1
+    asked = 1 + (indexed - 1) // 4
+    return asked, overlap - asked + 1
 
 
 def _open_pairs(run: np.ndarray, similarity: int) -> Iterator[np.ndarray]:
     """The pairs (a, b) of one index list that the answers so far leave open.
 
-    The list is sorted by size; its rows are node, size, position, root,
-    neighbour and similarity to the neighbour in millionths.
+    The list is sorted by size; its rows are node, size, position, root, neighbour,
+    similarity to the neighbour in millionths, and the sketch.
     """
     blocks = [run[:, s:s + BLOCK] for s in range(0, run.shape[1], BLOCK)]
     for i, a in enumerate(blocks):
@@ -239,15 +260,19 @@ def _open_pairs(run: np.ndarray, similarity: int) -> Iterator[np.ndarray]:
             overlap = min(a[1, -1], b[1, -1] - apart)
             if overlap * (100 + similarity) < similarity * (a[1, 0] + b[1, 0]):
                 continue  # their positions are too far apart
-            x, y = a[:, :, None], b[:, None, :]
+            x, y = a[:6, :, None], b[:6, None, :]
             overlap = np.minimum(x[2], y[2]) + np.minimum(x[1] - x[2], y[1] - y[2])
             possible = overlap * (100 + similarity) >= similarity * (x[1] + y[1])
             # Similarities to the same set bound the one between the two; what was compared is known.
             possible &= (x[4] != y[4]) | (np.abs(x[5] - y[5]) <= (100 - similarity) * 10_000 + 1)
             possible &= (x[3] != y[3]) & (x[4] != y[0]) & (y[4] != x[0])
             at_a, at_b = np.nonzero(possible)
-            yield np.vstack((np.sort(np.stack([a[0, at_a], b[0, at_b]]), axis=0),
-                             _lists_in_common(a[1, at_a], b[1, at_b], similarity)))
+            differing = np.bitwise_count((a[6:, at_a] ^ b[6:, at_b]).view(np.uint64)).sum(axis=0, dtype=np.int64)
+            kept = differing * (100 + similarity) <= (100 - similarity) * (a[1, at_a] + b[1, at_b])
+            lists, before_end = _early_lists(a[1, at_a], b[1, at_b], similarity)
+            kept &= np.minimum(a[1, at_a] - a[2, at_a], b[1, at_b] - b[2, at_b]) >= before_end
+            at_a, at_b = at_a[kept], at_b[kept]
+            yield np.vstack((np.sort(np.stack([a[0, at_a], b[0, at_b]]), axis=0), lists[kept]))
 
 
 def _walk(batches: Iterable[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -260,7 +285,7 @@ def _walk(batches: Iterable[pa.RecordBatch], similarity: int) -> Iterator[pa.Rec
             (a, b, least), lists = np.unique(np.concatenate(pairs, axis=1), axis=1, return_counts=True)
             yield pa.record_batch([pa.array(c) for c in (a, b, least, lists)], names=["a", "b", "least", "lists"])
 
-    kept = np.zeros((7, 0), np.int64)
+    kept = np.zeros((7 + len(SKETCH), 0), np.int64)
     for batch in batches:
         table = np.concatenate([kept, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], axis=1)
         last = np.flatnonzero(table[0] == table[0, -1])[0]  # the last list may go on in the next batch
@@ -280,8 +305,9 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, words: int
     to a component only where it has no other.
     """
     index = _index(docs, similarity, words)
-    entries = index.where("shingle IS NOT NULL")
-    documents = index.where("shingle IS NULL").select("id", "node", "size")
+    entries = index.where("shingle IS NOT NULL").select("shingle", "node", "size", "position")
+    documents = index.where("shingle IS NULL").select("id", "node", "size", *SKETCH)
+    sketches = documents.where("node IS NOT NULL").groupBy("node").agg(*[F.first(bits).alias(bits) for bits in SKETCH])
     nodes = documents.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"))
     # Each set is compared with a few central ones: those whose shingles the most sets share.
     central = entries.join(entries.groupBy("shingle").agg(F.count("*").alias("sets")), "shingle").groupBy("node").agg(
@@ -292,11 +318,15 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, words: int
         "shingle", F.col("node").alias("centre"), F.col("size").alias("its_size"), F.col("standing").alias("its_standing"))
     least, most = F.least("size", "its_size"), F.greatest("size", "its_size")
     hoped = ((least + most) * similarity / (100 + similarity) - most * similarity / 100) / 2
+    differing = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col(f"its_{bits}"))) for bits in SKETCH)
+    its_sketches = sketches.withColumnsRenamed({"node": "centre"} | {bits: f"its_{bits}" for bits in SKETCH})
     best = Window.partitionBy("node").orderBy(F.desc("lists"), "centre")
     asked = stored(
         ranked.join(centres, "shingle").where(least * 100 >= most * similarity)
         .where(F.struct("standing", "node") < F.struct("its_standing", "centre"))
         .groupBy("node", "centre", "size", "its_size").agg(F.count("*").alias("lists")).where(F.col("lists") >= hoped)
+        .join(its_sketches, "centre").join(sketches, "node")
+        .where(differing * (100 + similarity) <= (least + most) * (100 - similarity))
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= CENTRES)
         .select(F.col("node").alias("a"), F.col("centre").alias("b")), "first-pairs")
 
@@ -308,12 +338,12 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, words: int
         F.max(F.struct(F.expr("1000000L * shared div together").alias("likeness"), F.col("b").alias("neighbour"))).alias("most")
     ).select("node", "most.neighbour", "most.likeness")
     open_lists = (entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-                  .join(known, "node", "left"))
+                  .join(known, "node", "left").join(sketches, "node"))
     several = open_lists.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
         "low != high").select("shingle")
     rest = (open_lists.join(several, "shingle", "left_semi")
             .select("shingle", "node", "size", "position", "root", F.coalesce("neighbour", "node").alias("neighbour"),
-                    F.coalesce("likeness", F.lit(1_000_000)).alias("likeness"))
+                    F.coalesce("likeness", F.lit(1_000_000)).alias("likeness"), *SKETCH)
             .repartition("shingle").sortWithinPartitions("shingle", "size", "position")
             .mapInArrow(lambda batches: _walk(batches, similarity), "a bigint, b bigint, least bigint, lists bigint")
             .groupBy("a", "b").agg(F.max("least").alias("least"), F.sum("lists").alias("lists")).where("lists >= least"))
