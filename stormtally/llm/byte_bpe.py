@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import itertools
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
@@ -27,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_CHARS = 16_000_000
 #: The index is sorted for so many ranks at a time.
 RANKS_AT_ONCE = 1024
+#: Places that are put into the index together; temporary arrays are no longer than this.
+PLACES_AT_ONCE = 1 << 18
 
 
 class ByteBpe:
@@ -44,6 +47,8 @@ class ByteBpe:
         keys, merged = np.array(sorted(pairs), np.int64).reshape(-1, 2).T
         self._keys = np.append(keys, np.iinfo(np.int64).max)
         self._merged = np.append(merged, self._none).astype(np.int32)
+        #: The rank of the union of any two bytes.
+        self._byte_pairs = self._union(np.repeat(self._bytes, 256), np.tile(self._bytes, 256)).astype(np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -69,21 +74,29 @@ class ByteBpe:
         none, n = self._none, sum(map(len, pieces))
         ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
         # Symbols are linked lists within the pieces; place n stands for "outside".
-        symbol = np.append(self._bytes[np.frombuffer(b"".join(pieces), np.uint8)], none).astype(np.int32)
+        text = np.frombuffer(b"".join(pieces), np.uint8)
+        symbol = np.append(self._bytes[text], np.int32(none))
         after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends - 1] = n
         before[np.append(0, ends[:-1])] = n
         after[n] = before[n] = n
-        union = np.append(self._union(symbol[:n], symbol[after[:n]]), none)
-        alive, odd = np.ones(n, bool), []
-        places = np.flatnonzero(union < none)
-        index = [union[places].astype(np.int64) << 32 | places]
+        union = np.full(n + 1, none, np.int32)
+        union[:n - 1] = self._byte_pairs[text[:-1].astype(np.uint16) << 8 | text[1:]]
+        union[ends - 1] = none
+        alive, odd, index = np.ones(n, bool), [], []
+        for start in range(0, n, PLACES_AT_ONCE):
+            places = start + np.flatnonzero(union[start:start + PLACES_AT_ONCE] < none)
+            index.append(union[places].astype(np.int64) << 32 | places)
         for low in range(0, none, RANKS_AT_ONCE):
             limit = np.int64(min(low + RANKS_AT_ONCE, none)) << 32
-            entries = np.concatenate(index)  # a place can be listed twice, once by either neighbour
-            index, now = [entries[entries >= limit]], np.unique(entries[entries < limit])
-            ranks, starts = np.unique(now >> 32, return_index=True)
-            lists = {int(r): [x] for r, x in zip(ranks, np.split(now & 0xFFFFFFFF, starts[1:]))} if len(now) else {}
+            now = np.concatenate([e[e < limit] for e in index])
+            index = [np.concatenate([e[e >= limit] for e in index])]
+            now.sort()
+            now = now[np.append(True, now[1:] != now[:-1])[:len(now)]]  # a place can be listed twice, once by either neighbour
+            ranks, places = (now >> 32).astype(np.int32), now.astype(np.int32)
+            starts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            lists = {int(ranks[at]): [x] for at, x in zip([0, *starts], np.split(places, starts))} if len(now) else {}
+            del now, ranks, places
             queue = list(lists)
             while queue:
                 rank = heapq.heappop(queue)
@@ -133,8 +146,8 @@ class ByteBpe:
 
     def encode_block(self, texts: Iterable[str | None], pattern: str = PATTERN) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        split, known = regex.compile(pattern).findall, defaultdict()
-        known.default_factory = known.__len__
+        # The counter, unlike the dictionary's own length, leaves no cycle that keeps the pieces in memory.
+        split, known = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
         found = [np.fromiter(map(known.__getitem__, split(t)), np.int32) if t else np.zeros(0, np.int32) for t in texts]
         if not known:
             yield from found
