@@ -86,6 +86,11 @@ def shingle_sets(texts: Iterable[str | None], words: int = WORDS) -> list[np.nda
     return sets
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in steps of TEXTS_AT_ONCE, so that few sets are in memory together."""
+    return (b.slice(start, TEXTS_AT_ONCE) for b in batches for start in range(0, b.num_rows, TEXTS_AT_ONCE))
+
+
 def _node(shingles: np.ndarray) -> int:
     """One number for a set: equal sets have the same, and no two others in practice."""
     return hash(shingles.tobytes())
@@ -98,20 +103,22 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _counts(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """In how many of the texts the shingles of each counter stand, as COUNTER_ROWS packed rows."""
+    counts = np.zeros(COUNTERS, np.uint32)
+    for some in _slices(batches):
+        for shingles in shingle_sets(some.column(0).to_pylist(), words):
+            np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
+    rows = counts.reshape(COUNTER_ROWS, -1)
+    yield pa.record_batch([pa.array(range(COUNTER_ROWS)), pa.array([zlib.compress(r.tobytes(), 1) for r in rows])],
+                          names=["row", "counts"])
+
+
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How common a shingle is, from 0 to 255, by its hash modulo COUNTERS.
 
     A counter holds in how many of all ``docs`` its shingles stand; the result grows with its logarithm.
     """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
-        for batch in batches:
-            for shingles in shingle_sets(batch.column(0).to_pylist(), words):
-                np.add.at(counts, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
-        rows = counts.reshape(COUNTER_ROWS, -1)
-        yield pa.record_batch([pa.array(range(COUNTER_ROWS)), pa.array([zlib.compress(r.tobytes(), 1) for r in rows])],
-                              names=["row", "counts"])
-
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -123,7 +130,8 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
 
     schema = "row bigint, counts binary"
     total = np.zeros((COUNTER_ROWS, COUNTERS // COUNTER_ROWS), np.uint8)
-    for row, counts in docs.select("text").mapInArrow(count, schema).repartition("row").mapInArrow(add, schema).collect():
+    counted = docs.select("text").mapInArrow(lambda batches: _counts(batches, words), schema)
+    for row, counts in counted.repartition("row").mapInArrow(add, schema).collect():
         total[row] = np.frombuffer(counts, np.uint8)
     return total.ravel()
 
@@ -145,9 +153,9 @@ def _index(docs: DataFrame, similarity: int, words: int) -> DataFrame:
                                 else pa.array(columns[c], t) for c, t in zip(names, types)], names=names)
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, level, done = batch.column(1).to_pylist(), order.value, set()
-            sets = shingle_sets(texts, words)
+        level, done, before = order.value, set(), 0
+        for some in _slices(batches):
+            sets = shingle_sets(some.column(1).to_pylist(), words)
             nodes = [_node(s) if len(s) else None for s in sets]
             found = []
             for node, shingles in zip(nodes, sets):
@@ -159,9 +167,10 @@ def _index(docs: DataFrame, similarity: int, words: int) -> DataFrame:
                 first = ordered[:n - -(-similarity * n // 100) + 1]
                 found.append(np.stack([first.view(np.int64), np.full(len(first), node), np.full(len(first), n),
                                        np.arange(len(first))]))
-            own = np.arange(batch.num_rows) % parts  # spreads the documents' own rows
+            own = np.arange(before, before + len(sets)) % parts  # spreads the documents' own rows
+            before += len(sets)
             sketches = np.array([_sketch(s) for s in sets], np.int64).reshape(len(sets), len(SKETCH))
-            yield rows(part=own, id=batch.column(0), node=nodes, size=[len(s) for s in sets], **dict(zip(SKETCH, sketches.T)))
+            yield rows(part=own, id=some.column(0), node=nodes, size=[len(s) for s in sets], **dict(zip(SKETCH, sketches.T)))
             if found:
                 all_found = np.concatenate(found, axis=1)
                 part = (all_found[0].view(np.uint64) >> np.uint64(20)) % np.uint64(parts)
@@ -211,17 +220,16 @@ def _compared(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
 
     def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                found = {}
-                for shingles in shingle_sets(batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist(), words):
-                    node = _node(shingles) if len(shingles) else None
-                    if node is not None and node not in done and needed.value[
-                            node % FILTER_BITS // 64] >> node % FILTER_BITS % 64 & 1:
-                        found[node] = shingles.view(np.int64)
-                done.update(found)
-                yield pa.record_batch([pa.array(list(found), pa.int64()),
-                                       pa.array(list(found.values()), pa.list_(pa.int64()))], names=["node", "shingles"])
+        for some in _slices(batches):
+            found = {}
+            for shingles in shingle_sets(some.column(0).to_pylist(), words):
+                node = _node(shingles) if len(shingles) else None
+                if node is not None and node not in done and needed.value[
+                        node % FILTER_BITS // 64] >> node % FILTER_BITS % 64 & 1:
+                    found[node] = shingles.view(np.int64)
+            done.update(found)
+            yield pa.record_batch([pa.array(list(found), pa.int64()),
+                                   pa.array(list(found.values()), pa.list_(pa.int64()))], names=["node", "shingles"])
 
     sets = (docs.select("text").mapInArrow(shingled, "node bigint, shingles array<bigint>")
             .groupBy("node").agg(F.first("shingles").alias("shingles")))
