@@ -79,5 +79,6 @@ def test_poll_source_reads_half_open_windows(spark, scratch_dir):
     q.processAllAvailable()
     q.stop()
     rows = sorted((r.id, r.window_start, r.location_description) for r in spark.table("polled").collect())
+    spark.catalog.dropTempView("polled")  # the session is shared with other tests
     assert rows == [("1", "2024-07-01T00:00:00", None), ("2", "2024-07-01T00:00:00", "PARK"),
                     ("3", "2024-07-01T01:00:00", None)]
