dedupe_incidents_by_id: group only the lines of ids that may repeat

Symptom: merging repeated incident lines shuffled and sorted the texts of every line, though most ids are on one line only.
Evidence: over the large input (0.05 GB, 4,398,544 lines) the merge wrote 222 MB of shuffle for 4,361,757 partly merged lines, of which 4,297,383 remained; stripping blanks from ids that have none took much of the CPU time.
Fix: repeated ids are found from the id column alone and marked in a broadcast filter of fixed size; lines of other ids pass without a shuffle. An id that is a whole number as it stands is cast without stripping it first.
Effect: at 1 GB of input CPU 696 -> 534 s, shuffle 2.23 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.28 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 3198 -> 2345 s, shuffle 13.07 -> 3.32 GB, spill 10.78 -> 1.89 GB, read 3.22 -> 7.65 GB, longest task 52 -> 19 s, peak JVM execution memory of a task 906 -> 1011 MB; with hot keys, at 1 GB of input CPU 556 -> 558 s, shuffle 2.22 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.27 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -34,8 +34,13 @@ def clean_label(text: Column | str) -> Column:
 
 def parse_long(text: Column | str, trim: bool = True) -> Column:
     """Text as a 64-bit integer; NULL when null, empty, not an integer or out of range."""
-    s = strip_blanks(text) if trim else _col(text)
-    return F.when(s.rlike(_INTEGER), s.try_cast("bigint"))
+    t = _col(text)
+    whole = F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
+    if not trim:
+        return whole
+    # Few texts have blanks at their ends, and stripping costs more than the rest.
+    s = strip_blanks(t)
+    return whole.when(s.rlike(_INTEGER), s.try_cast("bigint"))
 
 
 def parse_int(text: Column | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stormtally.functions.dates import observation_date, strict_day
 from stormtally.functions.text import clean_label, is_blank, parse_long, text_shape
+from stormtally.operators.repeats import split_repeated
 from stormtally.plans.batch import incidents, observations
 
 MEASURES = ("meantemperature", "meanvisibility", "meanwindspeed")
@@ -87,15 +88,22 @@ def duplicate_incident_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_incidents(raw: DataFrame) -> DataFrame:
-    """One current row per integer id: the version in the greatest page file."""
+    """One current row per integer id: the version in the greatest page file.
+
+    Most ids are on one line, which is the current row as it stands.  Only lines of
+    ids that may repeat are grouped, so the others' texts are never shuffled.
+    """
     typed = raw.withColumn("id", parse_long("id")).where(F.col("id").isNotNull())
+    repeated, single = split_repeated(typed, "id")
     latest = F.max_by(F.struct("date", "primary_type", "location_description"), F.col("source_file"))
-    return (typed.groupBy("id")
-            .agg(latest.alias("v"), F.max("source_file").alias("source_file"),
-                 F.count(F.lit(1)).alias("copies"))
-            .select("id", F.col("v.date").alias("crime_date"), F.col("v.primary_type").alias("primary_type"),
-                    F.col("v.location_description").alias("location_description"),
-                    "source_file", "copies"))
+    merged = repeated.groupBy("id").agg(latest.alias("v"), F.max("source_file").alias("source_file"),
+                                        F.count(F.lit(1)).alias("copies"))
+    # As in the groups, a line of no file has no current version.
+    version = F.when(F.col("source_file").isNotNull(), F.struct("date", "primary_type", "location_description"))
+    kept = single.select("id", version.alias("v"), "source_file", F.lit(1).cast("bigint").alias("copies"))
+    return merged.unionByName(kept).select(
+        "id", F.col("v.date").alias("crime_date"), F.col("v.primary_type").alias("primary_type"),
+        F.col("v.location_description").alias("location_description"), "source_file", "copies")
 
 
 def dedupe_incidents_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
