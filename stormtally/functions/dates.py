@@ -26,14 +26,14 @@ def strict_timestamp(text: Column | str, fmt: str = INCIDENT_DATE_FORMAT,
                      shape: str = INCIDENT_DATE_SHAPE) -> Column:
     """Timestamp of text that wholly matches ``fmt``, else NULL (UTC session).
 
-    For the incident layout, a text that passes ``strict_day`` is cast
-    directly (a fast built-in parser) instead of going through a datetime
+    For the incident layout, a text of the right shape is cast directly (a fast built-in
+    parser, which checks the calendar and the clock) instead of going through a datetime
     formatter.
     """
     t = _col(text)
     if fmt == INCIDENT_DATE_FORMAT and shape == INCIDENT_DATE_SHAPE:
-        return F.when(strict_day(t).isNotNull(),
-                      F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 12)).try_cast("timestamp"))
+        # Year 0000 is not a year of the era.
+        return F.when(t.rlike(shape) & (F.substring(t, 1, 4) != F.lit("0000")), t.try_cast("timestamp"))
     return F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(fmt)))
 
 

@@ -27,7 +27,13 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # codegen; only messages failing it go through the per-field checks.
 _INCIDENT_SIGNATURE = (r"^OBJECT<(?:(?:id|date|primaryType|locationDescription): (?:STRING|VOID)(?:, |>$))*"
                        r"(?:>$)?$")
-_INCIDENT_STRUCT = "id string, date string, primaryType string, locationDescription string"
+
+# Text of an incident message as producers write it: the known fields in their order,
+# each at most once, with plain strings or null.  It needs no parsing to be accepted.
+# Any other text, such as one with escapes or very long values, may still be.
+_PLAIN_TEXT = r'(?:"[^"\\\x00-\x1f]{0,9999}"|null)'
+_PLAIN_INCIDENT = (r"^\{" + "".join(rf'(?:"{name}": ?{_PLAIN_TEXT}(?:, ?(?=")|(?=\}})))?' for name in INCIDENT_FIELDS)
+                   + r"\}\z")
 
 # Signature of a report whose fields are all known and of scalar types.
 _SCALAR = r"[A-Z_]+(?:\(\d+,\d+\))?"
@@ -74,9 +80,10 @@ def with_reject_reason(messages: DataFrame, kind: str, value: str = "value") ->
 
 
 def incident_accepted(value: Column, parsed: Column) -> Column:
-    """True for an acceptable incident message (fast signature test first)."""
+    """True for an acceptable incident message (plain text first, then the fast signature test)."""
     fast = F.coalesce(F.schema_of_variant(parsed).rlike(_INCIDENT_SIGNATURE), F.lit(False))
-    return F.when(fast, F.lit(True)).otherwise(reject_reason(value, "incident", parsed).isNull())
+    return (F.when(value.rlike(_PLAIN_INCIDENT), F.lit(True)).when(fast, F.lit(True))
+            .otherwise(reject_reason(value, "incident", parsed).isNull()))
 
 
 def _decode(messages: DataFrame, kind: str, keep: tuple[str, ...]) -> DataFrame:
@@ -84,10 +91,9 @@ def _decode(messages: DataFrame, kind: str, keep: tuple[str, ...]) -> DataFrame:
     parsed = messages.select(*keep, "value", F.try_parse_json("value").alias("_v"))
     if kind == "incident":
         accepted = parsed.where(incident_accepted(F.col("value"), F.col("_v")))
-        rec = F.from_json("value", _INCIDENT_STRUCT)
-        return accepted.select(*keep, rec["id"].alias("id"), rec["date"].alias("crime_date"),
-                               rec["primaryType"].alias("primary_type"),
-                               rec["locationDescription"].alias("location_description"))
+        # json_tuple reads all fields at once; later filters use them without parsing again.
+        return accepted.select(*keep, F.json_tuple("value", *INCIDENT_FIELDS).alias(
+            "id", "crime_date", "primary_type", "location_description"))
     # Reports: the type signature of a message decides acceptance and field
     # types in one pass; only signatures with nested values take the
     # per-field checks.

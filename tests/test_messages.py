@@ -32,6 +32,24 @@ def test_incident_reject_reasons(spark):
                        7: "bad_type", 8: "bad_type", 10: "not_json"}
 
 
+def test_incident_texts_in_every_layout(spark):
+    full = '{"id":"1","date":"d","primaryType":"T","locationDescription":"L, {M}"}'
+    good = {full: ("1", "d", "T", "L, {M}"), full.replace(":", ": ").replace('",', '", '): ("1", "d", "T", "L, {M}"),
+            '{"locationDescription":"L","id":"1"}': ("1", None, None, "L"), '{"date":null,"primaryType":""}': (None, None, "", None),
+            "{}": (None,) * 4, ' {"id" : "1"} ': ("1", None, None, None), r'{"id":"\"\u00e9\n","date":"é"}': ('"é\n', "é", None, None),
+            '{"id":"%s"}' % ("9" * 20_000): ("9" * 20_000, None, None, None)}
+    bad = ['{"id":"1","id":"2"}', '{"id":"1""date":"d"}', '{"id":"1",}', '{,"id":"1"}', '{"id":"1"', '{"id":"a\tb"}', '{"id":nul}',
+           '{"id":"1","date":5}', '{"id":"1","ID":"2"}', "", "null"]
+    rows = decode_incidents(_msgs(spark, [*good, *bad])).drop("arrived_at").collect()
+    assert {r.seq: tuple(r)[1:] for r in rows} == dict(enumerate(good.values()))
+
+
+def test_filters_do_not_parse_incidents_again(spark):
+    rows = decode_incidents(_msgs(spark, ["{}"])).where("crime_date > 'a' AND id > '1'").select("id", "crime_date")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("json_tuple(") == 1 and "from_json" not in plan
+
+
 def test_report_measures_and_flags(spark):
     values = ['{"temperature":"55.1","visibility":2,"clear":true,"fog":false,"rain":true}',
               '{"temperature":null,"visibility":1e1,"snow":"true"}',
